@@ -111,3 +111,48 @@ VIEW_EVENTS_CTE = """view_events AS (
 
 EVENT_LOG_SQL = f"WITH {EVENT_LOG_CTE}\nSELECT * FROM event_log"
 VIEW_EVENTS_SQL = f"WITH {EVENT_LOG_CTE},\n{VIEW_EVENTS_CTE}\nSELECT * FROM view_events"
+
+
+DELIVERY_COLUMNS = [
+    "table_name", "id", "timestamp", "received_at", "anonymous_id", "context_session_id", "user_id",
+    "context_traits_email", "name", "value", "branch_link",
+]
+
+
+def deliveries(pages: DataFrame, screens: DataFrame, presses: DataFrame) -> DataFrame:
+    """Delivered rows of the three event tables with their message ids, tagged by ``table_name``.
+
+    ``name`` is the page or screen name, or the press's control name;
+    ``value`` is set for presses only; ``branch_link`` is each table's own
+    link column.
+    """
+    def shape(df: DataFrame, table: str, name: str, value) -> DataFrame:
+        return df.select(
+            F.lit(table).alias("table_name"), "id", "timestamp", "received_at", "anonymous_id",
+            "context_session_id", "user_id", "context_traits_email", F.col(name).alias("name"),
+            value.alias("value"), "branch_link",
+        )
+
+    return (
+        shape(pages, "page_views", "name", F.lit(None).cast("string"))
+        .unionByName(shape(screens, "screen_views", "name", F.lit(None).cast("string")))
+        .unionByName(shape(presses, "presses", "event", F.col("value")))
+    )
+
+
+def read_deliveries(spark: SparkSession, tables: TableLocations) -> DataFrame:
+    return deliveries(
+        read_raw(spark, tables, "page_views"), read_raw(spark, tables, "screen_views"), read_raw(spark, tables, "presses")
+    )
+
+
+DELIVERIES_CTE = """deliveries AS (
+  SELECT 'page_views' AS table_name, id, "timestamp", received_at, anonymous_id, context_session_id, user_id,
+         context_traits_email, name, CAST(NULL AS VARCHAR) AS value, branch_link FROM page_views
+  UNION ALL
+  SELECT 'screen_views', id, "timestamp", received_at, anonymous_id, context_session_id, user_id,
+         context_traits_email, name, CAST(NULL AS VARCHAR), branch_link FROM screen_views
+  UNION ALL
+  SELECT 'presses', id, "timestamp", received_at, anonymous_id, context_session_id, user_id,
+         context_traits_email, event, value, branch_link FROM presses
+)"""

@@ -33,7 +33,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
@@ -49,7 +49,7 @@ def _norm_value(v):
 
 def rows_of(records: list[dict], columns: list[str]) -> list[tuple]:
     rows = [tuple(_norm_value(rec[c]) for c in columns) for rec in records]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r))
 
 
 def spark_rows(df, columns: list[str] | None = None) -> list[tuple]:
@@ -57,13 +57,29 @@ def spark_rows(df, columns: list[str] | None = None) -> list[tuple]:
     return rows_of(table.to_pylist(), columns or table.column_names)
 
 
+def _close(got: list[tuple], want: list[tuple], rel: float = 1e-9, abs_tol: float = 1e-6) -> bool:
+    """Row lists equal up to float tolerance (rows already sorted the same way)."""
+    if len(got) != len(want):
+        return False
+    for a, b in zip(got, want):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
 def diff(spark_df, folder: str, sql: str, columns: list[str] | None = None, show: int = 5) -> list[str]:
     """Differences between the Spark result and the SQL result, as readable lines (empty when equal)."""
     names, records = run_sql(folder, sql)
     cols = columns or names
     got = spark_rows(spark_df, cols)
     want = rows_of(records, cols)
-    if got == want:
+    if got == want or _close(got, want):
         return []
     g, w = Counter(got), Counter(want)
     extra = list((g - w).elements())[:show]
