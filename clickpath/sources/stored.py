@@ -8,6 +8,7 @@ a run stopped mid-write leaves nothing a later run would take as finished.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -46,3 +47,40 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """
     write_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+UPSERT_BUCKETS = 64
+
+
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
+    """Insert or replace rows of the Parquet table at ``path`` by ``keys``.
+
+    The table is partitioned by a hash bucket of the keys.  Only buckets
+    that ``updates`` touches are read, merged and rewritten (dynamic
+    partition overwrite), so the cost of a merge follows the size of the
+    change, not of the table.  The merged buckets are checkpointed before
+    the write because they are read from the folder being overwritten.
+    Re-running the same update gives the same table.
+    """
+    spark = updates.sparkSession
+    tagged = updates.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+    if not is_complete(spark, path):
+        tagged.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        return
+    tagged = tagged.checkpoint()
+    touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.schema(tagged.schema).parquet(path).filter(F.col("_bucket").isin(touched))
+    merged = current.join(tagged.select(*keys), keys, "left_anti").unionByName(tagged).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(path)
+    )
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`upsert_by_key`, without its bucket column."""
+    return spark.read.parquet(path).drop("_bucket")
