@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.session import checkpoint_dir
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,27 +54,49 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
 UPSERT_BUCKETS = 64
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
+def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
+    """Replace the table at ``path`` with ``df``, laid out in hash buckets of ``keys`` for later upserts."""
+    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+    tagged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
+
+
+def upsert_by_key(
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    buckets: int = UPSERT_BUCKETS,
+    replace: DataFrame | None = None,
+) -> None:
     """Insert or replace rows of the Parquet table at ``path`` by ``keys``.
 
-    The table is partitioned by a hash bucket of the keys.  Only buckets
-    that ``updates`` touches are read, merged and rewritten (dynamic
-    partition overwrite), so the cost of a merge follows the size of the
-    change, not of the table.  The merged buckets are checkpointed before
-    the write because they are read from the folder being overwritten.
-    Re-running the same update gives the same table.
+    Every stored row whose key appears in ``updates`` (or in ``replace``, a
+    DataFrame of key columns) is removed, then ``updates`` is inserted; a
+    key listed in ``replace`` without new rows is thus deleted, and a key
+    may carry several rows.  The table is partitioned by a hash bucket of
+    the keys.  Only buckets the change touches are read, merged and
+    rewritten (dynamic partition overwrite), so the cost follows the size
+    of the change, not of the table.  The merged buckets are checkpointed
+    before the write because they are read from the folder being
+    overwritten.  Re-running the same change gives the same table.
     """
     spark = updates.sparkSession
-    tagged = updates.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    tagged = updates.withColumn("_bucket", bucket)
     if not is_complete(spark, path):
-        tagged.write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        write_keyed(updates, path, keys, buckets)
         return
+    checkpoint_dir(spark)
     tagged = tagged.checkpoint()
-    touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
+    gone = tagged.select(*keys)
+    if replace is not None:
+        gone = gone.unionByName(replace.select(*keys))
+    gone = gone.distinct().withColumn("_bucket", bucket).checkpoint()
+    touched = [r[0] for r in gone.select("_bucket").distinct().collect()]
     if not touched:
         return
     current = spark.read.schema(tagged.schema).parquet(path).filter(F.col("_bucket").isin(touched))
-    merged = current.join(tagged.select(*keys), keys, "left_anti").unionByName(tagged).checkpoint()
+    kept = current.join(gone.drop("_bucket"), keys, "left_anti")
+    merged = kept.unionByName(tagged).checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

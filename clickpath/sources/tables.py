@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 from dataclasses import dataclass
 
@@ -25,11 +26,21 @@ class TableLocations:
     ticket_purchases: str
     identity_export: str
     link_creations: str
+    received_until: str | None = None
+
+    def as_of(self, received_until: str | None) -> "TableLocations":
+        """The same tables limited to rows the collector had received by ``received_until`` (UTC).
+
+        Tables without a ``received_at`` column (the account export and link
+        creations) are not limited.
+        """
+        return dataclasses.replace(self, received_until=received_until)
 
     @classmethod
-    def in_folder(cls, folder: str) -> "TableLocations":
+    def in_folder(cls, folder: str, received_until: str | None = None) -> "TableLocations":
         """Tables stored as ``<folder>/<name>.parquet``."""
-        return cls(**{name: os.path.join(folder, f"{name}.parquet") for name in schemas.RAW_TABLES})
+        paths = {name: os.path.join(folder, f"{name}.parquet") for name in schemas.RAW_TABLES}
+        return cls(**paths, received_until=received_until)
 
     def path(self, name: str) -> str:
         return getattr(self, name)
@@ -53,5 +64,9 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, tables: TableLocations, name: str) -> DataFrame:
-    """Read one of the six raw tables by its name."""
-    return read_table(spark, tables.path(name), schemas.RAW_TABLES[name])
+    """Read one of the six raw tables by its name (as of ``tables.received_until`` when set)."""
+    schema = schemas.RAW_TABLES[name]
+    df = read_table(spark, tables.path(name), schema)
+    if tables.received_until is not None and "received_at" in schema.fieldNames():
+        df = df.filter(F.col("received_at") <= F.lit(tables.received_until).cast("timestamp"))
+    return df
