@@ -186,6 +186,7 @@ _FUNNEL_COLS = "step_order, step, users, conversion_rate, drop_off, drop_off_pct
 
 USER_JOURNEY_SQL = with_ctes(*_JOURNEY_CHAIN) + "SELECT * FROM user_journey"
 JOURNEY_ROW_COUNT_SQL = with_ctes(*_JOURNEY_CHAIN) + "SELECT count(*)::BIGINT AS rows FROM user_journey"
+JOURNEY_PREVIEW_SQL = with_ctes(*_JOURNEY_CHAIN) + "SELECT * FROM user_journey ORDER BY session_id, event_sequence LIMIT 5"
 STAGE_EVENTS_SQL = with_ctes(*_JOURNEY_CHAIN) + "SELECT * FROM user_journey WHERE event_category_ordered_numbered = 1"
 STEP_USERS_SQL = with_ctes(*_JOURNEY_CHAIN, STEP_USERS_CTE) + "SELECT step_label, users::BIGINT AS users FROM step_users"
 FUNNEL_CONVERSION_SQL = with_ctes(*_JOURNEY_CHAIN, STEP_USERS_CTE, FUNNEL_FROM_STEP_USERS_CTE) + (
