@@ -68,7 +68,7 @@ def sessions_for(spark: SparkSession, tables: TableLocations, ids: DataFrame) ->
     carrying = log.join(ids.select(F.col("session_id").alias("context_session_id")), "context_session_id", "left_semi")
     devices = carrying.filter(F.col("anonymous_id").isNotNull()).select("anonymous_id").distinct()
     rows = _on_devices(log, devices).unionByName(carrying.filter(F.col("anonymous_id").isNull()))
-    return build_sessions(repair_sessions(rows, ev.view_events(rows))).join(ids, "session_id", "left_semi")
+    return build_sessions(repair_sessions(rows, ev.view_events(rows))).join(ids, "session_id", "left_semi").checkpoint()
 
 
 def build_session_table(spark: SparkSession, tables: TableLocations, store: str) -> DataFrame:

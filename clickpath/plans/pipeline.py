@@ -15,7 +15,7 @@ from clickpath.operators import identity as ident
 from clickpath.operators import journey as jn
 from clickpath.operators.repair import repair_sessions
 from clickpath.operators.sessions import build_sessions
-from clickpath.session import use_job_settings
+from clickpath.session import checkpoint_dir, use_job_settings
 from clickpath.sources.tables import TableLocations, read_raw
 
 
@@ -41,12 +41,23 @@ def sessions(spark: SparkSession, tables: TableLocations, name_prefix: str | Non
     return build_sessions(repaired_views(spark, tables, name_prefix))
 
 
+def materialized_sessions(spark: SparkSession, tables: TableLocations) -> DataFrame:
+    """The sessions, materialised once in the shared checkpoint folder.
+
+    Jobs that read the sessions more than once (attribution joins them on
+    session id, on device and back again) would otherwise redo the repair
+    sweep for every reference; the checkpoint also cuts the lineage.
+    """
+    checkpoint_dir(spark)
+    return sessions(spark, tables).checkpoint()
+
+
 def access_purchases(spark: SparkSession, tables: TableLocations) -> DataFrame:
     return attr.read_access_purchases(spark, tables)
 
 
 def purchase_attribution(spark: SparkSession, tables: TableLocations, session_table: DataFrame | None = None) -> DataFrame:
-    s = session_table if session_table is not None else sessions(spark, tables)
+    s = session_table if session_table is not None else materialized_sessions(spark, tables)
     return attr.attribute_purchases(s, access_purchases(spark, tables))
 
 

@@ -37,7 +37,7 @@ def _purchase_kinds(spark: SparkSession, folder: str):
     """Per purchase id of access purchases: copies, values, matched sessions and the match kind."""
     tables = pl.tables_in(spark, folder)
     purchases = pl.access_purchases(spark, tables)
-    matches = attr.purchase_matches(pl.sessions(spark, tables), purchases)
+    matches = attr.purchase_matches(pl.materialized_sessions(spark, tables), purchases)
     per_id = purchases.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("timestamp"),
@@ -95,7 +95,7 @@ def unattributed_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """Per attributed (session, purchase): seconds from session start to the purchase, and how it matched."""
     tables = pl.tables_in(spark, folder)
-    sessions = pl.sessions(spark, tables)
+    sessions = pl.materialized_sessions(spark, tables)
     matches = attr.purchase_matches(sessions, pl.access_purchases(spark, tables))
     firsts = matches.groupBy("session_id", "buy_ticket_id").agg(
         F.min("buy_timestamp").alias("buy_timestamp"), F.min("match_kind").alias("matched_by")

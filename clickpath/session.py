@@ -56,12 +56,14 @@ def local_session(app_name: str = "clickpath", cores: str = "*", scratch: str |
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there.  The setting must be configured
-    for the session; it is never invented here.
+    Jobs cut their lineage there.  When the session names none, a folder in
+    the session's warehouse (shared storage on a cluster, never a
+    machine-local temporary folder) is set and used.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
+        folder = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
