@@ -19,8 +19,11 @@ from clickpath.session import checkpoint_dir, use_job_settings
 from clickpath.sources.tables import TableLocations, read_raw
 
 
-def tables_in(spark: SparkSession, folder: str) -> TableLocations:
+def tables_in(spark: SparkSession, folder) -> TableLocations:
+    """Table locations from a folder of ``<table>.parquet`` files, or given locations as they are."""
     use_job_settings(spark)
+    if isinstance(folder, TableLocations):
+        return folder
     return TableLocations.in_folder(folder)
 
 

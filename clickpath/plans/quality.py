@@ -39,11 +39,21 @@ def deduplicate(rows: DataFrame, keys=("table_name", "id")) -> DataFrame:
 
 
 def event_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write one de-duplicated table per event table and return their union."""
-    rows = deduplicate(ev.read_deliveries(spark, pl.tables_in(spark, folder)))
-    base = output_path(spark, output, "deduplicated", folder)
-    write_table(rows.repartition("table_name"), base, partition_by=["table_name"])
-    return spark.read.parquet(base).select(*ev.DELIVERY_COLUMNS)
+    """Write one de-duplicated table per event table and return their union.
+
+    Each table is de-duplicated on its own message ids (one shuffle by id)
+    and written to ``<output>/deduplicated/<table>``.
+    """
+    tables = pl.tables_in(spark, folder)
+    raw = {name: read_raw(spark, tables, name) for name in EVENT_TABLES}
+    shaped = ev.deliveries(raw["page_views"], raw["screen_views"], raw["presses"])
+    written = []
+    for name in EVENT_TABLES:
+        once = deduplicate(shaped.filter(F.col("table_name") == name))
+        path = output_path(spark, output, f"deduplicated/{name}", folder)
+        write_table(once, path)
+        written.append(spark.read.parquet(path).select(*ev.DELIVERY_COLUMNS))
+    return written[0].unionByName(written[1]).unionByName(written[2])
 
 
 def quarantine_reason(name_col: str = "name") -> F.Column:

@@ -48,7 +48,7 @@ def test_gap_sessions_brute_force(spark):
     got = sorted((r.anonymous_id, r.session_start, r.session_end, r.events, r.client_sessions) for r in gap_sessions(df).collect())
     want = []
     for dev in ("d1", "d2"):
-        times = sorted((t, s) for d, t, s in rows if d == dev)
+        times = sorted(((t, s) for d, t, s in rows if d == dev), key=lambda pair: pair[0])
         cur = []
         for t, s in times:
             if cur and (t - cur[-1][0]) > dt.timedelta(minutes=30):
