@@ -105,3 +105,13 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     plan = _plan(pl.access_purchases(spark, pl.tables_in(spark, small)))
     assert "PushedFilters: [IsNotNull(resource_type), EqualTo(resource_type,access)]" in plan
     assert "received_at" not in plan.split("ReadSchema")[1]
+
+
+def test_repair_sweep_shuffles_once(spark, small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(pl.repaired_views(spark, pl.tables_in(spark, small)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning(anonymous_id") == 1
+    assert plan.count("Exchange") == 1
