@@ -115,3 +115,27 @@ def test_repair_sweep_shuffles_once(spark, small):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning(anonymous_id") == 1
     assert plan.count("Exchange") == 1
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark):
+    from clickpath.sources.schemas import RAW_TABLES
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, schema in RAW_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    journey_jobs.dashboard_funnel, journey_jobs.onboarding_funnel, journey_jobs.journey_row_count,
+    activity.session_duration_daily, paths.last_step_reached, paths.ordered_funnel,
+])
+def test_empty_tables(spark, empty_folder, job):
+    rows = job(spark, empty_folder).collect()
+    if job in (journey_jobs.dashboard_funnel, journey_jobs.onboarding_funnel, activity.session_duration_daily):
+        assert rows == []
+    elif job is journey_jobs.journey_row_count:
+        assert rows[0]["rows"] == 0
+    else:
+        assert [r.devices for r in rows] == [0] * 8
