@@ -88,6 +88,7 @@ JOBS = {
     "identity_clusters": graphs.identity_clusters,
     "referral_chain_roots": graphs.referral_chain_roots,
     "referral_tree_sizes": graphs.referral_tree_sizes,
+    "person_funnel": graphs.person_funnel,
     "streaming_event_ingest": streaming.ingest_event_log,
     "streaming_step_users": streaming.live_step_users,
     "streaming_session_bounds": streaming.live_session_bounds,

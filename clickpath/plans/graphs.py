@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions.rules import step_labels
 from clickpath.operators.events import EVENT_LOG_CTE
+from clickpath.operators.funnel import funnel_sql, funnel_with_drop_off
 from clickpath.operators.graph import connected_components, reachable_pairs
 from clickpath.plans import pipeline as pl
 from clickpath.plans.core import with_ctes
+from clickpath.plans.journey_jobs import JOURNEY_CHAIN, STEP_LIST_SQL
 from clickpath.sources.tables import read_raw
 
 DEVICE = "device:"
@@ -117,3 +120,45 @@ SELECT v.link,
   (SELECT count(DISTINCT s) FROM edges e WHERE e.d = v.link) AS direct,
   COALESCE((SELECT max(depth) FROM pairs p WHERE p.node = v.link AND p.start <> v.link), 0)::BIGINT AS max_depth
 FROM every v"""
+
+
+def person_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The onboarding funnel counting distinct people (identity clusters) instead of account ids.
+
+    Accounts linked through shared devices or the export belong to one
+    person, so a person who signed in with several accounts counts once per
+    step.  Signed-in journey rows always join their account to the graph
+    (the row itself is an account-device edge), so every counted account
+    has a person.
+    """
+    tables = pl.tables_in(spark, folder)
+    people = identity_clusters(spark, folder).filter(F.col("node_type") == "account").select(
+        F.col("node_id").alias("user_id"), F.col("cluster_id").alias("person")
+    )
+    steps = (
+        pl.user_journey(spark, tables)
+        .filter(F.col("event_category_ordered").isin(*step_labels()))
+        .select(F.col("event_category_ordered").alias("step_label"), "user_id")
+        .distinct()
+    )
+    counts = steps.join(people, "user_id", "left").groupBy("step_label").agg(F.count_distinct("person").alias("users"))
+    return funnel_with_drop_off(counts).withColumnRenamed("users", "people")
+
+
+PERSON_FUNNEL_SQL = with_ctes(
+    EVENT_LOG_CTE,
+    """pairs AS (
+  SELECT DISTINCT 'account:' || id AS a, 'device:' || anonymous_id AS b FROM identity_export WHERE id IS NOT NULL AND anonymous_id IS NOT NULL
+  UNION SELECT DISTINCT 'account:' || user_id, 'device:' || anonymous_id FROM event_log WHERE user_id IS NOT NULL AND anonymous_id IS NOT NULL
+)""",
+    "edges AS (SELECT a AS s, b AS d FROM pairs UNION SELECT b, a FROM pairs)",
+    "reach(n, m) AS (SELECT s, s FROM edges UNION SELECT r.n, e.d FROM reach r JOIN edges e ON e.s = r.m)",
+    "people AS (SELECT substr(n, 9) AS user_id, min(m) AS person FROM reach WHERE starts_with(n, 'account:') GROUP BY n)",
+).replace("WITH ", "WITH RECURSIVE ", 1).replace(EVENT_LOG_CTE + ",", ",\n".join(JOURNEY_CHAIN) + ",", 1) + """,
+person_steps AS (
+  SELECT j.event_category_ordered AS step_label, count(DISTINCT p.person) AS users
+  FROM user_journey j LEFT JOIN people p ON p.user_id = j.user_id
+  WHERE list_position(""" + STEP_LIST_SQL + """, j.event_category_ordered) > 0 GROUP BY 1
+),
+""" + funnel_sql("person_steps") + """
+SELECT step_order, step, users AS people, conversion_rate, drop_off, drop_off_pct FROM funnel"""
\ No newline at end of file

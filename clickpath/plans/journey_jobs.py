@@ -178,21 +178,22 @@ def signed_out_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_JOURNEY_CHAIN = (
+JOURNEY_CHAIN = (
     EVENT_LOG_CTE, VIEW_EVENTS_CTE, SESSION_REPAIR_CTE, SESSIONS_CTE, ACCESS_PURCHASES_CTE,
     PURCHASE_ATTRIBUTION_CTE, SESSION_EVENTS_CTE, EXPORT_MAP_CTE, LINK_CREATORS_CTE, USER_JOURNEY_CTE,
 )
+STEP_LIST_SQL = "[" + ", ".join(f"'{x}'" for x in step_labels()) + "]"
 _FUNNEL_COLS = "step_order, step, users, conversion_rate, drop_off, drop_off_pct"
 
-USER_JOURNEY_SQL = with_ctes(*_JOURNEY_CHAIN) + "SELECT * FROM user_journey"
-JOURNEY_ROW_COUNT_SQL = with_ctes(*_JOURNEY_CHAIN) + "SELECT count(*)::BIGINT AS rows FROM user_journey"
-JOURNEY_PREVIEW_SQL = with_ctes(*_JOURNEY_CHAIN) + "SELECT * FROM user_journey ORDER BY session_id, event_sequence LIMIT 5"
-STAGE_EVENTS_SQL = with_ctes(*_JOURNEY_CHAIN) + "SELECT * FROM user_journey WHERE event_category_ordered_numbered = 1"
-STEP_USERS_SQL = with_ctes(*_JOURNEY_CHAIN, STEP_USERS_CTE) + "SELECT step_label, users::BIGINT AS users FROM step_users"
-FUNNEL_CONVERSION_SQL = with_ctes(*_JOURNEY_CHAIN, STEP_USERS_CTE, FUNNEL_FROM_STEP_USERS_CTE) + (
+USER_JOURNEY_SQL = with_ctes(*JOURNEY_CHAIN) + "SELECT * FROM user_journey"
+JOURNEY_ROW_COUNT_SQL = with_ctes(*JOURNEY_CHAIN) + "SELECT count(*)::BIGINT AS rows FROM user_journey"
+JOURNEY_PREVIEW_SQL = with_ctes(*JOURNEY_CHAIN) + "SELECT * FROM user_journey ORDER BY session_id, event_sequence LIMIT 5"
+STAGE_EVENTS_SQL = with_ctes(*JOURNEY_CHAIN) + "SELECT * FROM user_journey WHERE event_category_ordered_numbered = 1"
+STEP_USERS_SQL = with_ctes(*JOURNEY_CHAIN, STEP_USERS_CTE) + "SELECT step_label, users::BIGINT AS users FROM step_users"
+FUNNEL_CONVERSION_SQL = with_ctes(*JOURNEY_CHAIN, STEP_USERS_CTE, FUNNEL_FROM_STEP_USERS_CTE) + (
     "SELECT step_order, step, users, conversion_rate FROM funnel"
 )
-ONBOARDING_FUNNEL_SQL = with_ctes(*_JOURNEY_CHAIN, STEP_USERS_CTE, FUNNEL_FROM_STEP_USERS_CTE) + f"SELECT {_FUNNEL_COLS} FROM funnel"
+ONBOARDING_FUNNEL_SQL = with_ctes(*JOURNEY_CHAIN, STEP_USERS_CTE, FUNNEL_FROM_STEP_USERS_CTE) + f"SELECT {_FUNNEL_COLS} FROM funnel"
 DASHBOARD_FUNNEL_SQL = ONBOARDING_FUNNEL_SQL
 
 _grouped_step_users = """grouped_step_users AS (
@@ -200,18 +201,18 @@ _grouped_step_users = """grouped_step_users AS (
   FROM {src} WHERE event_category_ordered IS NOT NULL GROUP BY ALL
 )"""
 DAILY_ONBOARDING_FUNNEL_SQL = with_ctes(
-    *_JOURNEY_CHAIN,
+    *JOURNEY_CHAIN,
     "dated AS (SELECT *, CAST(substr(event_time, 1, 10) AS DATE) AS event_date FROM user_journey)",
     _grouped_step_users.format(g="event_date", src="dated"),
     funnel_sql("grouped_step_users", "event_date"),
 ) + f"SELECT event_date, {_FUNNEL_COLS} FROM funnel"
 FUNNEL_BY_PLATFORM_SQL = with_ctes(
-    *_JOURNEY_CHAIN,
+    *JOURNEY_CHAIN,
     _grouped_step_users.format(g="source", src="user_journey"),
     funnel_sql("grouped_step_users", "source"),
 ) + f"SELECT source, {_FUNNEL_COLS} FROM funnel"
 FUNNEL_BY_REFERRAL_SQL = with_ctes(
-    *_JOURNEY_CHAIN,
+    *JOURNEY_CHAIN,
     """arrivals AS (SELECT anonymous_id, CASE WHEN bool_or(branch_link IS NOT NULL) THEN 'referred' ELSE 'organic' END AS arrival
   FROM event_log WHERE anonymous_id IS NOT NULL GROUP BY anonymous_id)""",
     "arrived AS (SELECT j.*, a.arrival FROM user_journey j JOIN arrivals a USING (anonymous_id))",
@@ -219,14 +220,14 @@ FUNNEL_BY_REFERRAL_SQL = with_ctes(
     funnel_sql("grouped_step_users", "arrival"),
 ) + f"SELECT arrival, {_FUNNEL_COLS} FROM funnel"
 FUNNEL_BY_COHORT_WEEK_SQL = with_ctes(
-    *_JOURNEY_CHAIN,
+    *JOURNEY_CHAIN,
     """cohorts AS (SELECT anonymous_id, CAST(date_trunc('week', min(timezone('UTC', "timestamp"))) AS DATE) AS cohort_week
   FROM event_log WHERE anonymous_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY anonymous_id)""",
     "cohorted AS (SELECT j.*, c.cohort_week FROM user_journey j JOIN cohorts c USING (anonymous_id))",
     _grouped_step_users.format(g="cohort_week", src="cohorted"),
     funnel_sql("grouped_step_users", "cohort_week"),
 ) + f"SELECT cohort_week, {_FUNNEL_COLS} FROM funnel"
-SIGNED_OUT_SHARE_SQL = with_ctes(*_JOURNEY_CHAIN) + """SELECT event_category_ordered AS step_label, count(*)::BIGINT AS rows,
+SIGNED_OUT_SHARE_SQL = with_ctes(*JOURNEY_CHAIN) + """SELECT event_category_ordered AS step_label, count(*)::BIGINT AS rows,
   count(*) FILTER (WHERE user_id IS NULL)::BIGINT AS signed_out_rows,
   (count(*) FILTER (WHERE user_id IS NULL))::DOUBLE / count(*) AS signed_out_share,
   count(DISTINCT anonymous_id)::BIGINT AS devices,
