@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.columns import MICROS_PER_SECOND, micros
+from clickpath.sources.stored import materialize
 
 DAY_US = 86400 * MICROS_PER_SECOND
 
@@ -21,7 +22,7 @@ def events_before(markers: DataFrame, events: DataFrame, key: str = "anonymous_i
         key, micros(ts).alias("_us"), F.lit(0).alias("_m"), F.lit(None).cast("long").alias("_mid")
     )
     mk = markers.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_mid", F.monotonically_increasing_id())
-    mk = mk.checkpoint()
+    mk = materialize(mk, "markers")
     marks = mk.select(key, micros(ts).alias("_us"), F.lit(1).alias("_m"), "_mid")
     both = ev.unionByName(marks).withColumn("_day", F.floor(F.col("_us") / DAY_US))
     running = Window.partitionBy(key, "_day").orderBy(F.col("_us"), F.col("_m").desc()).rowsBetween(

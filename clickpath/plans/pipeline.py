@@ -15,7 +15,8 @@ from clickpath.operators import identity as ident
 from clickpath.operators import journey as jn
 from clickpath.operators.repair import repair_sessions
 from clickpath.operators.sessions import build_sessions
-from clickpath.session import checkpoint_dir, use_job_settings
+from clickpath.session import use_job_settings
+from clickpath.sources.stored import materialize
 from clickpath.sources.tables import TableLocations, read_raw
 
 
@@ -45,14 +46,13 @@ def sessions(spark: SparkSession, tables: TableLocations, name_prefix: str | Non
 
 
 def materialized_sessions(spark: SparkSession, tables: TableLocations) -> DataFrame:
-    """The sessions, materialised once in the shared checkpoint folder.
+    """The sessions, written once as a table in the shared checkpoint folder.
 
     Jobs that read the sessions more than once (attribution joins them on
     session id, on device and back again) would otherwise redo the repair
-    sweep for every reference; the checkpoint also cuts the lineage.
+    sweep for every reference; the written table also cuts the lineage.
     """
-    checkpoint_dir(spark)
-    return sessions(spark, tables).checkpoint()
+    return materialize(sessions(spark, tables), "sessions")
 
 
 def access_purchases(spark: SparkSession, tables: TableLocations) -> DataFrame:

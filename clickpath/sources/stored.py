@@ -7,6 +7,9 @@ a run stopped mid-write leaves nothing a later run would take as finished.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +54,22 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the shared checkpoint folder and return it read back.
+
+    An eager ``checkpoint()`` of an unpersisted DataFrame computes its plan
+    twice (once to count, once to write the checkpoint files); a Parquet
+    write computes it once, stores it compressed and columnar, and the read
+    gives later stages column pruning and measured sizes for adaptive
+    execution.  Each call takes a fresh folder, so concurrent jobs never
+    share one.
+    """
+    spark = df.sparkSession
+    folder = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    df.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 UPSERT_BUCKETS = 64
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickpath.sources import schemas
 
@@ -46,6 +47,30 @@ class TableLocations:
         return getattr(self, name)
 
 
+_FILE_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _file_schema(spark: SparkSession, path: str) -> StructType:
+    """The Parquet schema stored at ``path``, inferred once per session and table version.
+
+    A job reads the same raw table several times (the event log feeds the
+    sessions and the journey); inferring the schema each time runs a
+    footer-reading job again.  The memo is keyed by the path's modification
+    time and length, so a table rewritten in place is inferred anew; a glob
+    is inferred on every read.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.read.parquet(path).schema
+    status = fs.getFileStatus(hpath)
+    key = (spark.sparkContext.applicationId, path, int(status.getModificationTime()), int(status.getLen()))
+    if key not in _FILE_SCHEMAS:
+        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FILE_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table and project it onto ``schema``.
 
@@ -55,7 +80,7 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     Only the declared columns are selected, which lets Spark prune the rest
     of the file at the scan.
     """
-    raw = spark.read.parquet(path)
+    raw = spark.read.schema(_file_schema(spark, path)).parquet(path)
     present = {f.name.lower() for f in raw.schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
