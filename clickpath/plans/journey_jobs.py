@@ -8,10 +8,10 @@ so one plan serves every group at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import monday_week
+from clickpath.functions.columns import monday_week, round_one_decimal
 from clickpath.functions.rules import ONBOARDING_STEPS, STEP_PREFIX, step_label, step_labels
 from clickpath.operators import funnel as fn
 from clickpath.operators import journey as jn
@@ -92,6 +92,16 @@ def dashboard_funnel(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, p
     are labelled and cut to the listed steps before that join, so the
     shuffle carries only funnel rows.
     """
+    return fn.funnel_with_drop_off(fn.step_users(_funnel_rows(spark, folder, steps, prefix)), steps, prefix)
+
+
+def _funnel_rows(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
+    """Labelled onboarding events of the listed steps that belong to resolved sessions.
+
+    Columns ``context_session_id``, ``anonymous_id``, ``user_id`` and
+    ``event_category_ordered``; the same distinct (step, user) pairs as the
+    journey holds.
+    """
     tables = pl.tables_in(spark, folder)
     labels = step_labels(steps, prefix)
     log = jn.lowered_log(pl.event_log(spark, tables), jn.ONBOARDING_LIKE)
@@ -104,8 +114,63 @@ def dashboard_funnel(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, p
     sessions = pl.sessions(spark, tables).select(
         F.col("session_id").alias("context_session_id"), "anonymous_id"
     )
-    kept = labelled.join(sessions, ["context_session_id", "anonymous_id"], "left_semi")
-    return fn.funnel_with_drop_off(fn.step_users(kept), steps, prefix)
+    return labelled.join(sessions, ["context_session_id", "anonymous_id"], "left_semi")
+
+
+WILSON_Z_95 = 1.959963984540054
+
+
+def funnel_conversion_intervals(
+    spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX, z: float = WILSON_Z_95
+) -> DataFrame:
+    """Share of starting users who reached each step, with a Wilson score interval (95 % by default).
+
+    Starters are the signed-in users of the first listed step that any
+    signed-in user reached.  Per step present: ``users`` (distinct signed-in
+    users), ``continued_users`` (those of them who are starters),
+    ``continued_rate`` (percent of starters) and ``ci_low``/``ci_high``
+    (percent).  Unlike the plain funnel's conversion, the share is a true
+    proportion, so a small day or cohort shows a wide interval instead of
+    a confident number.
+
+    Users are reduced to distinct (step, user) pairs before any join, so a
+    user with many events adds at most one row per step; the per-step
+    tables hold at most one row per listed step.
+    """
+    reached = fn.listed_steps(
+        _funnel_rows(spark, folder, steps, prefix)
+        .filter(F.col("user_id").isNotNull())
+        .select(F.col("event_category_ordered").alias("step_label"), "user_id")
+        .distinct(),
+        steps,
+        prefix,
+    ).select(F.col("step_order").cast("long").alias("step_order"), "step", "user_id")
+    first = reached.groupBy().agg(F.min("step_order").alias("step_order"))
+    starters = reached.join(first, "step_order", "left_semi").select("user_id")
+    flagged = reached.join(starters.withColumn("_starter", F.lit(1)), "user_id", "left")
+    per_step = flagged.groupBy("step_order", "step").agg(
+        F.count(F.lit(1)).alias("users"), F.count("_starter").alias("continued_users")
+    )
+    n = F.first("users").over(Window.orderBy("step_order").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return wilson_interval(per_step.withColumn("_n", n), "continued_users", "_n", z).select(
+        "step_order", "step", "users", "continued_users",
+        round_one_decimal(F.col("continued_users") / F.col("_n") * 100.0).alias("continued_rate"),
+        "ci_low", "ci_high",
+    )
+
+
+def wilson_interval(df: DataFrame, successes: str, trials: str, z: float) -> DataFrame:
+    """Add ``ci_low`` and ``ci_high``: the Wilson score interval of successes / trials, in percent, one decimal."""
+    x = F.col(successes).cast("double")
+    n = F.col(trials).cast("double")
+    p = x / n
+    z2 = z * z
+    denom = F.lit(1.0) + z2 / n
+    centre = (p + z2 / (2 * n)) / denom
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / denom
+    return df.withColumn("ci_low", round_one_decimal(F.greatest(centre - half, F.lit(0.0)) * 100.0)).withColumn(
+        "ci_high", round_one_decimal(F.least(centre + half, F.lit(1.0)) * 100.0)
+    )
 
 
 def daily_onboarding_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,3 +298,30 @@ SIGNED_OUT_SHARE_SQL = with_ctes(*JOURNEY_CHAIN) + """SELECT event_category_orde
   count(DISTINCT anonymous_id)::BIGINT AS devices,
   count(DISTINCT anonymous_id) FILTER (WHERE user_id IS NULL)::BIGINT AS signed_out_devices
 FROM user_journey WHERE event_category_ordered IS NOT NULL GROUP BY 1"""
+
+_STEP_LIST = ", ".join(f"'{STEP_PREFIX}{s}'" for s in ONBOARDING_STEPS)
+FUNNEL_CONVERSION_INTERVALS_SQL = with_ctes(
+    *JOURNEY_CHAIN,
+    f"""reached AS (
+  SELECT DISTINCT list_position([{_STEP_LIST}], event_category_ordered)::BIGINT AS step_order,
+         array_to_string(list_transform(string_split(replace(replace(event_category_ordered, '{STEP_PREFIX}', ''), '_', ' '), ' '),
+           lambda w: upper(w[1]) || lower(w[2:])), ' ') AS step,
+         user_id
+  FROM user_journey WHERE user_id IS NOT NULL AND list_position([{_STEP_LIST}], event_category_ordered) > 0
+)""",
+    "starters AS (SELECT user_id FROM reached WHERE step_order = (SELECT min(step_order) FROM reached))",
+    """per_step AS (
+  SELECT step_order, step, count(*)::BIGINT AS users,
+         count(*) FILTER (WHERE user_id IN (SELECT user_id FROM starters))::BIGINT AS continued_users,
+         (SELECT count(*) FROM starters)::DOUBLE AS n
+  FROM reached GROUP BY step_order, step
+)""",
+    """wilson AS (
+  SELECT *, continued_users / n AS p, 1.959963984540054 AS z FROM per_step
+)""",
+) + """SELECT step_order, step, users, continued_users, round_even(continued_users / n * 100 * 10, 0) / 10 AS continued_rate,
+  round_even(greatest(((p + z * z / (2 * n)) / (1 + z * z / n)
+    - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)), 0.0) * 100 * 10, 0) / 10 AS ci_low,
+  round_even(least(((p + z * z / (2 * n)) / (1 + z * z / n)
+    + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)), 1.0) * 100 * 10, 0) / 10 AS ci_high
+FROM wilson"""

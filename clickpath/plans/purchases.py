@@ -125,8 +125,12 @@ def checkout_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resource_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Per access resource: devices that viewed it, viewed its checkout, bought it; distinct purchases."""
+def _resource_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Access views and access purchases in one shape, each with its event time.
+
+    ``viewer`` and ``checkout_viewer`` are set on view rows, ``buyer`` and
+    ``purchase`` on purchase rows, so one aggregation counts all four.
+    """
     tables = pl.tables_in(spark, folder)
     views = (
         pl.view_events(spark, tables)
@@ -136,6 +140,7 @@ def resource_funnel(spark: SparkSession, folder: str) -> DataFrame:
         )
         .select(
             "resource_id",
+            "timestamp",
             F.col("anonymous_id").alias("viewer"),
             F.when(F.col("event_name") == F.concat(F.lit(ACCESS_PREFIX), "resource_id", F.lit("/checkout")), F.col("anonymous_id")).alias("checkout_viewer"),
             F.lit(None).cast("string").alias("buyer"),
@@ -144,12 +149,17 @@ def resource_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
     buys = pl.access_purchases(spark, tables).filter(F.col("resource_id").isNotNull()).select(
         "resource_id",
+        "timestamp",
         F.lit(None).cast("string").alias("viewer"),
         F.lit(None).cast("string").alias("checkout_viewer"),
         F.col("anonymous_id").alias("buyer"),
         F.col("id").alias("purchase"),
     )
-    return views.unionByName(buys).groupBy("resource_id").agg(
+    return views.unionByName(buys)
+
+
+def _resource_counts(rows: DataFrame, *group_by) -> DataFrame:
+    return rows.groupBy(*group_by).agg(
         F.count_distinct("viewer").alias("viewers"),
         F.count_distinct("checkout_viewer").alias("checkout_viewers"),
         F.count_distinct("buyer").alias("buyers"),
@@ -157,6 +167,22 @@ def resource_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resource_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per access resource: devices that viewed it, viewed its checkout, bought it; distinct purchases."""
+    return _resource_counts(_resource_rows(spark, folder), "resource_id")
+
+
+def resource_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The resource funnel per UTC day of the view or purchase, to follow a launch over time.
+
+    A device counts on every day it viewed or bought; a NULL event time
+    forms its own day.  Rows are grouped on (resource, day), so one hot
+    resource spreads over its days.
+    """
+    rows = _resource_rows(spark, folder).withColumn("event_date", utc_date("timestamp"))
+    return _resource_counts(rows, "resource_id", "event_date")
+
+
 _ATTRIBUTION_CHAIN = (
     EVENT_LOG_CTE, VIEW_EVENTS_CTE, SESSION_REPAIR_CTE, SESSIONS_CTE, ACCESS_PURCHASES_CTE, PURCHASE_ATTRIBUTION_CTE,
 )
@@ -214,3 +240,16 @@ RESOURCE_FUNNEL_SQL = with_ctes(EVENT_LOG_CTE, VIEW_EVENTS_CTE, ACCESS_PURCHASES
   (SELECT count(DISTINCT anonymous_id) FROM access_purchases p WHERE p.resource_id = r.resource_id) AS buyers,
   (SELECT count(DISTINCT id) FROM access_purchases p WHERE p.resource_id = r.resource_id) AS purchases
 FROM r"""
+
+RESOURCE_FUNNEL_DAILY_SQL = with_ctes(EVENT_LOG_CTE, VIEW_EVENTS_CTE, ACCESS_PURCHASES_CTE, """funnel_rows AS (
+  SELECT resource_id, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, anonymous_id AS viewer,
+         CASE WHEN event_name = '/access/' || resource_id || '/checkout' THEN anonymous_id END AS checkout_viewer,
+         CAST(NULL AS VARCHAR) AS buyer, CAST(NULL AS VARCHAR) AS purchase
+  FROM view_events WHERE anonymous_id IS NOT NULL AND starts_with(event_name, '/access/')
+    AND resource_id IS NOT NULL AND resource_id <> ''
+  UNION ALL
+  SELECT resource_id, CAST(timezone('UTC', "timestamp") AS DATE), NULL, NULL, anonymous_id, id
+  FROM access_purchases WHERE resource_id IS NOT NULL
+)""") + """SELECT resource_id, event_date, count(DISTINCT viewer) AS viewers, count(DISTINCT checkout_viewer) AS checkout_viewers,
+  count(DISTINCT buyer) AS buyers, count(DISTINCT purchase) AS purchases
+FROM funnel_rows GROUP BY resource_id, event_date"""
