@@ -47,7 +47,8 @@ def nearest_donor(
     """Views with a device and a time, each with its nearest neighbour.
 
     Adds ``has_neighbour`` (bool), ``neighbour_session_id`` (NULL without a
-    neighbour) and the helper columns ``_us`` and ``_bucket``.  Rows are
+    neighbour) and the helper columns ``_us``, ``_bucket`` and ``_gap_us``
+    (microseconds to the neighbour).  Rows are
     hash-partitioned by (device, bucket), which later per-view windows reuse.
     """
     if bucket_seconds <= tolerance_seconds + 1:
@@ -108,6 +109,7 @@ def nearest_donor(
         "_bucket",
         F.coalesce(has, F.lit(False)).alias("has_neighbour"),
         F.when(has, chosen.getField("s")).alias("neighbour_session_id"),
+        F.when(has, F.abs(chosen.getField("t") - F.col("_us"))).alias("_gap_us"),
     )
 
 
@@ -118,22 +120,63 @@ def repair_sessions(
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Views with ``session_id_filled``: own id, else the nearest neighbour's, else NULL."""
-    marked = nearest_donor(log, views, tolerance_seconds, bucket_seconds)
+    marked = _collapse_rank(nearest_donor(log, views, tolerance_seconds, bucket_seconds))
+    kept = marked.filter(~F.col("has_neighbour") | (F.col("_rn") == 1)).select(
+        *VIEW_COLUMNS, F.coalesce("context_session_id", "neighbour_session_id").alias("session_id_filled")
+    )
+    return kept.unionByName(_unlocated(views))
+
+
+def _collapse_rank(marked: DataFrame) -> DataFrame:
+    """Rank equal views (same device, bucket, source, name and time) by own session id, user, email, link."""
     same_view = Window.partitionBy("anonymous_id", "_bucket", "source", "event_name", "_us").orderBy(
         F.col("context_session_id").asc_nulls_last(),
         F.col("user_id").asc_nulls_last(),
         F.col("email").asc_nulls_last(),
         F.col("branch_link").asc_nulls_last(),
     )
-    kept = (
-        marked.withColumn("_rn", F.row_number().over(same_view))
-        .filter(~F.col("has_neighbour") | (F.col("_rn") == 1))
-        .select(*VIEW_COLUMNS, F.coalesce("context_session_id", "neighbour_session_id").alias("session_id_filled"))
-    )
-    unlocated = views.filter(F.col("anonymous_id").isNull() | F.col("timestamp").isNull()).select(
+    return marked.withColumn("_rn", F.row_number().over(same_view))
+
+
+def _unlocated(views: DataFrame) -> DataFrame:
+    """Views without a device or a time: never repaired, never collapsed."""
+    return views.filter(F.col("anonymous_id").isNull() | F.col("timestamp").isNull()).select(
         *VIEW_COLUMNS, F.col("context_session_id").alias("session_id_filled")
     )
-    return kept.unionByName(unlocated)
+
+
+def repair_at_tolerances(log: DataFrame, views: DataFrame, tolerances, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The repair at several tolerances from one sweep.
+
+    One row per view and tolerance: the view columns, ``tolerance_seconds``,
+    ``session_id_filled`` (as ``repair_sessions`` would fill it at that
+    tolerance), ``repaired`` (the view lacked a session id and has a
+    neighbour) and ``kept`` (the row survives the collapse of equal views).
+    Keeping the rows where ``kept`` holds gives exactly ``repair_sessions``
+    at each tolerance.
+
+    The nearest donor does not depend on the tolerance, only whether it is
+    near enough does, and the collapse order of equal views does not depend
+    on it either.  So one sweep at the largest tolerance (all candidates of
+    a smaller tolerance are then in the view's bucket) finds the nearest
+    donor and its distance, and each tolerance only decides which of those
+    count.  View rows are repeated per tolerance after the shuffle.
+    """
+    tolerances = sorted({int(t) for t in tolerances})
+    each = F.explode(F.array(*[F.lit(t) for t in tolerances])).alias("tolerance_seconds")
+    marked = _collapse_rank(nearest_donor(log, views, tolerances[-1], bucket_seconds))
+    near = F.col("has_neighbour") & (F.col("_gap_us") < (F.col("tolerance_seconds") + 1) * MICROS_PER_SECOND)
+    located = marked.select("*", each).select(
+        *VIEW_COLUMNS,
+        "tolerance_seconds",
+        F.coalesce("context_session_id", F.when(near, F.col("neighbour_session_id"))).alias("session_id_filled"),
+        (F.col("context_session_id").isNull() & near).alias("repaired"),
+        (~near | (F.col("_rn") == 1)).alias("kept"),
+    )
+    unlocated = _unlocated(views).select(
+        *VIEW_COLUMNS, each, "session_id_filled", F.lit(False).alias("repaired"), F.lit(True).alias("kept")
+    )
+    return located.unionByName(unlocated)
 
 
 # Reference SQL (DuckDB): brute-force band join instead of the sweep.

@@ -95,26 +95,35 @@ def dashboard_funnel(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, p
     return fn.funnel_with_drop_off(fn.step_users(_funnel_rows(spark, folder, steps, prefix)), steps, prefix)
 
 
-def _funnel_rows(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
-    """Labelled onboarding events of the listed steps that belong to resolved sessions.
+def labelled_step_rows(spark: SparkSession, tables, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
+    """Onboarding events of the listed steps that carry a session id and a device, labelled by step.
 
     Columns ``context_session_id``, ``anonymous_id``, ``user_id`` and
-    ``event_category_ordered``; the same distinct (step, user) pairs as the
-    journey holds.
+    ``event_category_ordered``.  Events are labelled and cut to the listed
+    steps before any join, so later shuffles carry only funnel rows.
     """
-    tables = pl.tables_in(spark, folder)
     labels = step_labels(steps, prefix)
     log = jn.lowered_log(pl.event_log(spark, tables), jn.ONBOARDING_LIKE)
-    labelled = (
+    return (
         log.filter(F.col("context_session_id").isNotNull() & F.col("anonymous_id").isNotNull())
         .withColumn("event_category_ordered", step_label())
         .filter(F.col("event_category_ordered").isin(*labels))
         .select("context_session_id", "anonymous_id", "user_id", "event_category_ordered")
     )
+
+
+def _funnel_rows(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
+    """Labelled step rows that belong to resolved sessions (same session id and representative device).
+
+    These hold the same distinct (step, user) pairs as the journey.
+    """
+    tables = pl.tables_in(spark, folder)
     sessions = pl.sessions(spark, tables).select(
         F.col("session_id").alias("context_session_id"), "anonymous_id"
     )
-    return labelled.join(sessions, ["context_session_id", "anonymous_id"], "left_semi")
+    return labelled_step_rows(spark, tables, steps, prefix).join(
+        sessions, ["context_session_id", "anonymous_id"], "left_semi"
+    )
 
 
 WILSON_Z_95 = 1.959963984540054

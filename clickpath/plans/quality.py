@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from clickpath.functions.columns import trim_white_space
 from clickpath.operators import events as ev
 from clickpath.operators.events import DELIVERIES_CTE, EVENT_LOG_CTE, VIEW_EVENTS_CTE
-from clickpath.operators.repair import SESSION_REPAIR_CTE, nearest_donor
+from clickpath.operators.repair import SESSION_REPAIR_CTE, nearest_donor, repair_at_tolerances
 from clickpath.operators.sessions import SESSIONS_CTE
 from clickpath.plans import pipeline as pl
 from clickpath.plans.core import output_path, with_ctes
+from clickpath.plans.journey_jobs import labelled_step_rows
 from clickpath.sources.schemas import EVENT_TABLES
 from clickpath.sources.stored import write_table
 from clickpath.sources.tables import read_raw
@@ -101,6 +102,64 @@ def repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SENSITIVITY_TOLERANCES = (30, 60, 120, 300)
+
+
+def session_repair_sensitivity(spark: SparkSession, folder: str, tolerances=SENSITIVITY_TOLERANCES) -> DataFrame:
+    """How much the repair tolerance matters: per tolerance, repaired views, sessions and onboarding users.
+
+    One row per tolerance in seconds: ``views`` and ``missing_views`` (views
+    without a session id; the same for every tolerance), ``repaired_views``
+    (missing views with a neighbour, before equal views collapse),
+    ``sessions`` (resolved sessions) and ``onboarding_users`` (distinct
+    signed-in users with a listed onboarding step in a resolved session,
+    matched on session id and representative device as the funnel does).
+    All tolerances come from one sweep of the views and donors.
+    """
+    tables = pl.tables_in(spark, folder)
+    log = pl.event_log(spark, tables)
+    rows = repair_at_tolerances(log, ev.view_events(log), tolerances)
+    # One aggregation of the per-tolerance rows yields both the view counts
+    # and the sessions (a session needs a row kept by the collapse).
+    per_session = rows.groupBy("tolerance_seconds", F.col("session_id_filled").alias("context_session_id")).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.sum(F.col("context_session_id").isNull().cast("long")).alias("missing_views"),
+        F.sum(F.col("repaired").cast("long")).alias("repaired_views"),
+        F.max(F.col("kept")).alias("_kept"),
+        F.min(F.when(F.col("kept"), F.col("anonymous_id"))).alias("anonymous_id"),
+    )
+    is_session = F.col("context_session_id").isNotNull() & F.col("_kept")
+    counts = per_session.groupBy("tolerance_seconds").agg(
+        F.sum("views").alias("views"),
+        F.sum("missing_views").alias("missing_views"),
+        F.sum("repaired_views").alias("repaired_views"),
+        F.sum(is_session.cast("long")).alias("sessions"),
+    )
+    sessions = per_session.filter(is_session).select("tolerance_seconds", "context_session_id", "anonymous_id")
+    signed_in = (
+        labelled_step_rows(spark, tables)
+        .filter(F.col("user_id").isNotNull())
+        .select("context_session_id", "anonymous_id", "user_id")
+        .distinct()
+    )
+    users = (
+        signed_in.join(sessions, ["context_session_id", "anonymous_id"], "inner")
+        .groupBy("tolerance_seconds")
+        .agg(F.count_distinct("user_id").alias("onboarding_users"))
+    )
+    return (
+        counts.join(users, "tolerance_seconds", "left")
+        .select(
+            F.col("tolerance_seconds").cast("long").alias("tolerance_seconds"),
+            F.col("views").cast("long").alias("views"),
+            F.col("missing_views").cast("long").alias("missing_views"),
+            F.col("repaired_views").cast("long").alias("repaired_views"),
+            F.col("sessions").cast("long").alias("sessions"),
+            F.coalesce("onboarding_users", F.lit(0)).cast("long").alias("onboarding_users"),
+        )
+    )
+
+
 def orphan_press_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Session ids seen on presses that never became a resolved session."""
     tables = pl.tables_in(spark, folder)
