@@ -220,6 +220,38 @@ def funnel_by_referral(spark: SparkSession, folder: str) -> DataFrame:
     return fn.onboarding_funnel(rows, group_by=["arrival"])
 
 
+def device_first_link(log: DataFrame) -> DataFrame:
+    """``anonymous_id`` and ``link``: the link of the device's earliest linked event.
+
+    Events without a time come after timed ones; among equal times the
+    smallest link wins.  The minimum of a struct is a decomposable
+    aggregate, so a device with a very large share of events is combined
+    before the shuffle.
+    """
+    first = F.min(F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("branch_link")))
+    return (
+        log.filter(F.col("anonymous_id").isNotNull() & F.col("branch_link").isNotNull())
+        .groupBy("anonymous_id")
+        .agg(first.getField("branch_link").alias("link"))
+    )
+
+
+def referral_link_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The onboarding funnel per referral link, to compare the traffic each link brings.
+
+    A device belongs to the link of its earliest linked event (first
+    touch).  ``devices`` counts all devices credited to the link, whether
+    or not they reached a funnel step; every link whose devices reached a
+    listed step is reported, however few devices it has.
+    """
+    tables = pl.tables_in(spark, folder)
+    firsts = device_first_link(pl.event_log(spark, tables))
+    rows = pl.user_journey(spark, tables).join(firsts, "anonymous_id", "inner")
+    devices = firsts.groupBy("link").agg(F.count(F.lit(1)).alias("devices"))
+    funnel = fn.onboarding_funnel(rows, group_by=["link"])
+    return funnel.join(devices, "link", "inner").select("link", "devices", *fn.FUNNEL_COLUMNS)
+
+
 def funnel_by_cohort_week(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per first-seen week of the device."""
     tables = pl.tables_in(spark, folder)
@@ -334,3 +366,15 @@ FUNNEL_CONVERSION_INTERVALS_SQL = with_ctes(
   round_even(least(((p + z * z / (2 * n)) / (1 + z * z / n)
     + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)), 1.0) * 100 * 10, 0) / 10 AS ci_high
 FROM wilson"""
+
+REFERRAL_LINK_FUNNEL_SQL = with_ctes(
+    *JOURNEY_CHAIN,
+    """first_links AS (
+  SELECT anonymous_id, arg_min(branch_link, ("timestamp" IS NULL, "timestamp", branch_link)) AS link
+  FROM event_log WHERE anonymous_id IS NOT NULL AND branch_link IS NOT NULL GROUP BY anonymous_id
+)""",
+    "link_devices AS (SELECT link, count(*) AS devices FROM first_links GROUP BY link)",
+    "linked AS (SELECT j.*, f.link FROM user_journey j JOIN first_links f USING (anonymous_id))",
+    _grouped_step_users.format(g="link", src="linked"),
+    funnel_sql("grouped_step_users", "link"),
+) + f"SELECT link, devices, {_FUNNEL_COLS} FROM funnel JOIN link_devices USING (link)"
