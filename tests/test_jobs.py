@@ -139,3 +139,42 @@ def test_empty_tables(spark, empty_folder, job):
         assert rows[0]["rows"] == 0
     else:
         assert [r.devices for r in rows] == [0] * 8
+
+
+def test_session_paths_across_hours_equal_brute_force(spark):
+    """Runs that cross hour edges, equal times and repeated labels, against a plain Python collapse."""
+    import datetime as dt
+    import random
+
+    from clickpath.functions.rules import step_label
+    from clickpath.operators import journey as jn
+    from clickpath.sources.schemas import RAW_TABLES
+
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 10, 1, 22, 50, 0)
+    names = ["/onboarding/main", "/onboarding/intro", "/onboarding/close", "/home"]
+    rows = []
+    for i in range(600):
+        seconds = rnd.choice([0, 30, 600, 3599, 3600, 3601, 7190, 7200, 9000]) + rnd.choice([0, 0, 1, 60])
+        rows.append((f"m{i}", t0 + dt.timedelta(seconds=seconds), None, rnd.choice(["d1", "d2"]),
+                     rnd.choice([1, 2, 3, None]), None, None, rnd.choice(names), None, None))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, schema in RAW_TABLES.items():
+        data = rows if name == "page_views" else []
+        spark.createDataFrame(data, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    log = pl.event_log(spark, pl.tables_in(spark, folder))
+    labelled = (
+        jn.lowered_log(log.filter(F.col("context_session_id").isNotNull() & F.col("timestamp").isNotNull()), jn.ONBOARDING_LIKE)
+        .select(F.col("context_session_id").alias("s"), "timestamp", step_label().alias("label"))
+        .distinct()
+        .collect()
+    )
+    want = {}
+    for s in sorted({r.s for r in labelled}):
+        pairs = sorted((r.timestamp, r.label) for r in labelled if r.s == s)
+        path = [label for k, (_, label) in enumerate(pairs) if k == 0 or label != pairs[k - 1][1]]
+        want[s] = (path, len(path), pairs[0][0], pairs[-1][0])
+    got = {r.session_id: (list(r.path), r.steps, r.first_at, r.last_at) for r in paths.session_paths(spark, folder).collect()}
+    assert got == want
+    assert any(len(v[0]) > 3 for v in want.values())
