@@ -49,6 +49,7 @@ JOBS = {
     "funnel_by_platform": journey_jobs.funnel_by_platform,
     "funnel_by_referral": journey_jobs.funnel_by_referral,
     "referral_link_funnel": journey_jobs.referral_link_funnel,
+    "weekly_funnel_trend": journey_jobs.weekly_funnel_trend,
     "funnel_conversion_intervals": journey_jobs.funnel_conversion_intervals,
     "funnel_by_cohort_week": journey_jobs.funnel_by_cohort_week,
     "approx_step_users": journey_jobs.approx_step_users,

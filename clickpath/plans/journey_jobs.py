@@ -188,6 +188,28 @@ def daily_onboarding_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return fn.onboarding_funnel(rows, group_by=["event_date"])
 
 
+def weekly_funnel_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The onboarding funnel per Monday-start UTC week, with each step's change from the week before.
+
+    ``prev_week_users`` is the step's users in the calendar week seven days
+    earlier (NULL when that week has no row for the step) and
+    ``users_change`` the difference, so a drop after a release stands out.
+    The comparison joins the aggregated funnel with itself: at most one row
+    per listed step and week on either side.
+    """
+    rows = _journey(spark, folder).withColumn(
+        "event_week", monday_week(F.to_date(F.substring("event_time", 1, 10)))
+    )
+    funnel = fn.onboarding_funnel(rows, group_by=["event_week"])
+    previous = funnel.select(
+        F.date_add("event_week", 7).alias("event_week"), "step_order", F.col("users").alias("prev_week_users")
+    )
+    return funnel.join(previous, ["event_week", "step_order"], "left").select(
+        "event_week", "step_order", "step", "users", "conversion_rate", "prev_week_users",
+        (F.col("users") - F.col("prev_week_users")).alias("users_change"),
+    )
+
+
 def funnel_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per source (web pages, app screens, presses)."""
     return fn.onboarding_funnel(_journey(spark, folder), group_by=["source"])
@@ -378,3 +400,13 @@ REFERRAL_LINK_FUNNEL_SQL = with_ctes(
     _grouped_step_users.format(g="link", src="linked"),
     funnel_sql("grouped_step_users", "link"),
 ) + f"SELECT link, devices, {_FUNNEL_COLS} FROM funnel JOIN link_devices USING (link)"
+
+WEEKLY_FUNNEL_TREND_SQL = with_ctes(
+    *JOURNEY_CHAIN,
+    """weekly AS (SELECT *, CAST(date_trunc('week', CAST(substr(event_time, 1, 10) AS DATE)) AS DATE) AS event_week
+  FROM user_journey)""",
+    _grouped_step_users.format(g="event_week", src="weekly"),
+    funnel_sql("grouped_step_users", "event_week"),
+) + """SELECT f.event_week, f.step_order, f.step, f.users, f.conversion_rate, p.users AS prev_week_users,
+  f.users - p.users AS users_change
+FROM funnel f LEFT JOIN funnel p ON p.step_order = f.step_order AND p.event_week = CAST(f.event_week - INTERVAL 7 DAY AS DATE)"""
