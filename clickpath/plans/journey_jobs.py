@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import monday_week, round_one_decimal
+from clickpath.functions.columns import monday_week, round_one_decimal, utc_date
 from clickpath.functions.rules import ONBOARDING_STEPS, STEP_PREFIX, step_label, step_labels
 from clickpath.operators import funnel as fn
 from clickpath.operators import journey as jn
@@ -98,8 +98,8 @@ def dashboard_funnel(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, p
 def labelled_step_rows(spark: SparkSession, tables, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
     """Onboarding events of the listed steps that carry a session id and a device, labelled by step.
 
-    Columns ``context_session_id``, ``anonymous_id``, ``user_id`` and
-    ``event_category_ordered``.  Events are labelled and cut to the listed
+    Columns ``context_session_id``, ``anonymous_id``, ``user_id``,
+    ``timestamp`` and ``event_category_ordered``.  Events are labelled and cut to the listed
     steps before any join, so later shuffles carry only funnel rows.
     """
     labels = step_labels(steps, prefix)
@@ -108,7 +108,7 @@ def labelled_step_rows(spark: SparkSession, tables, steps=ONBOARDING_STEPS, pref
         log.filter(F.col("context_session_id").isNotNull() & F.col("anonymous_id").isNotNull())
         .withColumn("event_category_ordered", step_label())
         .filter(F.col("event_category_ordered").isin(*labels))
-        .select("context_session_id", "anonymous_id", "user_id", "event_category_ordered")
+        .select("context_session_id", "anonymous_id", "user_id", "timestamp", "event_category_ordered")
     )
 
 
@@ -126,6 +126,25 @@ def _funnel_rows(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefi
     )
 
 
+def session_depth_distribution(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
+    """Per UTC day, how many resolved sessions reached 1, 2, ... distinct listed onboarding steps.
+
+    A session's day is that of its earliest listed-step event (NULL when
+    none of them has a time); signed-out sessions count too.  Separates
+    sessions that leave after the first screen from those that stop late.
+    Rows are first cut to distinct (session, step), so a long session adds
+    at most one row per step to the shuffle.
+    """
+    rows = _funnel_rows(spark, folder, steps, prefix)
+    per_session = rows.groupBy("context_session_id").agg(
+        F.count_distinct("event_category_ordered").alias("steps_reached"),
+        utc_date(F.min("timestamp")).alias("session_date"),
+    )
+    return per_session.groupBy("session_date", "steps_reached").agg(F.count(F.lit(1)).alias("sessions")).select(
+        "session_date", F.col("steps_reached").cast("long").alias("steps_reached"), "sessions"
+    )
+
+
 WILSON_Z_95 = 1.959963984540054
 
 
@@ -410,3 +429,14 @@ WEEKLY_FUNNEL_TREND_SQL = with_ctes(
 ) + """SELECT f.event_week, f.step_order, f.step, f.users, f.conversion_rate, p.users AS prev_week_users,
   f.users - p.users AS users_change
 FROM funnel f LEFT JOIN funnel p ON p.step_order = f.step_order AND p.event_week = CAST(f.event_week - INTERVAL 7 DAY AS DATE)"""
+
+SESSION_DEPTH_DISTRIBUTION_SQL = with_ctes(
+    *JOURNEY_CHAIN,
+    f"""per_session AS (
+  SELECT session_id, count(DISTINCT event_category_ordered) AS steps_reached,
+         CAST(substr(min(event_time), 1, 10) AS DATE) AS session_date
+  FROM user_journey WHERE list_position([{_STEP_LIST}], event_category_ordered) > 0
+  GROUP BY session_id
+)""",
+) + """SELECT session_date, steps_reached::BIGINT AS steps_reached, count(*) AS sessions
+FROM per_session GROUP BY session_date, steps_reached"""
