@@ -50,6 +50,7 @@ JOBS = {
     "funnel_by_referral": journey_jobs.funnel_by_referral,
     "referral_link_funnel": journey_jobs.referral_link_funnel,
     "weekly_funnel_trend": journey_jobs.weekly_funnel_trend,
+    "funnel_by_resource": journey_jobs.funnel_by_resource,
     "session_depth_distribution": journey_jobs.session_depth_distribution,
     "funnel_conversion_intervals": journey_jobs.funnel_conversion_intervals,
     "funnel_by_cohort_week": journey_jobs.funnel_by_cohort_week,

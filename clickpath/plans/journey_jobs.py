@@ -229,6 +229,16 @@ def weekly_funnel_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def funnel_by_resource(spark: SparkSession, folder: str) -> DataFrame:
+    """The onboarding funnel per access resource of the session (NULL for sessions without one).
+
+    Shows which resources bring users who finish onboarding.  The resource
+    is the session's representative resource, so each session counts for
+    one resource.
+    """
+    return fn.onboarding_funnel(_journey(spark, folder), group_by=["resource_id"])
+
+
 def funnel_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per source (web pages, app screens, presses)."""
     return fn.onboarding_funnel(_journey(spark, folder), group_by=["source"])
@@ -440,3 +450,9 @@ SESSION_DEPTH_DISTRIBUTION_SQL = with_ctes(
 )""",
 ) + """SELECT session_date, steps_reached::BIGINT AS steps_reached, count(*) AS sessions
 FROM per_session GROUP BY session_date, steps_reached"""
+
+FUNNEL_BY_RESOURCE_SQL = with_ctes(
+    *JOURNEY_CHAIN,
+    _grouped_step_users.format(g="resource_id", src="user_journey"),
+    funnel_sql("grouped_step_users", "resource_id"),
+) + f"SELECT resource_id, {_FUNNEL_COLS} FROM funnel"
