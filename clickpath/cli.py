@@ -51,6 +51,7 @@ JOBS = {
     "referral_link_funnel": journey_jobs.referral_link_funnel,
     "weekly_funnel_trend": journey_jobs.weekly_funnel_trend,
     "funnel_by_resource": journey_jobs.funnel_by_resource,
+    "funnel_time_of_day": journey_jobs.funnel_time_of_day,
     "session_depth_distribution": journey_jobs.session_depth_distribution,
     "funnel_conversion_intervals": journey_jobs.funnel_conversion_intervals,
     "funnel_by_cohort_week": journey_jobs.funnel_by_cohort_week,

@@ -239,6 +239,12 @@ def funnel_by_resource(spark: SparkSession, folder: str) -> DataFrame:
     return fn.onboarding_funnel(_journey(spark, folder), group_by=["resource_id"])
 
 
+def funnel_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The onboarding funnel per UTC hour of day (0-23) of the session start, to see when users finish onboarding."""
+    rows = _journey(spark, folder).withColumn("start_hour", F.substring("session_start", 12, 2).cast("long"))
+    return fn.onboarding_funnel(rows, group_by=["start_hour"])
+
+
 def funnel_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per source (web pages, app screens, presses)."""
     return fn.onboarding_funnel(_journey(spark, folder), group_by=["source"])
@@ -456,3 +462,10 @@ FUNNEL_BY_RESOURCE_SQL = with_ctes(
     _grouped_step_users.format(g="resource_id", src="user_journey"),
     funnel_sql("grouped_step_users", "resource_id"),
 ) + f"SELECT resource_id, {_FUNNEL_COLS} FROM funnel"
+
+FUNNEL_TIME_OF_DAY_SQL = with_ctes(
+    *JOURNEY_CHAIN,
+    "timed AS (SELECT *, CAST(substr(session_start, 12, 2) AS BIGINT) AS start_hour FROM user_journey)",
+    _grouped_step_users.format(g="start_hour", src="timed"),
+    funnel_sql("grouped_step_users", "start_hour"),
+) + f"SELECT start_hour, {_FUNNEL_COLS} FROM funnel"
