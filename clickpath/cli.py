@@ -83,6 +83,7 @@ JOBS = {
     "heavy_hitter_paths": paths.heavy_hitter_paths,
     "step_transitions": paths.step_transitions,
     "session_paths": paths.session_paths,
+    "step_backtracking": paths.step_backtracking,
     "last_step_reached": paths.last_step_reached,
     "ordered_funnel": paths.ordered_funnel,
     "time_between_steps": paths.time_between_steps,
