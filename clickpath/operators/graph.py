@@ -17,32 +17,50 @@ from clickpath.session import checkpoint_dir
 MAX_ROUNDS = 200
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node`` and ``component``: the smallest node (string order) of its connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``: the smallest node of its connected component.
 
-    ``edges`` has string columns ``src`` and ``dst``.  Each round takes the
-    smallest label among a node and its neighbours, then lets every node
-    adopt its label's label (pointer jumping), which shortens long chains
-    quickly.  Stops when no label changes.
+    ``edges`` has columns ``src`` and ``dst`` of one type.  Alternates two
+    steps until the links stay the same: every larger neighbour of a node is
+    linked to the node's smallest neighbour, then every smaller one is.  Each
+    component shrinks to a star around its smallest node in a number of
+    rounds that grows with the logarithm of its size.  Joins are on nodes,
+    never on component labels, and one side has one row per node, so adaptive
+    execution can split the rows of a node with very many links.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            lowest.join(lowest.select(F.col("node").alias("label"), F.col("label").alias("_via")), "label", "left")
-            .select("node", F.least("label", F.coalesce("_via", "label")).alias("label"))
+    checkpoint_dir(edges.sparkSession)
+    links = (
+        edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .filter(F.col("hi") != F.col("lo"))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        both = links.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
+            links.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
+        )
+        lowest = both.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low"))
+        larger = (
+            both.filter(F.col("other") > F.col("node"))
+            .join(lowest, "node")
+            .select(F.col("other").alias("hi"), F.col("low").alias("lo"))
+        )
+        lowest = larger.groupBy("hi").agg(F.min("lo").alias("low"))
+        smaller = larger.join(lowest, "hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
+        links = (
+            smaller.filter(F.col("hi") != F.col("lo"))
+            .unionByName(lowest.select("hi", F.col("low").alias("lo")))
+            .distinct()
             .checkpoint()
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old")).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    )
 
 
 def reachable_pairs(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
