@@ -17,8 +17,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+IS_WORD = np.ones(256, bool)
+IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 _LOWER_BYTE = _BYTE.copy()
@@ -60,27 +60,31 @@ class WordBlock:
         self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
         self.text_start = np.concatenate(([0], np.cumsum(lengths)))
-        in_word = _IS_WORD[self.data]
+        in_word = IS_WORD[self.data]
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         if len(in_word) and in_word[0]:
             edges = np.concatenate(([0], edges))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.text_start)
         self.counts = np.diff(self.first)
+        self._sums: dict[bool, np.ndarray] = {}
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of each byte span; ``lower`` ignores the case of A-Z."""
-        table = _LOWER_BYTE if lower else _BYTE
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(table[self.data] * _power_table("base", len(self.data)), out=sums[1:])
+        sums = self._sums.get(lower)
+        if sums is None:
+            table = _LOWER_BYTE if lower else _BYTE
+            sums = self._sums[lower] = np.zeros(len(self.data) + 1, np.uint64)
+            np.cumsum(table[self.data] * _power_table("base", len(self.data)), out=sums[1:])
         return mix((sums[ends] - sums[starts]) * _power_table("inverse", len(self.data) + 1)[starts])
 
     def word_hashes(self, lower: bool = False) -> np.ndarray:
         return self.span_hashes(self.starts, self.ends, lower)
 
-    def text_of(self, positions: np.ndarray) -> np.ndarray:
-        """Index of the text that holds each byte position."""
-        return np.searchsorted(self.text_start, positions, side="right") - 1
+    def total(self, flags: np.ndarray) -> np.ndarray:
+        """Per text, the sum of one value per byte of ``data``."""
+        sums = np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))
+        return np.diff(sums[self.text_start])
 
 
 def blocks(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
