@@ -7,12 +7,15 @@ hash groups, ``a`` and ``b``: a table key is a *pair* of one group of each.
 twice ``GROUPS`` groups of minhashes.  At similarity 0.8 a pair shares a key
 with probability ``(1 - (1 - 0.8**3)**12)**2``, over 0.9996.
 
-Documents with equal sets form one class and take part once.  Within the
+Documents with equal sets form one class and take part once.  Among the
 members of a key, links are first sought to single partners, a few rounds of
 one comparison per class, which joins a large group of copies without
 comparing all its pairs.  Then every pair that shares a key and is still in
-different components is compared, unless set sizes or a 128-bit sketch rule
-the link out.  Every link is confirmed on the full shingle sets.
+different components is compared, unless two sketches rule the link out.  The
+minhashes' lowest bits estimate the similarity.  The odd sketch has a bit for
+whether an odd number of shingles fall on it; two sketches never differ in
+more bits than their sets do in shingles, so it rejects without error.  Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.word_arrays import as_bytes, blocks, mix, shingle_sets
@@ -37,6 +40,8 @@ SKETCH_BITS = 128
 #: Equal sketch bits below which a pair is ruled out: 5.4 standard deviations under the mean at similarity 0.8.
 LEAST_EQUAL_BITS = 97
 PARTNER_ROUNDS = 3
+#: Size of the odd sketch in 64-bit parts.
+ODD_PARTS = 16
 
 _seeds = np.random.default_rng(3)
 _XOR = _seeds.integers(0, 2**32, SKETCH_BITS, np.uint32)
@@ -56,10 +61,10 @@ def minhashes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signatures(size: int):
-    """Per row: set size, 128-bit set identity, the two collections of hash groups, sketch."""
+    """Per row: set size, 128-bit set identity, the two collections of hash groups, sketches."""
     fields = pa.schema(
         [("n_shingles", pa.int64()), ("set_hi", pa.int64()), ("set_lo", pa.int64()), ("a", pa.list_(pa.int64())),
-         ("b", pa.list_(pa.int64())), ("sketch_hi", pa.int64()), ("sketch_lo", pa.int64())]
+         ("b", pa.list_(pa.int64())), ("sketch_hi", pa.int64()), ("sketch_lo", pa.int64()), ("odd", pa.list_(pa.int64()))]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +77,9 @@ def _signatures(size: int):
                 identity = np.zeros((n, 2), np.uint64)
                 groups = np.zeros((n, 2 * GROUPS), np.uint64)
                 sketch = np.zeros((n, 2), np.uint64)
+                places = np.concatenate([*sets, np.empty(0, np.uint64)]) % np.uint64(64 * ODD_PARTS)
+                places = places.astype(np.int64) + np.repeat(np.arange(n) * 64 * ODD_PARTS, count)
+                odd = np.packbits((np.bincount(places, minlength=n * 64 * ODD_PARTS) & 1).astype(np.uint8))
                 if full:
                     for i in full:
                         identity[i] = mix(sets[i]).sum(), mix(sets[i] ^ np.uint64(0x5851F42D4C957F2D)).sum()
@@ -86,13 +94,14 @@ def _signatures(size: int):
                     *(pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(part).ravel().view(np.int64)))
                       for part in (groups[:, :GROUPS], groups[:, GROUPS:])),
                     *(pa.array(np.ascontiguousarray(sketch[:, k]).view(np.int64)) for k in (0, 1)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * ODD_PARTS), pa.array(odd.view(np.int64))),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *fields.names])
 
     return run
 
 
-_SIGNATURE = "n_shingles long, set_hi long, set_lo long, a array<long>, b array<long>, sketch_hi long, sketch_lo long"
+_SIGNATURE = "n_shingles long, set_hi long, set_lo long, a array<long>, b array<long>, sketch_hi long, sketch_lo long, odd array<long>"
 
 
 def _confirm(size: int, percent: int):
@@ -113,7 +122,7 @@ def _confirm(size: int, percent: int):
 
 
 def _shared_keys(classes: DataFrame) -> DataFrame:
-    """``key`` and class columns for every tensored key that two or more classes have.
+    """``node`` and ``key`` for every tensored key that two or more classes have.
 
     A class can share a pair of groups only if it shares each of the two, so
     only groups that occur in several classes are paired.
@@ -126,8 +135,7 @@ def _shared_keys(classes: DataFrame) -> DataFrame:
     paired = F.flatten(F.transform(sides[0], lambda x: F.transform(sides[1], lambda y: F.xxhash64(x["value"], y["value"]))))
     keys = materialize(held.select("node", F.explode(paired).alias("key")), "near_duplicate_keys")
     common = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi").select("key")
-    facts = classes.select("node", "n_shingles", "sketch_hi", "sketch_lo")
-    return materialize(keys.join(common, "key", "left_semi").join(facts, "node"), "near_duplicate_shared_keys")
+    return materialize(keys.join(common, "key", "left_semi"), "near_duplicate_shared_keys")
 
 
 def _one_partner_each(members: DataFrame, turn: int) -> DataFrame:
@@ -145,19 +153,30 @@ def _one_partner_each(members: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _all_across_components(members: DataFrame, percent: int) -> DataFrame:
+def _open_members(members: DataFrame) -> DataFrame:
+    """Rows of ``members`` whose key spans components."""
+    spans = members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
+    return members.join(spans.select("key"), "key", "left_semi")
+
+
+def _bits_apart(column: str, parts: int) -> Column:
+    return sum(F.bit_count(F.get(f"x.{column}", i).bitwiseXOR(F.get(f"y.{column}", i))) for i in range(parts))
+
+
+def _all_across_components(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Every pair that shares a key, lies in two components and may reach the similarity."""
-    open_keys = members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    rows = members.join(open_keys.select("key"), "key", "left_semi")
+    rows = _open_members(members).join(
+        classes.select("node", "n_shingles", F.array("sketch_hi", "sketch_lo").alias("sketch"), "odd"), "node"
+    )
     x, y = rows.alias("x"), rows.alias("y")
-    equal_bits = SKETCH_BITS - sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in ("sketch_hi", "sketch_lo"))
-    sizes = [F.col("x.n_shingles"), F.col("y.n_shingles")]
+    sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
     possible = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.component") != F.col("y.component"))
         & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        & (equal_bits >= LEAST_EQUAL_BITS)
+        & (_bits_apart("sketch", 2) <= SKETCH_BITS - LEAST_EQUAL_BITS)
+        & (_bits_apart("odd", ODD_PARTS) * (100 + percent) <= (100 - percent) * (sizes[0] + sizes[1]))
     )
     return x.join(y, possible).select(F.col("x.node").alias("src"), F.col("y.node").alias("dst")).distinct()
 
@@ -180,7 +199,7 @@ def near_duplicate_components(
     )
     sets = ["set_hi", "set_lo"]
     linkable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = [F.any_value(c).alias(c) for c in ("n_shingles", "a", "b", "sketch_hi", "sketch_lo")]
+    first = [F.any_value(c).alias(c) for c in ("n_shingles", "a", "b", "sketch_hi", "sketch_lo", "odd")]
     classes = materialize(linkable.groupBy(*sets).agg(F.min("doc_id").alias("node"), *first), "near_duplicate_classes")
     same = linkable.join(classes.select(*sets, "node"), sets).select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
     same = same.filter("src != dst").distinct()
@@ -195,17 +214,14 @@ def near_duplicate_components(
         check = _confirm(shingle_words, similarity_percent)
         return with_both.select("src", "dst", "src_text", "dst_text").mapInArrow(check, f"src {id_type}, dst {id_type}").distinct()
 
-    def labelled(links: DataFrame) -> DataFrame:
-        components = connected_components(links)
-        return keys.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
     links = None
     members = keys.withColumn("component", F.col("node"))
     for turn in range(PARTNER_ROUNDS):
-        found = confirmed(_one_partner_each(members, turn)).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        members = labelled(links)
-    links = links.unionByName(confirmed(_all_across_components(members, similarity_percent))).unionByName(same)
+        found = confirmed(_one_partner_each(members, turn))
+        links = (found if links is None else links.unionByName(found)).checkpoint()
+        labels = connected_components(links)
+        members = keys.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = links.unionByName(confirmed(_all_across_components(members, classes, similarity_percent))).unionByName(same)
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
