@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from clickpath.session import checkpoint_dir
 
 MAX_ROUNDS = 200
+#: Links per task; a small graph isn't spread over many tiny files.
+ROWS_PER_PARTITION = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,8 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
+    parts = 1 + links.count() // ROWS_PER_PARTITION
     before = None
     while True:
+        links = links.coalesce(parts)
         both = links.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
             links.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
         )
@@ -45,12 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             both.filter(F.col("other") > F.col("node"))
             .join(lowest, "node")
             .select(F.col("other").alias("hi"), F.col("low").alias("lo"))
+            .coalesce(parts)
         )
         lowest = larger.groupBy("hi").agg(F.min("lo").alias("low"))
         smaller = larger.join(lowest, "hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
         links = (
             smaller.filter(F.col("hi") != F.col("lo"))
             .unionByName(lowest.select("hi", F.col("low").alias("lo")))
+            .coalesce(parts)
             .distinct()
             .checkpoint()
         )
@@ -58,6 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    links = links.coalesce(parts)
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
         links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     )
