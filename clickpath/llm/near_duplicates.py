@@ -39,7 +39,7 @@ GROUP_HASHES = 3
 SKETCH_BITS = 128
 #: Equal sketch bits below which a pair is ruled out: 5.4 standard deviations under the mean at similarity 0.8.
 LEAST_EQUAL_BITS = 97
-PARTNER_ROUNDS = 3
+PARTNER_ROUNDS = 2
 #: Size of the odd sketch in 64-bit parts.
 ODD_PARTS = 16
 
