@@ -36,6 +36,11 @@ def _power_table(kind: str, size: int) -> np.ndarray:
     return table[:size]
 
 
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, for hashes of stretches by prefix sums."""
+    return _power_table("base", size), _power_table("inverse", size)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
