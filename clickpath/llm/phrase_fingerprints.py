@@ -25,7 +25,11 @@ from clickpath.llm.word_arrays import mix, power_tables
 LEAST_LEVEL = 3
 SLOTS = 128
 BLOCK_CHARS = 250_000
-_TOSSES = 4
+#: Rows handled at once; bounds the memory that a batch of texts takes.
+SLICE_ROWS = 400
+#: The first toss leaves under 128 labels, these under 14 and 8.
+_MORE_TOSSES = 2
+_LOWEST_BIT = np.array([0] + [(i & -i).bit_length() - 1 for i in range(1, 256)], np.uint8)
 
 _seeds = np.random.default_rng(9)
 _XOR = _seeds.integers(0, 2**32, SLOTS, np.uint32)
@@ -43,13 +47,17 @@ def _next_level(symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.
 
     first = np.ones(len(symbols), bool)
     first[1:] = owner[1:] != owner[:-1]
-    labels = symbols
-    for _ in range(_TOSSES):
+    differ = symbols.copy()
+    differ[1:] ^= symbols[:-1]
+    differ[first] = _ONE
+    place = np.bitwise_count((differ & (~differ + _ONE)) - _ONE)
+    labels = 2 * place + ((symbols >> place) & _ONE).astype(np.uint8)
+    for _ in range(_MORE_TOSSES):
         differ = labels.copy()
         differ[1:] ^= labels[:-1]
-        differ[first] = _ONE
-        place = np.bitwise_count((differ & (~differ + _ONE)) - _ONE).astype(np.uint64)
-        labels = place * np.uint64(2) + ((labels >> place) & _ONE)
+        differ[first] = 1
+        place = _LOWEST_BIT[differ]
+        labels = 2 * place + ((labels >> place) & 1)
     begins = first.copy()
     begins[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:]) & ~first[:-2] & ~first[2:]
 
@@ -144,16 +152,15 @@ def followed_by_next(docs: DataFrame, parts: int) -> DataFrame:
         return pa.array(lists, pa.list_(pa.int32()))
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, done = None, []
+        held = None
         for batch in batches:
-            for part, ahead, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and held[0] == part:
-                    done.append((held[1], held[2], text))
-                held = None if ahead else (part, doc_id, text)
-                if len(done) >= 500:
-                    yield _pairs(done)
-                    done = []
-        yield _pairs(done)
+            for begin in range(0, batch.num_rows, SLICE_ROWS):
+                done = []
+                for part, ahead, doc_id, text in zip(*(c.to_pylist() for c in batch.slice(begin, SLICE_ROWS).columns)):
+                    if held and held[0] == part:
+                        done.append((held[1], held[2], text))
+                    held = None if ahead else (part, doc_id, text)
+                yield _pairs(done)
 
     spread = rows.select("*", F.posexplode(F.arrow_udf(sent_to, "array<int>")("place")).alias("ahead", "range"))
     ordered = spread.repartition(parts, "range").sortWithinPartitions("range", "ahead", F.desc("place"), "text")
@@ -174,19 +181,24 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     document's.  Both results and the next document are fingerprinted.
     """
 
-    def run(texts: pa.Array, following: pa.Array) -> pa.Array:
-        own, after = texts.to_pylist(), following.to_pylist()
+    def measured(own: list[str], after: list[str]) -> pa.Array:
         edited = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(own, after)]
-        prints = fingerprints(own), fingerprints(edited), fingerprints(after)
+        whole = list(dict.fromkeys(own + after))
+        prints = dict(zip(whole, fingerprints(whole)))
+        first, second, third = [prints[t] for t in own], fingerprints(edited), [prints[t] for t in after]
         columns = {
             "n_chars": pa.array([len(t) for t in own], pa.int64()),
-            "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-            "fingerprint": prints[0],
-            "edited_fingerprint": prints[1],
-            "near_edited": pa.array(map(likeness, prints[0], prints[1]), pa.float64()),
-            "near_next": pa.array(map(likeness, prints[0], prints[2]), pa.float64()),
+            "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
+            "fingerprint": pa.array(first, pa.string()),
+            "edited_fingerprint": pa.array(second, pa.string()),
+            "near_edited": pa.array(map(likeness, first, second), pa.float64()),
+            "near_next": pa.array(map(likeness, first, third), pa.float64()),
         }
-        return pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.string()) for c in columns.values()], list(columns))
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    def run(texts: pa.Array, following: pa.Array) -> pa.Array:
+        begins = range(0, max(1, len(texts)), SLICE_ROWS)
+        return pa.concat_arrays([measured(*(c.slice(i, SLICE_ROWS).to_pylist() for c in (texts, following))) for i in begins])
 
     kind = (
         "struct<n_chars: long, edited_sha256: string, fingerprint: string, edited_fingerprint: string, "
