@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.word_arrays import as_bytes, blocks, mix, shingle_sets
+from clickpath.llm.word_arrays import as_bytes, blocks, mix, shingle_sets, text_blocks
 from clickpath.operators.graph import connected_components
 from clickpath.sources.stored import materialize
 
@@ -69,9 +69,8 @@ def _signatures(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = as_bytes(batch.column(1))
-            for begin, end in blocks(texts):
-                sets = shingle_sets(texts[begin:end], size)
+            for begin, end, texts in text_blocks(batch.column(1)):
+                sets = shingle_sets(texts, size)
                 full = [i for i, s in enumerate(sets) if len(s)]
                 n, count = len(sets), np.array([len(s) for s in sets], np.int64)
                 identity = np.zeros((n, 2), np.uint64)
@@ -122,7 +121,7 @@ def _confirm(size: int, percent: int):
 
 
 def _shared_keys(classes: DataFrame) -> DataFrame:
-    """``node`` and ``key`` for every tensored key that two or more classes have.
+    """``node``, ``key`` and its two groups' places for every tensored key that two or more classes have.
 
     A class can share a pair of groups only if it shares each of the two, so
     only groups that occur in several classes are paired.
@@ -132,8 +131,9 @@ def _shared_keys(classes: DataFrame) -> DataFrame:
     common = common.filter("lo < hi").select("slot", "value")
     held = groups.join(common, ["slot", "value"], "left_semi").groupBy("node").agg(F.collect_list(F.struct("slot", "value")).alias("g"))
     sides = [F.filter("g", lambda x: x["slot"] < GROUPS), F.filter("g", lambda x: x["slot"] >= GROUPS)]
-    paired = F.flatten(F.transform(sides[0], lambda x: F.transform(sides[1], lambda y: F.xxhash64(x["value"], y["value"]))))
-    keys = materialize(held.select("node", F.explode(paired).alias("key")), "near_duplicate_keys")
+    paired = F.flatten(F.transform(sides[0], lambda x: F.transform(sides[1], lambda y: F.struct(
+        F.xxhash64(x["value"], y["value"]).alias("key"), x["slot"].alias("slot_a"), (y["slot"] - GROUPS).alias("slot_b")))))
+    keys = materialize(held.select("node", F.inline(paired)), "near_duplicate_keys")
     common = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi").select("key")
     return materialize(keys.join(common, "key", "left_semi"), "near_duplicate_shared_keys")
 
@@ -163,10 +163,16 @@ def _bits_apart(column: str, parts: int) -> Column:
     return sum(F.bit_count(F.get(f"x.{column}", i).bitwiseXOR(F.get(f"y.{column}", i))) for i in range(parts))
 
 
+def _first_shared(side: str) -> Column:
+    """Whether the key's group on ``side`` is the first that the pair shares."""
+    equal = F.zip_with(f"x.{side}", f"y.{side}", lambda x, y: x == y)
+    return F.array_position(equal, True) == F.col(f"x.slot_{side}") + 1
+
+
 def _all_across_components(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Every pair that shares a key, lies in two components and may reach the similarity."""
+    """Every pair that shares a key, lies in two components and may reach the similarity; each once."""
     rows = _open_members(members).join(
-        classes.select("node", "n_shingles", F.array("sketch_hi", "sketch_lo").alias("sketch"), "odd"), "node"
+        classes.select("node", "n_shingles", "a", "b", F.array("sketch_hi", "sketch_lo").alias("sketch"), "odd"), "node"
     )
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
@@ -177,8 +183,10 @@ def _all_across_components(members: DataFrame, classes: DataFrame, percent: int)
         & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         & (_bits_apart("sketch", 2) <= SKETCH_BITS - LEAST_EQUAL_BITS)
         & (_bits_apart("odd", ODD_PARTS) * (100 + percent) <= (100 - percent) * (sizes[0] + sizes[1]))
+        & _first_shared("a")
+        & _first_shared("b")
     )
-    return x.join(y, possible).select(F.col("x.node").alias("src"), F.col("y.node").alias("dst")).distinct()
+    return x.join(y, possible).select(F.col("x.node").alias("src"), F.col("y.node").alias("dst"))
 
 
 def near_duplicate_components(

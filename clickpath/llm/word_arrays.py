@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 512
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -104,6 +105,14 @@ def blocks(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[tuple[int, i
         yield begin, len(texts)
 
 
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Ranges of rows and their texts' bytes, a block at a time, so a large batch is never held as a list."""
+    for row in range(0, len(texts), BLOCK_ROWS):
+        part = as_bytes(texts.slice(row, BLOCK_ROWS))
+        for begin, end in blocks(part):
+            yield row + begin, row + end, part[begin:end]
+
+
 _PLACE = np.random.default_rng(11).integers(1, 2**63, 64, np.uint64) | np.uint64(1)
 
 
