@@ -31,8 +31,8 @@ from clickpath.llm.vocabularies import read_vocabulary
 #: Splits a text into the pieces that are encoded one by one.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Steps and pieces a worker remembers before it starts afresh.
-MOST_STEPS = 800_000
-MOST_PIECES = 600_000
+MOST_STEPS = 500_000
+MOST_PIECES = 400_000
 #: Longer pieces are not remembered.
 LONGEST_PIECE = 40
 _BYTES = [bytes((b,)) for b in range(256)]
@@ -53,7 +53,6 @@ class Transducer:
 
     def _forget(self) -> None:
         self.states: dict[tuple, dict] = {}
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
         self.steps = 0
         self.start = self._state(((b"", b"", b""),))
 
@@ -87,24 +86,19 @@ class Transducer:
         parts that then meet would have merged if their merge comes before
         the one taken back; of equal merges the left one comes first.
         """
-        found = self.apart.get((last, token))
-        if found is None:
-            ranks, left, right, before = self.ranks, last, token, len(self.ranks) * 2
-            found = True
-            while left:
-                if ranks.get(left + right, before) < before:
-                    found = False
-                    break
-                left_rank = ranks[left] if len(left) > 1 else -1
-                right_rank = ranks[right] if len(right) > 1 else -1
-                if left_rank > right_rank:
-                    before, left = left_rank, self._halves(left)[1]
-                elif right_rank >= 0:
-                    before, right = right_rank + 1, self._halves(right)[0]
-                else:
-                    break
-            self.apart[last, token] = found
-        return found
+        ranks, left, right, before = self.ranks, last, token, len(self.ranks) * 2
+        while left:
+            if ranks.get(left + right, before) < before:
+                return False
+            left_rank = ranks[left] if len(left) > 1 else -1
+            right_rank = ranks[right] if len(right) > 1 else -1
+            if left_rank > right_rank:
+                before, left = left_rank, self._halves(left)[1]
+            elif right_rank >= 0:
+                before, right = right_rank + 1, self._halves(right)[0]
+            else:
+                break
+        return True
 
     def _step(self, state: dict, byte: int) -> tuple[dict, bytes]:
         ends, closed = [], None

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.vocabularies import piece_processor, read_vocabulary
-from clickpath.llm.word_arrays import IS_WORD, WordBlock, as_bytes, blocks, mix
+from clickpath.llm.word_arrays import IS_WORD, WordBlock, mix, text_blocks
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -119,13 +119,12 @@ def quality(text: Column, lang: Column, vocabulary: bytes) -> Column:
     """
 
     def run(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        whole, names = as_bytes(texts), langs.to_pylist()
-        parts = []
-        for begin, end in blocks(whole):
-            found = _text_measures(WordBlock(whole[begin:end]))
+        names, parts = langs.to_pylist(), []
+        for begin, end, block in text_blocks(texts):
+            found = _text_measures(WordBlock(block))
             words = found["n_words"]
             failed = (words < LEAST_WORDS) | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * words)
-            fertility = _fertility(whole[begin:end], vocabulary)
+            fertility = _fertility(block, vocabulary)
             band = np.array([BANDS.get(name, OTHER_BAND) for name in names[begin:end]])
             inside = (fertility[:, 0] >= band[:, 0]) & (fertility[:, 1] <= band[:, 1]) & (fertility[:, 2] >= band[:, 2])
             columns = [*(found[m].astype(np.int64) for m in _MEASURES), failed, ~failed & inside, *fertility.T]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.word_arrays import WordBlock, as_bytes, blocks
+from clickpath.llm.word_arrays import WordBlock, text_blocks
 
 TRAINING_ROWS = 12_000
 #: Word beginnings in bytes; 0 is the whole word.
@@ -72,9 +72,8 @@ def _shouting(block: WordBlock) -> np.ndarray:
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = as_bytes(batch.column(0))
-        for begin, end in blocks(texts):
-            block = WordBlock(texts[begin:end])
+        for begin, end, texts in text_blocks(batch.column(0)):
+            block = WordBlock(texts)
             features, sizes = _features(block)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(features))
             shouts = _shouting(block)
@@ -178,9 +177,9 @@ def toxicity(text: Column, model: Model) -> Column:
     """The probability that each text is toxic; an empty or NULL one gets that of a text without words."""
 
     def run(texts: pa.Array) -> pa.Array:
-        whole, scores = as_bytes(texts), [np.empty(0)]
-        for begin, end in blocks(whole):
-            features, sizes = _features(WordBlock(whole[begin:end]))
+        scores = [np.empty(0)]
+        for _, _, block in text_blocks(texts):
+            features, sizes = _features(WordBlock(block))
             owner = np.repeat(np.arange(len(sizes)), sizes)
             score = np.bincount(owner, model.weights[features], len(sizes)) + model.offset
             scores.append(1 / (1 + np.exp(-np.clip(score, -30, 30))))
