@@ -31,8 +31,8 @@ from clickpath.llm.vocabularies import read_vocabulary
 #: Splits a text into the pieces that are encoded one by one.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Steps and pieces a worker remembers before it starts afresh.
-MOST_STEPS = 500_000
-MOST_PIECES = 400_000
+MOST_STEPS = 300_000
+MOST_PIECES = 250_000
 #: Longer pieces are not remembered.
 LONGEST_PIECE = 40
 _BYTES = [bytes((b,)) for b in range(256)]
