@@ -82,41 +82,3 @@ def onboarding_funnel(journey: DataFrame, steps=ONBOARDING_STEPS, prefix: str =
     labels = [prefix + s for s in steps]
     rows = journey.filter(F.col("event_category_ordered").isin(*labels))
     return funnel_with_drop_off(step_users(rows, group_by=group_by), steps, prefix, group_by)
-
-
-def funnel_sql(source: str, group_cols: str = "") -> str:
-    """Reference SQL for the funnel over ``source`` rows having step_label and users."""
-    part = f"PARTITION BY {group_cols} " if group_cols else ""
-    gsel = f"{group_cols}, " if group_cols else ""
-    steps = ", ".join(f"'{STEP_PREFIX}{s}'" for s in ONBOARDING_STEPS)
-    return f"""listed AS (
-  SELECT {gsel}list_position([{steps}], step_label) AS step_order,
-         array_to_string(list_transform(string_split(replace(replace(step_label, '{STEP_PREFIX}', ''), '_', ' '), ' '),
-           lambda w: upper(w[1]) || lower(w[2:])), ' ') AS step,
-         users
-  FROM {source} WHERE list_position([{steps}], step_label) > 0
-),
-conv AS (
-  SELECT *, first_value(users) OVER ({part}ORDER BY step_order) AS first_users,
-         lag(users) OVER ({part}ORDER BY step_order) AS prev_users
-  FROM listed
-),
-funnel AS (
-  SELECT {gsel}step_order::BIGINT AS step_order, step, users::BIGINT AS users,
-    CASE WHEN first_users <> 0 THEN round_even(users::DOUBLE / first_users * 100 * 10, 0) / 10
-         WHEN users = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END AS conversion_rate,
-    COALESCE(prev_users - users, 0)::BIGINT AS drop_off,
-    CASE WHEN prev_users IS NULL THEN 0.0
-         WHEN prev_users <> 0 THEN (prev_users - users)::DOUBLE / prev_users * 100
-         WHEN prev_users - users = 0 THEN 0.0
-         WHEN prev_users - users > 0 THEN 'Infinity'::DOUBLE ELSE '-Infinity'::DOUBLE END AS drop_off_pct
-  FROM conv
-)"""
-
-
-STEP_USERS_CTE = """step_users AS (
-  SELECT event_category_ordered AS step_label, count(DISTINCT user_id) AS users
-  FROM user_journey WHERE event_category_ordered IS NOT NULL GROUP BY 1
-)"""
-
-FUNNEL_FROM_STEP_USERS_CTE = funnel_sql("step_users")

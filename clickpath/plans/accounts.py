@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickpath.functions.columns import normalised_email
 from clickpath.operators.attribution import ACCESS_PURCHASES_CTE
 from clickpath.operators.events import EVENT_LOG_CTE
-from clickpath.operators.identity import EXPORT_MAP_CTE, LINK_CREATORS_CTE
 from clickpath.plans import pipeline as pl
 from clickpath.plans.core import with_ctes
 from clickpath.sources.tables import read_raw
@@ -208,16 +207,3 @@ LINK_PERFORMANCE_SQL = with_ctes(EVENT_LOG_CTE) + """SELECT l.link, l.creations,
   count(DISTINCT e.context_session_id) AS sessions, min(e."timestamp") AS first_seen
 FROM (SELECT link, count(*) AS creations FROM link_creations GROUP BY 1) l
 LEFT JOIN event_log e ON e.branch_link = l.link GROUP BY l.link, l.creations"""
-
-REFERRAL_LEADERBOARD_SQL = with_ctes(EVENT_LOG_CTE, ACCESS_PURCHASES_CTE, EXPORT_MAP_CTE, LINK_CREATORS_CTE,
-    """owned AS (SELECT DISTINCT branch_link_creator_user_id AS creator, branch_link AS link FROM link_creators
-  WHERE branch_link_creator_user_id IS NOT NULL)""",
-    """referred AS (SELECT o.creator, e.anonymous_id, min(e."timestamp") AS first_at FROM owned o
-  JOIN event_log e ON e.branch_link = o.link WHERE e.anonymous_id IS NOT NULL GROUP BY 1, 2)""",
-    """per_creator AS (SELECT r.creator, count(*) AS referred_devices,
-  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM access_purchases p WHERE p.anonymous_id = r.anonymous_id
-                                  AND p."timestamp" >= r.first_at)) AS buyers
-  FROM referred r GROUP BY 1)""") + """SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY referred_devices DESC, creator ASC) AS rank, creator AS creator_user_id,
-    (SELECT count(*) FROM owned o WHERE o.creator = pc.creator) AS links, referred_devices, buyers
-  FROM per_creator pc) WHERE rank <= 100"""

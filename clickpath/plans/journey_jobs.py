@@ -15,15 +15,8 @@ from clickpath.functions.columns import monday_week, round_one_decimal, utc_date
 from clickpath.functions.rules import ONBOARDING_STEPS, STEP_PREFIX, step_label, step_labels
 from clickpath.operators import funnel as fn
 from clickpath.operators import journey as jn
-from clickpath.operators.attribution import ACCESS_PURCHASES_CTE, PURCHASE_ATTRIBUTION_CTE
-from clickpath.operators.events import EVENT_LOG_CTE, VIEW_EVENTS_CTE
-from clickpath.operators.funnel import FUNNEL_FROM_STEP_USERS_CTE, STEP_USERS_CTE, funnel_sql
-from clickpath.operators.identity import EXPORT_MAP_CTE, LINK_CREATORS_CTE
-from clickpath.operators.journey import SESSION_EVENTS_CTE, USER_JOURNEY_CTE
-from clickpath.operators.repair import SESSION_REPAIR_CTE
-from clickpath.operators.sessions import SESSIONS_CTE
 from clickpath.plans import pipeline as pl
-from clickpath.plans.core import output_path, with_ctes
+from clickpath.plans.core import access_sessions, output_path
 from clickpath.sources.stored import is_complete, write_and_read
 
 APPROX_RELATIVE_SD = 0.01
@@ -233,10 +226,12 @@ def funnel_by_resource(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per access resource of the session (NULL for sessions without one).
 
     Shows which resources bring users who finish onboarding.  The resource
-    is the session's representative resource, so each session counts for
-    one resource.
+    comes from the session's views of ``/access/`` paths only; each session
+    counts for one resource.
     """
-    return fn.onboarding_funnel(_journey(spark, folder), group_by=["resource_id"])
+    resources = access_sessions(spark, folder).select("session_id", "resource_id")
+    rows = _journey(spark, folder).drop("resource_id").join(resources, "session_id", "left")
+    return fn.onboarding_funnel(rows, group_by=["resource_id"])
 
 
 def funnel_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,131 +336,9 @@ def signed_out_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-JOURNEY_CHAIN = (
-    EVENT_LOG_CTE, VIEW_EVENTS_CTE, SESSION_REPAIR_CTE, SESSIONS_CTE, ACCESS_PURCHASES_CTE,
-    PURCHASE_ATTRIBUTION_CTE, SESSION_EVENTS_CTE, EXPORT_MAP_CTE, LINK_CREATORS_CTE, USER_JOURNEY_CTE,
-)
-STEP_LIST_SQL = "[" + ", ".join(f"'{x}'" for x in step_labels()) + "]"
-_FUNNEL_COLS = "step_order, step, users, conversion_rate, drop_off, drop_off_pct"
-
-USER_JOURNEY_SQL = with_ctes(*JOURNEY_CHAIN) + "SELECT * FROM user_journey"
-JOURNEY_ROW_COUNT_SQL = with_ctes(*JOURNEY_CHAIN) + "SELECT count(*)::BIGINT AS rows FROM user_journey"
-JOURNEY_PREVIEW_SQL = with_ctes(*JOURNEY_CHAIN) + "SELECT * FROM user_journey ORDER BY session_id, event_sequence LIMIT 5"
-STAGE_EVENTS_SQL = with_ctes(*JOURNEY_CHAIN) + "SELECT * FROM user_journey WHERE event_category_ordered_numbered = 1"
-STEP_USERS_SQL = with_ctes(*JOURNEY_CHAIN, STEP_USERS_CTE) + "SELECT step_label, users::BIGINT AS users FROM step_users"
-FUNNEL_CONVERSION_SQL = with_ctes(*JOURNEY_CHAIN, STEP_USERS_CTE, FUNNEL_FROM_STEP_USERS_CTE) + (
-    "SELECT step_order, step, users, conversion_rate FROM funnel"
-)
-ONBOARDING_FUNNEL_SQL = with_ctes(*JOURNEY_CHAIN, STEP_USERS_CTE, FUNNEL_FROM_STEP_USERS_CTE) + f"SELECT {_FUNNEL_COLS} FROM funnel"
-DASHBOARD_FUNNEL_SQL = ONBOARDING_FUNNEL_SQL
-
 _grouped_step_users = """grouped_step_users AS (
   SELECT {g}, event_category_ordered AS step_label, count(DISTINCT user_id) AS users
   FROM {src} WHERE event_category_ordered IS NOT NULL GROUP BY ALL
 )"""
-DAILY_ONBOARDING_FUNNEL_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    "dated AS (SELECT *, CAST(substr(event_time, 1, 10) AS DATE) AS event_date FROM user_journey)",
-    _grouped_step_users.format(g="event_date", src="dated"),
-    funnel_sql("grouped_step_users", "event_date"),
-) + f"SELECT event_date, {_FUNNEL_COLS} FROM funnel"
-FUNNEL_BY_PLATFORM_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    _grouped_step_users.format(g="source", src="user_journey"),
-    funnel_sql("grouped_step_users", "source"),
-) + f"SELECT source, {_FUNNEL_COLS} FROM funnel"
-FUNNEL_BY_REFERRAL_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    """arrivals AS (SELECT anonymous_id, CASE WHEN bool_or(branch_link IS NOT NULL) THEN 'referred' ELSE 'organic' END AS arrival
-  FROM event_log WHERE anonymous_id IS NOT NULL GROUP BY anonymous_id)""",
-    "arrived AS (SELECT j.*, a.arrival FROM user_journey j JOIN arrivals a USING (anonymous_id))",
-    _grouped_step_users.format(g="arrival", src="arrived"),
-    funnel_sql("grouped_step_users", "arrival"),
-) + f"SELECT arrival, {_FUNNEL_COLS} FROM funnel"
-FUNNEL_BY_COHORT_WEEK_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    """cohorts AS (SELECT anonymous_id, CAST(date_trunc('week', min(timezone('UTC', "timestamp"))) AS DATE) AS cohort_week
-  FROM event_log WHERE anonymous_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY anonymous_id)""",
-    "cohorted AS (SELECT j.*, c.cohort_week FROM user_journey j JOIN cohorts c USING (anonymous_id))",
-    _grouped_step_users.format(g="cohort_week", src="cohorted"),
-    funnel_sql("grouped_step_users", "cohort_week"),
-) + f"SELECT cohort_week, {_FUNNEL_COLS} FROM funnel"
-SIGNED_OUT_SHARE_SQL = with_ctes(*JOURNEY_CHAIN) + """SELECT event_category_ordered AS step_label, count(*)::BIGINT AS rows,
-  count(*) FILTER (WHERE user_id IS NULL)::BIGINT AS signed_out_rows,
-  (count(*) FILTER (WHERE user_id IS NULL))::DOUBLE / count(*) AS signed_out_share,
-  count(DISTINCT anonymous_id)::BIGINT AS devices,
-  count(DISTINCT anonymous_id) FILTER (WHERE user_id IS NULL)::BIGINT AS signed_out_devices
-FROM user_journey WHERE event_category_ordered IS NOT NULL GROUP BY 1"""
 
 _STEP_LIST = ", ".join(f"'{STEP_PREFIX}{s}'" for s in ONBOARDING_STEPS)
-FUNNEL_CONVERSION_INTERVALS_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    f"""reached AS (
-  SELECT DISTINCT list_position([{_STEP_LIST}], event_category_ordered)::BIGINT AS step_order,
-         array_to_string(list_transform(string_split(replace(replace(event_category_ordered, '{STEP_PREFIX}', ''), '_', ' '), ' '),
-           lambda w: upper(w[1]) || lower(w[2:])), ' ') AS step,
-         user_id
-  FROM user_journey WHERE user_id IS NOT NULL AND list_position([{_STEP_LIST}], event_category_ordered) > 0
-)""",
-    "starters AS (SELECT user_id FROM reached WHERE step_order = (SELECT min(step_order) FROM reached))",
-    """per_step AS (
-  SELECT step_order, step, count(*)::BIGINT AS users,
-         count(*) FILTER (WHERE user_id IN (SELECT user_id FROM starters))::BIGINT AS continued_users,
-         (SELECT count(*) FROM starters)::DOUBLE AS n
-  FROM reached GROUP BY step_order, step
-)""",
-    """wilson AS (
-  SELECT *, continued_users / n AS p, 1.959963984540054 AS z FROM per_step
-)""",
-) + """SELECT step_order, step, users, continued_users, round_even(continued_users / n * 100 * 10, 0) / 10 AS continued_rate,
-  round_even(greatest(((p + z * z / (2 * n)) / (1 + z * z / n)
-    - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)), 0.0) * 100 * 10, 0) / 10 AS ci_low,
-  round_even(least(((p + z * z / (2 * n)) / (1 + z * z / n)
-    + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)), 1.0) * 100 * 10, 0) / 10 AS ci_high
-FROM wilson"""
-
-REFERRAL_LINK_FUNNEL_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    """first_links AS (
-  SELECT anonymous_id, arg_min(branch_link, ("timestamp" IS NULL, "timestamp", branch_link)) AS link
-  FROM event_log WHERE anonymous_id IS NOT NULL AND branch_link IS NOT NULL GROUP BY anonymous_id
-)""",
-    "link_devices AS (SELECT link, count(*) AS devices FROM first_links GROUP BY link)",
-    "linked AS (SELECT j.*, f.link FROM user_journey j JOIN first_links f USING (anonymous_id))",
-    _grouped_step_users.format(g="link", src="linked"),
-    funnel_sql("grouped_step_users", "link"),
-) + f"SELECT link, devices, {_FUNNEL_COLS} FROM funnel JOIN link_devices USING (link)"
-
-WEEKLY_FUNNEL_TREND_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    """weekly AS (SELECT *, CAST(date_trunc('week', CAST(substr(event_time, 1, 10) AS DATE)) AS DATE) AS event_week
-  FROM user_journey)""",
-    _grouped_step_users.format(g="event_week", src="weekly"),
-    funnel_sql("grouped_step_users", "event_week"),
-) + """SELECT f.event_week, f.step_order, f.step, f.users, f.conversion_rate, p.users AS prev_week_users,
-  f.users - p.users AS users_change
-FROM funnel f LEFT JOIN funnel p ON p.step_order = f.step_order AND p.event_week = CAST(f.event_week - INTERVAL 7 DAY AS DATE)"""
-
-SESSION_DEPTH_DISTRIBUTION_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    f"""per_session AS (
-  SELECT session_id, count(DISTINCT event_category_ordered) AS steps_reached,
-         CAST(substr(min(event_time), 1, 10) AS DATE) AS session_date
-  FROM user_journey WHERE list_position([{_STEP_LIST}], event_category_ordered) > 0
-  GROUP BY session_id
-)""",
-) + """SELECT session_date, steps_reached::BIGINT AS steps_reached, count(*) AS sessions
-FROM per_session GROUP BY session_date, steps_reached"""
-
-FUNNEL_BY_RESOURCE_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    _grouped_step_users.format(g="resource_id", src="user_journey"),
-    funnel_sql("grouped_step_users", "resource_id"),
-) + f"SELECT resource_id, {_FUNNEL_COLS} FROM funnel"
-
-FUNNEL_TIME_OF_DAY_SQL = with_ctes(
-    *JOURNEY_CHAIN,
-    "timed AS (SELECT *, CAST(substr(session_start, 12, 2) AS BIGINT) AS start_hour FROM user_journey)",
-    _grouped_step_users.format(g="start_hour", src="timed"),
-    funnel_sql("grouped_step_users", "start_hour"),
-) + f"SELECT start_hour, {_FUNNEL_COLS} FROM funnel"

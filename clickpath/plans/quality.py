@@ -19,15 +19,20 @@ from clickpath.sources.tables import read_raw
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Message ids delivered more than once per event table, with copy counts and whether copies agree."""
-    rows = ev.read_deliveries(spark, pl.tables_in(spark, folder))
-    content = F.struct(*[c for c in ev.DELIVERY_COLUMNS if c not in ("table_name", "id")])
-    return (
-        rows.groupBy("table_name", "id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(content).alias("_versions"))
-        .filter(F.col("copies") >= 2)
-        .select("table_name", "id", "copies", (F.col("_versions") == 1).alias("identical"))
-    )
+    """Message ids delivered more than once per event table, with copy counts and whether copies agree in every column."""
+    tables = pl.tables_in(spark, folder)
+    found = None
+    for name in EVENT_TABLES:
+        raw = read_raw(spark, tables, name)
+        content = F.struct(*[c for c in raw.columns if c != "id"])
+        counted = (
+            raw.groupBy(F.lit(name).alias("table_name"), "id")
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(content).alias("_versions"))
+            .filter(F.col("copies") >= 2)
+            .select("table_name", "id", "copies", (F.col("_versions") == 1).alias("identical"))
+        )
+        found = counted if found is None else found.unionByName(counted)
+    return found
 
 
 def deduplicate(rows: DataFrame, keys=("table_name", "id")) -> DataFrame:
@@ -43,18 +48,17 @@ def event_dedup(spark: SparkSession, folder: str, output: str | None = None) ->
     """Write one de-duplicated table per event table and return their union.
 
     Each table is de-duplicated on its own message ids (one shuffle by id)
-    and written to ``<output>/deduplicated/<table>``.
+    and written with all of its columns to
+    ``<output>/deduplicated/<table>.parquet``, so the folder can be read as
+    raw tables.
     """
     tables = pl.tables_in(spark, folder)
-    raw = {name: read_raw(spark, tables, name) for name in EVENT_TABLES}
-    shaped = ev.deliveries(raw["page_views"], raw["screen_views"], raw["presses"])
-    written = []
+    written = {}
     for name in EVENT_TABLES:
-        once = deduplicate(shaped.filter(F.col("table_name") == name))
-        path = output_path(spark, output, f"deduplicated/{name}", folder)
-        write_table(once, path)
-        written.append(spark.read.parquet(path).select(*ev.DELIVERY_COLUMNS))
-    return written[0].unionByName(written[1]).unionByName(written[2])
+        path = output_path(spark, output, f"deduplicated/{name}.parquet", folder)
+        write_table(deduplicate(read_raw(spark, tables, name), keys=("id",)), path)
+        written[name] = spark.read.parquet(path)
+    return ev.deliveries(written["page_views"], written["screen_views"], written["presses"]).select(*ev.DELIVERY_COLUMNS)
 
 
 def quarantine_reason(name_col: str = "name") -> F.Column:

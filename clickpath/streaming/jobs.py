@@ -23,7 +23,6 @@ from clickpath.functions.columns import seconds_between
 from clickpath.functions.rules import step_label
 from clickpath.plans import pipeline as pl
 from clickpath.operators.events import DELIVERIES_CTE, EVENT_LOG_CTE, VIEW_EVENTS_CTE
-from clickpath.operators.journey import STEP_LABEL_SQL
 from clickpath.operators.repair import SESSION_REPAIR_CTE
 from clickpath.operators.sessions import SESSIONS_CTE
 from clickpath.plans.core import output_path, with_ctes
@@ -166,12 +165,6 @@ def live_hourly_event_counts(spark: SparkSession, folder: str, output: str | Non
     return table.select(*keys, F.col("events").cast("long"), F.coalesce("devices", F.lit(0)).cast("long").alias("devices"))
 
 
-STREAMING_STEP_USERS_SQL = with_ctes(DELIVERIES_CTE, f"""labelled AS (
-  SELECT DISTINCT table_name, id, user_id, {STEP_LABEL_SQL.replace('event_name', 'lower(name)').replace('event_value', 'value')} AS step_label
-  FROM deliveries WHERE lower(name) LIKE '%onboarding%'
-)""") + """SELECT step_label, count(DISTINCT user_id) AS users, count(DISTINCT (table_name, id)) AS events
-FROM labelled GROUP BY 1"""
-
 STREAMING_SESSION_BOUNDS_SQL = with_ctes(DELIVERIES_CTE) + """SELECT context_session_id, min("timestamp") AS first_at,
   max("timestamp") AS last_at, count(DISTINCT (table_name, id)) AS events,
   count(DISTINCT (table_name, id)) FILTER (WHERE table_name IN ('page_views', 'screen_views')) AS views,
