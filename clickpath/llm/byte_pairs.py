@@ -18,7 +18,6 @@ import base64
 import codecs
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +25,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.vocabularies import read_vocabulary
+from clickpath.llm.vocabularies import loaded, read_vocabulary
 
 #: Splits a text into the pieces that are encoded one by one.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Steps and pieces a worker remembers before it starts afresh.
-MOST_STEPS = 300_000
-MOST_PIECES = 250_000
+MOST_STEPS = 400_000
+MOST_PIECES = 300_000
 #: Longer pieces are not remembered.
 LONGEST_PIECE = 40
 _BYTES = [bytes((b,)) for b in range(256)]
@@ -183,25 +182,20 @@ def parse_ranks(file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines()) if token}
 
 
-@lru_cache(2)
-def _transducer(file: bytes) -> Transducer:
-    return Transducer(parse_ranks(file))
-
-
-@lru_cache(2)
-def _tokens(file: bytes) -> list[bytes]:
+def _codec(file: bytes) -> tuple[Transducer, list[bytes]]:
+    """The encoder of a rank file, and the bytes of each token id."""
     ranks = parse_ranks(file)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tokens
+    return Transducer(ranks), tokens
 
 
 def encode(text: Column, ranks: bytes) -> Column:
     """Token ids of each text as an array; NULL counts as empty.  ``ranks`` is the content of a rank file."""
 
     def run(texts: pa.Array) -> pa.Array:
-        transducer = _transducer(ranks)
+        transducer, _ = loaded(_codec, ranks)
         packed = [transducer.encode(t or "") for t in texts.to_pylist()]
         offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed], dtype=np.int64))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -213,7 +207,7 @@ def decode(ids: Column, ranks: bytes) -> Column:
     """Text of each array of token ids; NULL stays NULL."""
 
     def run(arrays: pa.Array) -> pa.Array:
-        tokens = _tokens(ranks)
+        _, tokens = loaded(_codec, ranks)
         return pa.array([None if x.values is None else _decode(x.values.to_numpy(False), tokens) for x in arrays], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
@@ -234,7 +228,7 @@ def encoding_report(spark: SparkSession, folder: str, tokenizers: str | None = N
     ranks = read_vocabulary("byte_bpe_multi_50k.tiktoken", tokenizers)
 
     def run(texts: pa.Array) -> pa.Array:
-        transducer, tokens, rows = _transducer(ranks), _tokens(ranks), []
+        (transducer, tokens), rows = loaded(_codec, ranks), []
         for text in texts:
             packed = transducer.encode(text.as_py() or "")
             decoded = _decode(np.frombuffer(packed, "<u4"), tokens).encode()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.vocabularies import piece_processor, read_vocabulary
+from clickpath.llm.vocabularies import loaded, piece_processor, read_vocabulary
 from clickpath.llm.word_arrays import IS_WORD, WordBlock, mix, text_blocks
 
 LEAST_WORDS = 50
@@ -89,7 +89,7 @@ def _fertility(texts: list[bytes], vocabulary: bytes) -> np.ndarray:
 
     Lines are split into tokens one by one, so memory follows the longest line.
     """
-    pieces, first_byte = piece_processor(vocabulary)
+    pieces, first_byte = loaded(piece_processor, vocabulary)
     out = np.zeros((len(texts), 3))
     for i, text in enumerate(texts):
         line_ids = pieces.encode(text.decode().split("\n"), num_threads=1)

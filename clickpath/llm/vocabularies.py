@@ -7,7 +7,9 @@ folder unless a caller gives another.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
+from typing import Any
 
 import sentencepiece
 
@@ -17,7 +19,16 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(2)
+@lru_cache(1)
+def loaded(make: Callable[[bytes], Any], file: bytes) -> Any:
+    """What ``make`` builds from a vocabulary file, kept for the worker's next tasks.
+
+    A worker keeps the last one only: stages that use different vocabularies
+    run in the same workers, and their memory would add up.
+    """
+    return make(file)
+
+
 def piece_processor(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, int]:
     """The tokeniser of a SentencePiece model, and the id of its first byte token."""
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
