@@ -8,15 +8,16 @@ two arms are disjoint, so they run as two keyed joins and a ``UNION ALL``
 instead of one join on an ``OR`` condition, which Spark could only run as a
 nested loop.
 
-The device arm joins on (device, hour bucket): each session is listed once
-per hour its padded interval touches and each purchase falls in exactly one
-hour, so a pair meets in exactly one bucket.  Bucketing keeps a busy
-device's sessions from landing in a single task.
+The device arm joins on (device, block of time).  Blocks come in lengths of
+1, 2, 4, ... hours.  A session uses the shortest length that is at least its
+padded interval, so it touches two blocks at most, however long it lasts.  A
+purchase is listed once per length, so a pair meets in exactly one block.
+Blocks keep a busy device's sessions from landing in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.columns import MICROS_PER_SECOND, micros
@@ -25,7 +26,9 @@ from clickpath.sources.tables import TableLocations, read_raw
 ACCESS = "access"
 BEFORE_MINUTES = 5
 AFTER_MINUTES = 30
-MATCH_BUCKET_SECONDS = 3600
+MATCH_BLOCK_SECONDS = 3600
+#: Block lengths up to 2**27 hours, more than the 10,000 years a timestamp can span.
+BLOCK_LENGTHS = 28
 
 PURCHASE_COLUMNS = [
     "id", "timestamp", "anonymous_id", "context_session_id", "user_id", "email", "resource_id", "resource_type",
@@ -50,7 +53,6 @@ def purchase_matches(
     purchases: DataFrame,
     before_minutes: int = BEFORE_MINUTES,
     after_minutes: int = AFTER_MINUTES,
-    bucket_seconds: int = MATCH_BUCKET_SECONDS,
 ) -> DataFrame:
     """One row per (session, matching purchase row): ``session_id``, ``match_kind`` and the buy columns."""
     buy = purchases.select(
@@ -67,31 +69,39 @@ def purchase_matches(
         .select("session_id", F.lit("session_id").alias("match_kind"), *BUY_COLUMNS)
     )
 
-    width = bucket_seconds * MICROS_PER_SECOND
+    shortest = MATCH_BLOCK_SECONDS * MICROS_PER_SECOND
     lo = F.col("session_start") - F.expr(f"INTERVAL {before_minutes} MINUTES")
     hi = F.col("session_end") + F.expr(f"INTERVAL {after_minutes} MINUTES")
-    padded = sessions.filter(
-        F.col("anonymous_id").isNotNull() & F.col("session_start").isNotNull() & F.col("session_end").isNotNull()
-    ).select(
-        "session_id",
-        F.col("anonymous_id").alias("s_device"),
-        lo.alias("lo"),
-        hi.alias("hi"),
-        F.explode(F.sequence(F.floor(micros(lo) / width), F.floor(micros(hi) / width))).alias("bucket"),
+
+    def block(time) -> Column:
+        return F.floor(micros(time) / (F.lit(shortest) * F.pow(F.lit(2), F.col("doubling"))))
+
+    padded = (
+        sessions.filter(
+            F.col("anonymous_id").isNotNull() & F.col("session_start").isNotNull() & F.col("session_end").isNotNull()
+        )
+        .select("session_id", F.col("anonymous_id").alias("s_device"), lo.alias("lo"), hi.alias("hi"))
+        .withColumn(
+            "doubling", F.ceil(F.log2(F.greatest(F.lit(1.0), (micros("hi") - micros("lo")) / shortest))).cast("int")
+        )
+        .withColumn("block", F.explode(F.sequence(block("lo"), block("hi"))))
+        .withColumnRenamed("doubling", "s_doubling")
     )
-    loose = buy.filter(
-        F.col("context_session_id").isNull() & F.col("anonymous_id").isNotNull() & F.col("buy_timestamp").isNotNull()
-    ).withColumn("bucket", F.floor(micros("buy_timestamp") / width))
-    by_device = (
-        loose.join(
-            padded,
-            (F.col("anonymous_id") == F.col("s_device"))
-            & (loose["bucket"] == padded["bucket"])
-            & F.col("buy_timestamp").between(F.col("lo"), F.col("hi")),
-            "inner",
+    loose = (
+        buy.filter(
+            F.col("context_session_id").isNull() & F.col("anonymous_id").isNotNull() & F.col("buy_timestamp").isNotNull()
         )
-        .select("session_id", F.lit("interval").alias("match_kind"), *BUY_COLUMNS)
+        .withColumn("doubling", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_LENGTHS - 1))))
+        .withColumn("block", block("buy_timestamp"))
     )
+    by_device = loose.join(
+        padded,
+        (F.col("anonymous_id") == F.col("s_device"))
+        & (F.col("doubling") == F.col("s_doubling"))
+        & (loose["block"] == padded["block"])
+        & F.col("buy_timestamp").between(F.col("lo"), F.col("hi")),
+        "inner",
+    ).select("session_id", F.lit("interval").alias("match_kind"), *BUY_COLUMNS)
     return by_id.unionByName(by_device)
 
 
@@ -114,4 +124,3 @@ ACCESS_PURCHASES_CTE = """access_purchases AS (
          resource_id, resource_type
   FROM ticket_purchases WHERE resource_type = 'access'
 )"""
-

@@ -9,12 +9,13 @@ whole history.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.session import checkpoint_dir
 
-MAX_ROUNDS = 200
 #: Links per task; a small graph isn't spread over many tiny files.
 ROWS_PER_PARTITION = 500_000
 
@@ -70,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def reachable_pairs(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reachable_pairs(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first reachability: ``start``, ``node``, ``depth`` (fewest edges) for every ``start`` in ``nodes``.
 
     ``nodes`` has a string column ``node``; ``edges`` has ``src`` and
@@ -83,7 +84,7 @@ def reachable_pairs(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_RO
     step = edges.select("src", "dst").distinct().checkpoint()
     frontier = nodes.select(F.col("node").alias("start"), "node").distinct().withColumn("depth", F.lit(0)).checkpoint()
     seen = frontier
-    for depth in range(1, max_rounds + 1):
+    for depth in itertools.count(1):
         reached = (
             frontier.join(step.withColumnRenamed("src", "node"), "node")
             .select("start", F.col("dst").alias("node"))
@@ -96,4 +97,3 @@ def reachable_pairs(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_RO
             return seen
         seen = seen.unionByName(reached).checkpoint()
         frontier = reached
-    raise RuntimeError(f"reachability did not finish in {max_rounds} rounds")

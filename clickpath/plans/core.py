@@ -25,22 +25,30 @@ from clickpath.operators.sessions import SESSIONS_CTE
 from clickpath.plans import pipeline as pl
 from clickpath.session import output_root
 from clickpath.sources.stored import write_and_read
+from clickpath.sources.tables import TableLocations
 
 ACCESS_PREFIX = "/access/"
 
 
-def output_path(spark: SparkSession, output: str | None, name: str, folder: str | None = None) -> str:
+def output_path(spark: SparkSession, output: str | None, name: str, folder: str | TableLocations) -> str:
     """Location of a written table; by default one folder per input folder under the output root."""
     if output:
         return os.path.join(output, name)
-    return os.path.join(output_root(spark), input_tag(folder or ""), name)
+    return os.path.join(output_root(spark), input_tag(folder), name)
 
 
-def input_tag(folder: str) -> str:
-    """Short stable tag naming an input folder, so outputs of different inputs never mix."""
-    base = os.path.basename(os.path.normpath(folder)) or "input"
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
-    return f"{base}-{digest}"
+def input_tag(folder: str | TableLocations) -> str:
+    """Short stable tag naming the input tables, so outputs of different inputs never mix.
+
+    Only a local path is made absolute; a location with a scheme, such as
+    ``s3a://``, means the same from every working folder.
+    """
+    if isinstance(folder, TableLocations):
+        base, place = "tables", repr(folder)
+    else:
+        base = os.path.basename(os.path.normpath(folder)) or "input"
+        place = folder.rstrip("/") if ":" in folder else os.path.abspath(folder)
+    return f"{base}-{hashlib.sha1(place.encode()).hexdigest()[:10]}"
 
 
 def build_event_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

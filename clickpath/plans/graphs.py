@@ -135,7 +135,7 @@ def person_funnel(spark: SparkSession, folder: str) -> DataFrame:
         F.col("node_id").alias("user_id"), F.col("cluster_id").alias("person")
     )
     steps = (
-        pl.user_journey(spark, tables)
+        pl.journey_steps(spark, tables)
         .filter(F.col("event_category_ordered").isin(*step_labels()))
         .select(F.col("event_category_ordered").alias("step_label"), "user_id")
         .distinct()

@@ -28,7 +28,8 @@ from clickpath.operators import journey as jn
 from clickpath.operators.repair import repair_sessions
 from clickpath.operators.sessions import build_sessions
 from clickpath.plans import pipeline as pl
-from clickpath.sources.stored import read_keyed, upsert_by_key, write_keyed
+from clickpath.plans.core import output_path
+from clickpath.sources.stored import materialize, read_keyed, upsert_by_key, write_keyed
 from clickpath.sources.tables import TableLocations, read_raw
 
 SESSION_KEY = ["session_id"]
@@ -68,31 +69,59 @@ def sessions_for(spark: SparkSession, tables: TableLocations, ids: DataFrame) ->
     carrying = log.join(ids.select(F.col("session_id").alias("context_session_id")), "context_session_id", "left_semi")
     devices = carrying.filter(F.col("anonymous_id").isNotNull()).select("anonymous_id").distinct()
     rows = _on_devices(log, devices).unionByName(carrying.filter(F.col("anonymous_id").isNull()))
-    return build_sessions(repair_sessions(rows, ev.view_events(rows))).join(ids, "session_id", "left_semi").checkpoint()
+    found = build_sessions(repair_sessions(rows, ev.view_events(rows))).join(ids, "session_id", "left_semi")
+    return materialize(found, "rebuilt_sessions")
 
 
 def build_session_table(spark: SparkSession, tables: TableLocations, store: str) -> DataFrame:
     """Write the full session table to ``store`` as a keyed table."""
-    write_keyed(pl.sessions(spark, tables), store, SESSION_KEY)
-    return read_keyed(spark, store)
+    write_keyed(pl.sessions(spark, tables), store)
+    return read_keyed(spark, store, SESSION_KEY)
 
 
 def merge_sessions(spark: SparkSession, tables: TableLocations, store: str, since: str) -> DataFrame:
     """Merge rows received after ``since`` (up to ``tables.received_until``) into the session table."""
-    ids = affected_sessions(spark, tables, since).checkpoint()
+    ids = materialize(affected_sessions(spark, tables, since), "affected_sessions")
     upsert_by_key(sessions_for(spark, tables, ids), store, SESSION_KEY, replace=ids)
-    return read_keyed(spark, store)
+    return read_keyed(spark, store, SESSION_KEY)
 
 
 def build_journey_table(spark: SparkSession, tables: TableLocations, store: str) -> DataFrame:
     """Write the full journey to ``store`` as a table keyed by session."""
-    write_keyed(pl.user_journey(spark, tables), store, SESSION_KEY)
-    return read_keyed(spark, store).select(*jn.JOURNEY_COLUMNS)
+    write_keyed(pl.user_journey(spark, tables), store)
+    return read_keyed(spark, store, SESSION_KEY).select(*jn.JOURNEY_COLUMNS)
 
 
 def refresh_journey(spark: SparkSession, tables: TableLocations, store: str, since: str) -> DataFrame:
     """Replace the stored journey rows of sessions affected by rows received after ``since``."""
-    ids = affected_sessions(spark, tables, since).checkpoint()
+    ids = materialize(affected_sessions(spark, tables, since), "affected_sessions")
     rows = pl.user_journey(spark, tables, session_table=sessions_for(spark, tables, ids))
     upsert_by_key(rows, store, SESSION_KEY, replace=ids)
-    return read_keyed(spark, store).select(*jn.JOURNEY_COLUMNS)
+    return read_keyed(spark, store, SESSION_KEY).select(*jn.JOURNEY_COLUMNS)
+
+
+JOURNEY_CUTOFF = "2026-11-01 00:00:00"
+SESSION_BATCH_ENDS = ("2026-09-16 00:00:00", "2026-10-01 00:00:00", "2026-10-16 00:00:00",
+                      "2026-11-01 00:00:00", "2026-11-16 00:00:00")
+
+
+def journey_incremental_refresh(
+    spark: SparkSession, folder: str, cutoff: str = JOURNEY_CUTOFF, output: str | None = None
+) -> DataFrame:
+    """Store the journey as of ``cutoff``, then refresh it with every row received later."""
+    tables = pl.tables_in(spark, folder)
+    store = output_path(spark, output, "journey_keyed", folder)
+    build_journey_table(spark, tables.as_of(cutoff), store)
+    return refresh_journey(spark, tables, store, cutoff)
+
+
+def session_table_merge(
+    spark: SparkSession, folder: str, batch_ends: tuple[str, ...] = SESSION_BATCH_ENDS, output: str | None = None
+) -> DataFrame:
+    """Build the session table from rows received by the first of ``batch_ends``, then merge each later range in turn."""
+    tables = pl.tables_in(spark, folder)
+    store = output_path(spark, output, "sessions_keyed", folder)
+    build_session_table(spark, tables.as_of(batch_ends[0]), store)
+    for since, until in zip(batch_ends, (*batch_ends[1:], None)):
+        merge_sessions(spark, tables.as_of(until), store, since)
+    return read_keyed(spark, store, SESSION_KEY)

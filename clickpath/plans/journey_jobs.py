@@ -26,6 +26,10 @@ def _journey(spark: SparkSession, folder: str) -> DataFrame:
     return pl.user_journey(spark, pl.tables_in(spark, folder))
 
 
+def _steps(spark: SparkSession, folder: str) -> DataFrame:
+    return pl.journey_steps(spark, pl.tables_in(spark, folder))
+
+
 def build_user_journey(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The sequenced, classified onboarding journey, written ordered by session and sequence."""
     ordered = _journey(spark, folder).orderBy("session_id", "event_sequence")
@@ -47,7 +51,7 @@ def load_journey(spark: SparkSession, folder: str, location: str | None = None,
 
 def journey_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of journey rows, fan-out included."""
-    return _journey(spark, folder).agg(F.count(F.lit(1)).alias("rows"))
+    return _steps(spark, folder).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def journey_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -62,17 +66,17 @@ def stage_events(spark: SparkSession, folder: str, stage: int = 1) -> DataFrame:
 
 def step_users(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct signed-in users per step label, largest first."""
-    return fn.step_users_ranked(_journey(spark, folder))
+    return fn.step_users_ranked(_steps(spark, folder))
 
 
 def funnel_conversion(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
     """Listed steps present, with conversion from the first present step."""
-    return fn.funnel_conversion(fn.step_users(_journey(spark, folder)), steps, prefix)
+    return fn.funnel_conversion(fn.step_users(_steps(spark, folder)), steps, prefix)
 
 
 def onboarding_funnel(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
     """Users, conversion and drop-off per listed onboarding step, from the journey."""
-    return fn.onboarding_funnel(_journey(spark, folder), steps, prefix)
+    return fn.onboarding_funnel(_steps(spark, folder), steps, prefix)
 
 
 def dashboard_funnel(spark: SparkSession, folder: str, steps=ONBOARDING_STEPS, prefix: str = STEP_PREFIX) -> DataFrame:
@@ -196,7 +200,7 @@ def wilson_interval(df: DataFrame, successes: str, trials: str, z: float) -> Dat
 
 def daily_onboarding_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per UTC day of the journey's event time."""
-    rows = _journey(spark, folder).withColumn("event_date", F.to_date(F.substring("event_time", 1, 10)))
+    rows = _steps(spark, folder).withColumn("event_date", F.to_date("timestamp"))
     return fn.onboarding_funnel(rows, group_by=["event_date"])
 
 
@@ -209,8 +213,8 @@ def weekly_funnel_trend(spark: SparkSession, folder: str) -> DataFrame:
     The comparison joins the aggregated funnel with itself: at most one row
     per listed step and week on either side.
     """
-    rows = _journey(spark, folder).withColumn(
-        "event_week", monday_week(F.to_date(F.substring("event_time", 1, 10)))
+    rows = _steps(spark, folder).withColumn(
+        "event_week", monday_week(F.to_date("timestamp"))
     )
     funnel = fn.onboarding_funnel(rows, group_by=["event_week"])
     previous = funnel.select(
@@ -230,19 +234,19 @@ def funnel_by_resource(spark: SparkSession, folder: str) -> DataFrame:
     counts for one resource.
     """
     resources = access_sessions(spark, folder).select("session_id", "resource_id")
-    rows = _journey(spark, folder).drop("resource_id").join(resources, "session_id", "left")
+    rows = _steps(spark, folder).drop("resource_id").join(resources, "session_id", "left")
     return fn.onboarding_funnel(rows, group_by=["resource_id"])
 
 
 def funnel_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per UTC hour of day (0-23) of the session start, to see when users finish onboarding."""
-    rows = _journey(spark, folder).withColumn("start_hour", F.substring("session_start", 12, 2).cast("long"))
+    rows = _steps(spark, folder).withColumn("start_hour", F.hour("session_start").cast("long"))
     return fn.onboarding_funnel(rows, group_by=["start_hour"])
 
 
 def funnel_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per source (web pages, app screens, presses)."""
-    return fn.onboarding_funnel(_journey(spark, folder), group_by=["source"])
+    return fn.onboarding_funnel(_steps(spark, folder), group_by=["source"])
 
 
 def device_arrival(log: DataFrame) -> DataFrame:
@@ -268,7 +272,7 @@ def device_cohorts(log: DataFrame) -> DataFrame:
 def funnel_by_referral(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel of referred devices against organic ones."""
     tables = pl.tables_in(spark, folder)
-    rows = pl.user_journey(spark, tables).join(device_arrival(pl.event_log(spark, tables)), "anonymous_id", "inner")
+    rows = pl.journey_steps(spark, tables).join(device_arrival(pl.event_log(spark, tables)), "anonymous_id", "inner")
     return fn.onboarding_funnel(rows, group_by=["arrival"])
 
 
@@ -298,7 +302,7 @@ def referral_link_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = pl.tables_in(spark, folder)
     firsts = device_first_link(pl.event_log(spark, tables))
-    rows = pl.user_journey(spark, tables).join(firsts, "anonymous_id", "inner")
+    rows = pl.journey_steps(spark, tables).join(firsts, "anonymous_id", "inner")
     devices = firsts.groupBy("link").agg(F.count(F.lit(1)).alias("devices"))
     funnel = fn.onboarding_funnel(rows, group_by=["link"])
     return funnel.join(devices, "link", "inner").select("link", "devices", *fn.FUNNEL_COLUMNS)
@@ -307,14 +311,14 @@ def referral_link_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def funnel_by_cohort_week(spark: SparkSession, folder: str) -> DataFrame:
     """The onboarding funnel per first-seen week of the device."""
     tables = pl.tables_in(spark, folder)
-    rows = pl.user_journey(spark, tables).join(device_cohorts(pl.event_log(spark, tables)), "anonymous_id", "inner")
+    rows = pl.journey_steps(spark, tables).join(device_cohorts(pl.event_log(spark, tables)), "anonymous_id", "inner")
     return fn.onboarding_funnel(rows, group_by=["cohort_week"])
 
 
 def approx_step_users(spark: SparkSession, folder: str, rsd: float = APPROX_RELATIVE_SD) -> DataFrame:
     """Estimated distinct users per present funnel step (HyperLogLog++, ``rsd`` relative error)."""
     labels = step_labels()
-    rows = _journey(spark, folder).filter(F.col("event_category_ordered").isin(*labels))
+    rows = _steps(spark, folder).filter(F.col("event_category_ordered").isin(*labels))
     counts = rows.groupBy(F.col("event_category_ordered").alias("step_label")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users")
     )
@@ -325,7 +329,7 @@ def approx_step_users(spark: SparkSession, folder: str, rsd: float = APPROX_RELA
 
 def signed_out_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per step label, how much journey activity comes from signed-out visitors."""
-    rows = _journey(spark, folder).filter(F.col("event_category_ordered").isNotNull())
+    rows = _steps(spark, folder).filter(F.col("event_category_ordered").isNotNull())
     out = F.col("user_id").isNull()
     return rows.groupBy(F.col("event_category_ordered").alias("step_label")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -334,11 +338,3 @@ def signed_out_share(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("anonymous_id").alias("devices"),
         F.count_distinct(F.when(out, F.col("anonymous_id"))).alias("signed_out_devices"),
     )
-
-
-_grouped_step_users = """grouped_step_users AS (
-  SELECT {g}, event_category_ordered AS step_label, count(DISTINCT user_id) AS users
-  FROM {src} WHERE event_category_ordered IS NOT NULL GROUP BY ALL
-)"""
-
-_STEP_LIST = ", ".join(f"'{STEP_PREFIX}{s}'" for s in ONBOARDING_STEPS)

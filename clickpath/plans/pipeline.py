@@ -74,6 +74,12 @@ def session_events(
     return jn.session_events(event_log(spark, tables), purchase_attribution(spark, tables, session_table), name_like)
 
 
-def user_journey(spark: SparkSession, tables: TableLocations, session_table: DataFrame | None = None) -> DataFrame:
+def journey_steps(spark: SparkSession, tables: TableLocations, session_table: DataFrame | None = None) -> DataFrame:
+    """Classified journey rows without sequence numbers, for reports that only count them."""
     events = session_events(spark, tables, jn.ONBOARDING_LIKE, session_table)
-    return jn.user_journey(events, read_raw(spark, tables, "identity_export"), link_creators(spark, tables))
+    return jn.journey_steps(events, read_raw(spark, tables, "identity_export"), link_creators(spark, tables))
+
+
+def user_journey(spark: SparkSession, tables: TableLocations, session_table: DataFrame | None = None) -> DataFrame:
+    """The numbered journey; its rows are written once first, since numbering reads them twice."""
+    return jn.number_journey(materialize(journey_steps(spark, tables, session_table), "journey_steps"))

@@ -56,12 +56,14 @@ def local_session(app_name: str = "clickpath", cores: str = "*", scratch: str |
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut their lineage there.  When the session names none, a folder in
-    the session's warehouse (shared storage on a cluster, never a
-    machine-local temporary folder) is set and used.
+    Jobs cut their lineage there.  A local session that names none gets a
+    folder in its warehouse; on a cluster, where the folder must be shared,
+    a missing setting is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

@@ -29,9 +29,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder on whatever file system it names."""
     fs, hpath, _ = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -57,12 +58,10 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder in the shared checkpoint folder and return it read back.
 
-    An eager ``checkpoint()`` of an unpersisted DataFrame computes its plan
-    twice (once to count, once to write the checkpoint files); a Parquet
-    write computes it once, stores it compressed and columnar, and the read
-    gives later stages column pruning and measured sizes for adaptive
-    execution.  Each call takes a fresh folder, so concurrent jobs never
-    share one.
+    A Parquet table is compressed and columnar, and reading it gives later
+    stages column pruning and measured sizes for adaptive execution.  Each
+    call takes a fresh folder, so concurrent jobs never share one; like
+    other checkpoints, old folders are left to the cluster's own clean-up.
     """
     spark = df.sparkSession
     folder = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
@@ -70,60 +69,91 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-UPSERT_BUCKETS = 64
+#: A table with more batches than this is written anew as one.
+FOLD_BATCHES = 50
 
 
-def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
-    """Replace the table at ``path`` with ``df``, laid out in hash buckets of ``keys`` for later upserts."""
-    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
-    tagged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
+def _batch_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Number and folder of each committed batch that still counts, oldest first.
 
+    A batch is a folder ``<number>-<kind>-<random>`` with a commit marker.
+    A ``full`` batch holds the whole table as of its number, so it replaces
+    every batch up to that number.
+    """
+    fs, hpath, jvm = _fs_and_path(spark, path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, "*-*-*/_SUCCESS")) or []
+    batches = []
+    for status in found:
+        folder = status.getPath().getParent()
+        number, kind, _ = folder.getName().split("-")
+        batches.append((int(number), kind == "full", folder.toString()))
+    batches.sort()
+    fulls = [i for i, (_, full, _) in enumerate(batches) if full]
+    return [(number, folder) for number, _, folder in batches[fulls[-1] if fulls else 0:]]
+
+
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The number of the newest committed batch; -1 when there is none."""
+    return max((number for number, _ in _batch_folders(spark, path)), default=-1)
+
+
+def batch_count(spark: SparkSession, path: str) -> int:
+    """How many batches a reader of the table opens."""
+    return len(_batch_folders(spark, path))
+
+
+def write_batch(df: DataFrame, path: str, number: int, full: bool = False) -> None:
+    """Add ``df`` to the table at ``path`` as one batch, all or nothing.
+
+    Each attempt writes a folder of its own, which counts only once Spark
+    has committed it.  A stopped attempt therefore changes nothing, and no
+    stored file is ever overwritten.  Folders of replaced batches stay; they
+    can be removed when no reader uses them any more.
+    """
+    kind = "full" if full else "part"
+    folder = os.path.join(path, f"{number}-{kind}-{uuid.uuid4().hex}")
+    df.write.option("compression", "zstd").parquet(folder)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the batches that count."""
+    return spark.read.parquet(*[folder for _, folder in _batch_folders(spark, path)])
+
+
+def write_keyed(df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole content of the keyed table at ``path``."""
+    number = last_batch(df.sparkSession, path) + 1
+    write_batch(df.withColumns({"_batch": F.lit(number), "_is_key": F.lit(False)}), path, number, full=True)
+
+
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], replace: DataFrame | None = None) -> None:
+    """Insert or replace rows of the keyed table at ``path``.
 
-def upsert_by_key(
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    buckets: int = UPSERT_BUCKETS,
-    replace: DataFrame | None = None,
-) -> None:
-    """Insert or replace rows of the Parquet table at ``path`` by ``keys``.
+    Every stored row whose key is in ``replace`` is dropped and ``updates``
+    is inserted, so a key in ``replace`` without new rows is deleted, and a
+    key may carry several rows.  ``replace`` must hold every key of
+    ``updates``; by default it is just those keys.  Keys are never NULL.
 
-    Every stored row whose key appears in ``updates`` (or in ``replace``, a
-    DataFrame of key columns) is removed, then ``updates`` is inserted; a
-    key listed in ``replace`` without new rows is thus deleted, and a key
-    may carry several rows.  The table is partitioned by a hash bucket of
-    the keys.  Only buckets the change touches are read, merged and
-    rewritten (dynamic partition overwrite), so the cost follows the size
-    of the change, not of the table.  The merged buckets are checkpointed
-    before the write because they are read from the folder being
-    overwritten.  Re-running the same change gives the same table.
+    The change is stored as one batch: its rows, and a row per replaced key.
+    Only the change is written, by as many tasks as it has partitions.
+    Re-running the same change gives the same table.  After ``FOLD_BATCHES``
+    changes the table is written in full, which keeps reads cheap.
     """
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-    tagged = updates.withColumn("_bucket", bucket)
-    if not is_complete(spark, path):
-        write_keyed(updates, path, keys, buckets)
-        return
-    checkpoint_dir(spark)
-    tagged = tagged.checkpoint()
-    gone = tagged.select(*keys)
-    if replace is not None:
-        gone = gone.unionByName(replace.select(*keys))
-    gone = gone.distinct().withColumn("_bucket", bucket).checkpoint()
-    touched = [r[0] for r in gone.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.schema(tagged.schema).parquet(path).filter(F.col("_bucket").isin(touched))
-    kept = current.join(gone.drop("_bucket"), keys, "left_anti")
-    merged = kept.unionByName(tagged).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by :func:`upsert_by_key`, without its bucket column."""
-    return spark.read.parquet(path).drop("_bucket")
+    number = last_batch(spark, path) + 1
+    gone = (updates if replace is None else replace).select(*keys).distinct().withColumn("_is_key", F.lit(True))
+    rows = updates.withColumn("_is_key", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+    write_batch(rows.withColumn("_batch", F.lit(number)), path, number)
+    if batch_count(spark, path) > FOLD_BATCHES:
+        write_keyed(read_keyed(spark, path, keys), path)
+
+
+def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert_by_key`."""
+    stored = read_batches(spark, path)
+    rows = stored.filter(~F.col("_is_key"))
+    if batch_count(spark, path) > 1:
+        newest = stored.filter("_is_key").groupBy(*keys).agg(F.max("_batch").alias("_newest"))
+        rows = rows.join(newest, keys, "left").filter(F.col("_newest").isNull() | (F.col("_batch") >= F.col("_newest")))
+        rows = rows.drop("_newest")
+    return rows.drop("_batch", "_is_key")

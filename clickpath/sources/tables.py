@@ -19,7 +19,7 @@ class MissingColumnError(ValueError):
 
 @dataclass(frozen=True)
 class TableLocations:
-    """Where each raw table lives (any path Spark's Parquet reader accepts)."""
+    """Where each raw table lives: a path Spark's Parquet reader accepts, or a catalog table's name."""
 
     page_views: str
     screen_views: str
@@ -43,10 +43,20 @@ class TableLocations:
         paths = {name: os.path.join(folder, f"{name}.parquet") for name in schemas.RAW_TABLES}
         return cls(**paths, received_until=received_until)
 
+    @classmethod
+    def in_schema(cls, schema: str, received_until: str | None = None) -> "TableLocations":
+        """Catalog tables ``<schema>.<name>``; ``schema`` may start with a catalog's name."""
+        return cls(**{name: f"{schema}.{name}" for name in schemas.RAW_TABLES}, received_until=received_until)
+
     def path(self, name: str) -> str:
         return getattr(self, name)
 
 
+def is_table_name(location: str) -> bool:
+    """True for a catalog table's name such as ``catalog.schema.table``, false for a path."""
+    return "/" not in location and ":" not in location and not location.endswith(".parquet")
+
+
 _FILE_SCHEMAS: dict[tuple, StructType] = {}
 
 
@@ -72,15 +82,15 @@ def _file_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a Parquet table and project it onto ``schema``.
+    """Read a Parquet table or a catalog table and project it onto ``schema``.
 
-    The file's own schema is checked first: every declared column must be
+    The table's own schema is checked first: every declared column must be
     present, otherwise :class:`MissingColumnError` is raised.  Columns are
     then cast to the declared types, so later joins and unions line up.
     Only the declared columns are selected, which lets Spark prune the rest
     of the file at the scan.
     """
-    raw = spark.read.schema(_file_schema(spark, path)).parquet(path)
+    raw = spark.table(path) if is_table_name(path) else spark.read.schema(_file_schema(spark, path)).parquet(path)
     present = {f.name.lower() for f in raw.schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:

@@ -1,168 +1,210 @@
 """Streaming jobs: ingest, live step users, live session bounds, purchase attribution, hourly counts.
 
-Each job reads the tables as file streams with declared schemas and keeps
-its progress and operator state in a checkpoint folder next to its output,
-so a stopped job resumes where it left off and neither loses nor repeats
-rows.  De-duplication uses Spark's state store, partitioned by key across
-the cluster.  Aggregated results are merged into keyed tables with
-:func:`~clickpath.sources.stored.upsert_by_key`, which rewrites only the
-hash buckets a micro-batch touched.
+``ingest_event_log`` reads the three event tables as file streams and appends
+each message once to an event log table.  A message counts as known when the
+log holds its id on the same received date, so rows may arrive at any time, in
+any order and with any device clock; no row is dropped for being late, and
+Spark keeps no growing state.
+
+The live reports follow that log as a stream of its own.  Each micro-batch
+adds partial sums to a stored table, as a batch numbered by the stream, so a
+batch that runs again after a stop counts once.
 
 ``trigger`` defaults to ``availableNow`` (process everything present, then
 stop); pass for example ``{"processingTime": "1 minute"}`` to keep running.
+A report that keeps running expects ``ingest_event_log`` to run beside it with
+the same ``output``.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.columns import seconds_between
 from clickpath.functions.rules import step_label
-from clickpath.plans import pipeline as pl
 from clickpath.operators.events import DELIVERIES_CTE, EVENT_LOG_CTE, VIEW_EVENTS_CTE
 from clickpath.operators.repair import SESSION_REPAIR_CTE
 from clickpath.operators.sessions import SESSIONS_CTE
+from clickpath.plans import pipeline as pl
 from clickpath.plans.core import output_path, with_ctes
-from clickpath.sources.stored import is_complete, read_keyed, upsert_by_key
+from clickpath.plans.incremental import sessions_for
+from clickpath.sources.stored import (
+    FOLD_BATCHES, batch_count, is_folder, last_batch, materialize, read_batches, read_keyed, upsert_by_key, write_batch,
+)
 from clickpath.streaming.sources import stream_deliveries, stream_raw
 
-LATE_LIMIT = "72 hours"
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(df: DataFrame, name: str, base: str, trigger: dict | None, mode: str = "update", sink=None) -> None:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", os.path.join(base, "_checkpoints", name))
-    writer = writer.trigger(**(trigger or AVAILABLE_NOW))
-    if sink is None:
-        query = writer.format("parquet").option("path", os.path.join(base, name)).start()
-    else:
-        query = writer.foreachBatch(sink).start()
-    query.awaitTermination()
+def _run(stream: DataFrame, name: str, base: str, trigger: dict | None, sink) -> None:
+    writer = stream.writeStream.option("checkpointLocation", os.path.join(base, "_checkpoints", name))
+    writer.trigger(**(trigger or AVAILABLE_NOW)).foreachBatch(sink).start().awaitTermination()
 
 
-def _keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A keyed result table, or an empty one when no micro-batch has produced rows yet."""
-    if is_complete(spark, path):
-        return read_keyed(spark, path)
-    return spark.createDataFrame([], schema)
+def _stops(trigger: dict | None) -> bool:
+    return trigger is None or "availableNow" in trigger
 
 
-def _upserter(path: str, keys: list[str]):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, path, keys)
+def _start_log(spark: SparkSession, path: str, schema) -> None:
+    """An empty log, so that readers find a table before the first batch."""
+    if not is_folder(spark, path):
+        spark.createDataFrame([], schema).withColumn("received_date", F.to_date("received_at")).write.mode("append").partitionBy(
+            "received_date"
+        ).parquet(path)
 
-    return sink
 
+def append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows of ``batch`` whose ``keys`` the table at ``path`` lacks, one per key.
 
-def _once(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message (copies share arrival time) while state stays bounded."""
-    return stream.withWatermark("received_at", LATE_LIMIT).dropDuplicatesWithinWatermark(["table_name", "id"])
+    Deliveries of one message share ``received_at``, and the table is
+    partitioned by its date, so only the dates of the batch are read.  A
+    stopped append can be run again: what it had stored is found and skipped.
+    The driver sees one value per received date.
+    """
+    spark = batch.sparkSession
+    dated = batch.withColumn("received_date", F.to_date("received_at"))
+    dates = [r[0] for r in dated.select("received_date").distinct().collect()]
+    if not dates:
+        return
+    on_dates = F.col("received_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        on_dates = on_dates | F.col("received_date").isNull()
+    known = spark.read.schema(dated.schema).parquet(path).filter(on_dates).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    fresh = dated.dropDuplicates(keys).join(known, same, "left_anti")
+    fresh.write.mode("append").option("compression", "zstd").partitionBy("received_date").parquet(path)
 
 
 def ingest_event_log(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Stream the three event tables into one de-duplicated event log table (append, exactly once)."""
+    """Stream the three event tables into one event log table that holds every message once."""
+    base = output_path(spark, output, "streaming", folder)
+    path = os.path.join(base, "event_log")
+    stream = stream_deliveries(spark, pl.tables_in(spark, folder))
+    _start_log(spark, path, stream.schema)
+    _run(stream, "event_log", base, trigger, lambda batch, _: append_new(batch, path, ["table_name", "id"]))
+    return spark.read.schema(stream.schema).parquet(path)
+
+
+def _rollup(
+    spark: SparkSession, folder: str, output: str | None, trigger: dict | None, name: str, shape, grain: list[str],
+    measures: dict[str, tuple[Column, Column]],
+) -> DataFrame:
+    """Follow the event log and keep ``measures`` up to date per ``grain``.
+
+    ``shape`` turns log rows into the rows to count.  Each measure has an
+    aggregate over those rows and one that merges partial values.  Partial
+    rows of many batches are folded into one now and then.
+    """
     base = output_path(spark, output, "streaming", folder)
-    _run(_once(stream_deliveries(spark, pl.tables_in(spark, folder))), "event_log", base, trigger, mode="append")
-    return spark.read.parquet(os.path.join(base, "event_log"))
+    if _stops(trigger):
+        ingest_event_log(spark, folder, output)
+    schema = stream_deliveries(spark, pl.tables_in(spark, folder)).schema
+    _start_log(spark, os.path.join(base, "event_log"), schema)
+    stream = spark.readStream.schema(schema).parquet(os.path.join(base, "event_log"))
+    path = os.path.join(base, name)
 
+    def merged() -> DataFrame:
+        return read_batches(spark, path).groupBy(*grain).agg(*[merge.alias(m) for m, (_, merge) in measures.items()])
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _once(stream_deliveries(spark, pl.tables_in(spark, folder)))
-    lowered = rows.withColumn("event_name", F.lower("name")).withColumn("event_value", F.col("value")).withColumn(
-        "source", F.when(F.col("table_name") == "presses", "press").otherwise("view")
-    )
-    return lowered.filter(F.col("event_name").like("%onboarding%")).withColumn("step_label", step_label())
+    def partial(rows: DataFrame) -> DataFrame:
+        return shape(rows).groupBy(*grain).agg(*[first.alias(m) for m, (first, _) in measures.items()])
+
+    def sink(batch: DataFrame, number: int) -> None:
+        if number <= last_batch(spark, path):
+            return
+        write_batch(partial(batch), path, number)
+        if batch_count(spark, path) > FOLD_BATCHES:
+            write_batch(merged(), path, number, full=True)
+
+    _run(stream, name, base, trigger, sink)
+    if last_batch(spark, path) < 0:
+        return partial(spark.createDataFrame([], schema))
+    return merged()
 
 
 def live_step_users(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Keep distinct users and distinct events per onboarding step label up to date as events stream in."""
-    base = output_path(spark, output, "streaming", folder)
-    users_path, events_path = os.path.join(base, "step_users_users"), os.path.join(base, "step_users_events")
-    users = (
-        _labelled(spark, folder).filter(F.col("user_id").isNotNull())
-        .dropDuplicates(["step_label", "user_id"])
-        .groupBy("step_label").agg(F.count(F.lit(1)).alias("users"))
-    )
-    events = _labelled(spark, folder).groupBy("step_label").agg(F.count(F.lit(1)).alias("events"))
-    _run(users, "step_users_users", base, trigger, sink=_upserter(users_path, ["step_label"]))
-    _run(events, "step_users_events", base, trigger, sink=_upserter(events_path, ["step_label"]))
-    counted = _keyed(spark, events_path, "step_label string, events long")
-    with_users = counted.join(_keyed(spark, users_path, "step_label string, users long"), "step_label", "left")
-    return with_users.select("step_label", F.coalesce("users", F.lit(0)).cast("long").alias("users"), F.col("events").cast("long"))
+    def labelled(log: DataFrame) -> DataFrame:
+        source = F.when(F.col("table_name") == "presses", "press").otherwise("view")
+        rows = log.withColumns({"event_name": F.lower("name"), "event_value": F.col("value"), "source": source})
+        return rows.filter(F.col("event_name").like("%onboarding%")).withColumn("step_label", step_label())
+
+    events = {"events": (F.count(F.lit(1)), F.sum("events"))}
+    counted = _rollup(spark, folder, output, trigger, "step_users", labelled, ["step_label", "user_id"], events)
+    return counted.groupBy("step_label").agg(F.count_distinct("user_id").alias("users"), F.sum("events").alias("events"))
 
 
 def live_session_bounds(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Maintain per client session its first and last time, event and view counts, and devices."""
-    base = output_path(spark, output, "streaming", folder)
-    tables = pl.tables_in(spark, folder)
-    bounds_path, devices_path = os.path.join(base, "session_bounds"), os.path.join(base, "session_devices")
-    rows = _once(stream_deliveries(spark, tables)).filter(F.col("context_session_id").isNotNull())
-    bounds = rows.groupBy("context_session_id").agg(
-        F.min("timestamp").alias("first_at"),
-        F.max("timestamp").alias("last_at"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum(F.col("table_name").isin("page_views", "screen_views").cast("long")).alias("views"),
-    )
-    devices = (
-        stream_deliveries(spark, tables)
-        .filter(F.col("context_session_id").isNotNull() & F.col("anonymous_id").isNotNull())
-        .dropDuplicates(["context_session_id", "anonymous_id"])
-        .groupBy("context_session_id").agg(F.count(F.lit(1)).alias("devices"))
+    is_view = F.col("table_name").isin("page_views", "screen_views")
+    measures = {
+        "first_at": (F.min("timestamp"), F.min("first_at")),
+        "last_at": (F.max("timestamp"), F.max("last_at")),
+        "events": (F.count(F.lit(1)), F.sum("events")),
+        "views": (F.count_if(is_view), F.sum("views")),
+    }
+    counted = _rollup(
+        spark, folder, output, trigger, "session_bounds", lambda log: log.filter(F.col("context_session_id").isNotNull()),
+        ["context_session_id", "anonymous_id"], measures,
     )
-    _run(bounds, "session_bounds", base, trigger, sink=_upserter(bounds_path, ["context_session_id"]))
-    _run(devices, "session_devices", base, trigger, sink=_upserter(devices_path, ["context_session_id"]))
-    table = _keyed(spark, bounds_path, "context_session_id long, first_at timestamp, last_at timestamp, events long, views long")
-    table = table.join(_keyed(spark, devices_path, "context_session_id long, devices long"), "context_session_id", "left")
-    return table.select(
-        "context_session_id", "first_at", "last_at", F.col("events").cast("long"), F.col("views").cast("long"),
-        F.coalesce("devices", F.lit(0)).cast("long").alias("devices"),
+    return counted.groupBy("context_session_id").agg(
+        *[merge.alias(m) for m, (_, merge) in measures.items()], F.count_distinct("anonymous_id").alias("devices")
     )
 
 
-def live_purchase_attribution(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Attribute streamed access purchases to the session table by session id (stream-static join, append)."""
-    base = output_path(spark, output, "streaming", folder)
-    tables = pl.tables_in(spark, folder)
-    sessions = pl.sessions(spark, tables).select("session_id", "session_start")
-    purchases = (
-        stream_raw(spark, tables, "ticket_purchases")
-        .filter((F.col("resource_type") == "access") & F.col("context_session_id").isNotNull())
-        .withWatermark("received_at", LATE_LIMIT)
-        .dropDuplicatesWithinWatermark(["id"])
-    )
-    attributed = purchases.join(sessions, F.col("context_session_id") == F.col("session_id"), "inner").select(
-        F.col("id").alias("buy_ticket_id"), "session_id", F.col("timestamp").alias("buy_timestamp"),
-        seconds_between("session_start", "timestamp").alias("seconds_after_start"),
-    )
-    _run(attributed, "purchase_attribution", base, trigger, mode="append")
-    return spark.read.parquet(os.path.join(base, "purchase_attribution"))
-
-
 def live_hourly_event_counts(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Distinct events and devices per table and event-time hour; hours keep updating for late rows."""
+    def timed(log: DataFrame) -> DataFrame:
+        return log.filter(F.col("timestamp").isNotNull()).withColumn("hour_start", F.date_trunc("hour", "timestamp"))
+
+    keys = ["table_name", "hour_start"]
+    events = {"events": (F.count(F.lit(1)), F.sum("events"))}
+    counted = _rollup(spark, folder, output, trigger, "hourly_counts", timed, [*keys, "anonymous_id"], events)
+    return counted.groupBy(*keys).agg(F.sum("events").alias("events"), F.count_distinct("anonymous_id").alias("devices"))
+
+
+def live_purchase_attribution(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Attribute streamed access purchases to repaired sessions by session id.
+
+    Purchases are stored once each and stay candidates: a purchase that came
+    before its session is matched once the session exists, and a session
+    whose start moves gives its purchases a new distance.  Only sessions
+    that purchases name are built.  Matching follows the stream when it
+    stops, or every micro-batch when it keeps running; only rows that
+    changed are written.
+    """
     base = output_path(spark, output, "streaming", folder)
     tables = pl.tables_in(spark, folder)
-    timed = stream_deliveries(spark, tables).filter(F.col("timestamp").isNotNull()).withColumn(
-        "hour_start", F.date_trunc("hour", "timestamp")
-    ).withWatermark("timestamp", LATE_LIMIT)
-    events = timed.dropDuplicatesWithinWatermark(["table_name", "id"]).groupBy("table_name", "hour_start").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    devices = (
-        timed.filter(F.col("anonymous_id").isNotNull())
-        .dropDuplicatesWithinWatermark(["table_name", "hour_start", "anonymous_id"])
-        .groupBy("table_name", "hour_start").agg(F.count(F.lit(1)).alias("devices"))
+    stored, matched = os.path.join(base, "purchases"), os.path.join(base, "purchase_attribution")
+    stream = stream_raw(spark, tables, "ticket_purchases").filter(
+        (F.col("resource_type") == "access") & F.col("context_session_id").isNotNull()
     )
-    keys = ["table_name", "hour_start"]
-    events_path, devices_path = os.path.join(base, "hourly_events"), os.path.join(base, "hourly_devices")
-    _run(events, "hourly_events", base, trigger, sink=_upserter(events_path, keys))
-    _run(devices, "hourly_devices", base, trigger, sink=_upserter(devices_path, keys))
-    table = _keyed(spark, events_path, "table_name string, hour_start timestamp, events long")
-    table = table.join(_keyed(spark, devices_path, "table_name string, hour_start timestamp, devices long"), keys, "left")
-    return table.select(*keys, F.col("events").cast("long"), F.coalesce("devices", F.lit(0)).cast("long").alias("devices"))
+    _start_log(spark, stored, stream.schema)
+
+    def attribute() -> None:
+        purchases = spark.read.schema(stream.schema).parquet(stored)
+        ids = materialize(purchases.select(F.col("context_session_id").alias("session_id")).distinct(), "purchase_sessions")
+        rows = purchases.join(sessions_for(spark, tables, ids), F.col("context_session_id") == F.col("session_id")).select(
+            F.col("id").alias("buy_ticket_id"), "session_id", purchases["timestamp"].alias("buy_timestamp"),
+            seconds_between("session_start", "timestamp").alias("seconds_after_start"),
+        )
+        if last_batch(spark, matched) >= 0:
+            rows = materialize(rows.exceptAll(read_keyed(spark, matched, ["buy_ticket_id"])), "purchase_changes")
+            if rows.isEmpty():
+                return
+        upsert_by_key(rows, matched, ["buy_ticket_id"])
+
+    def sink(batch: DataFrame, _: int) -> None:
+        append_new(batch, stored, ["id"])
+        if not _stops(trigger):
+            attribute()
+
+    _run(stream, "purchases", base, trigger, sink)
+    attribute()
+    return read_keyed(spark, matched, ["buy_ticket_id"])
 
 
 STREAMING_SESSION_BOUNDS_SQL = with_ctes(DELIVERIES_CTE) + """SELECT context_session_id, min("timestamp") AS first_at,

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from clickpath.operators.attribution import attribute_purchases
+from clickpath.operators.attribution import attribute_purchases, purchase_matches
 from clickpath.operators.identity import link_creators
 from clickpath.plans import journey_jobs, quality
 from clickpath.sources.schemas import RAW_TABLES
@@ -34,6 +34,15 @@ def test_purchases_match_by_session_or_by_device_and_time(spark):
     assert got == [(1, "both_intervals"), (1, "by_session"), (1, "edge"), (2, "both_intervals"), (3, "")]
 
 
+def test_a_session_of_many_years_adds_few_rows(spark):
+    old = datetime(1970, 1, 1)
+    sessions = spark.createDataFrame([(1, "d1", old, NOON, None, None, None)], SESSIONS)
+    times = {"start": old, "middle": datetime(2001, 5, 6), "end": NOON + timedelta(minutes=30), "after": NOON + timedelta(minutes=31)}
+    bought = [(name, at, "d1", None, None, None, "r", "access") for name, at in times.items()]
+    matches = purchase_matches(sessions, spark.createDataFrame(bought, PURCHASES))
+    assert sorted(r.buy_ticket_id for r in matches.collect()) == ["end", "middle", "start"]
+
+
 def test_link_creator_prefers_the_exported_account(spark):
     links, export = RAW_TABLES["link_creations"], RAW_TABLES["identity_export"]
     row = lambda schema, **values: tuple(values.get(f.name) for f in schema.fields)

@@ -101,6 +101,11 @@ def test_plans_avoid_pairwise_joins_and_python(spark, small, job):
         assert bad not in plan
 
 
+def test_funnel_from_the_journey_reads_the_log_once(spark, small):
+    plan = _plan(journey_jobs.onboarding_funnel(spark, small)).split("Initial Plan")[0]
+    assert plan.count("/page_views.parquet]") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, small):
     plan = _plan(pl.access_purchases(spark, pl.tables_in(spark, small)))
     assert "PushedFilters: [IsNotNull(resource_type), EqualTo(resource_type,access)]" in plan

@@ -5,20 +5,55 @@ import tempfile
 
 import pytest
 
-from clickpath.sources.schemas import IDENTITY_EXPORT
-from clickpath.sources.stored import is_complete, read_keyed, upsert_by_key
-from clickpath.sources.tables import MissingColumnError, read_table
+from clickpath.plans import core
+from clickpath.sources import stored
+from clickpath.sources.schemas import IDENTITY_EXPORT, RAW_TABLES
+from clickpath.sources.stored import read_keyed, upsert_by_key, write_keyed
+from clickpath.sources.tables import MissingColumnError, TableLocations, read_table
 
 
-def test_upsert_insert_replace_delete_and_rerun(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
-    upsert_by_key(spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c")], "k long, v string"), path, ["k"], buckets=4)
+def _table(spark, path):
+    return sorted(map(tuple, read_keyed(spark, path, ["k"]).select("k", "v").collect()))
+
+
+def test_upsert_insert_replace_delete_and_rerun(spark, tmp_path):
+    path = str(tmp_path / "t")
+    upsert_by_key(spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c")], "k long, v string"), path, ["k"])
     change = spark.createDataFrame([(2, "B"), (4, "d")], "k long, v string")
-    gone = spark.createDataFrame([(3,)], "k long")
+    gone = spark.createDataFrame([(2,), (3,), (4,)], "k long")
     for _ in range(2):
-        upsert_by_key(change, path, ["k"], buckets=4, replace=gone)
-        assert sorted(map(tuple, read_keyed(spark, path).select("k", "v").collect())) == [(1, "a"), (2, "B"), (4, "d")]
-    assert is_complete(spark, path)
+        upsert_by_key(change, path, ["k"], replace=gone)
+        assert _table(spark, path) == [(1, "a"), (2, "B"), (4, "d")]
+    upsert_by_key(change.limit(0), path, ["k"], replace=spark.createDataFrame([(1,), (2,), (4,)], "k long"))
+    assert _table(spark, path) == []
+
+
+def test_stopped_write_changes_nothing_and_folding_keeps_rows(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    write_keyed(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), path)
+    stopped = tmp_path / "t" / "1-part-stopped"
+    spark.createDataFrame([(1, "x", 1, False)], "k long, v string, _batch int, _is_key boolean").write.parquet(str(stopped))
+    (stopped / "_SUCCESS").unlink()  # as a write leaves it that ends before its commit
+    assert _table(spark, path) == [(1, "a"), (2, "b")]
+    monkeypatch.setattr(stored, "FOLD_BATCHES", 2)
+    for value in "xyz":
+        upsert_by_key(spark.createDataFrame([(2, value)], "k long, v string"), path, ["k"])
+        assert _table(spark, path) == [(1, "a"), (2, value)]
+    assert stored.batch_count(spark, path) <= 2
+
+
+def test_catalog_tables_and_locations_feed_jobs_that_write(spark, small, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS tracking_tables")
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{small}/{name}.parquet").write.mode("overwrite").saveAsTable(f"tracking_tables.{name}")
+    named = TableLocations.in_schema("tracking_tables")
+    assert core.build_event_log(spark, named).count() == core.build_event_log(spark, small).count()
+
+
+def test_remote_input_tag_is_the_same_in_every_working_folder(tmp_path, monkeypatch):
+    before = core.input_tag("s3a://bucket/tables")
+    monkeypatch.chdir(tmp_path)
+    assert core.input_tag("s3a://bucket/tables") == before
 
 
 def test_missing_column_is_rejected(spark):
