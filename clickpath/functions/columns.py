@@ -22,11 +22,6 @@ def micros(ts) -> Column:
     return F.unix_micros(col_(ts))
 
 
-def whole_seconds_apart(a, b) -> Column:
-    """Absolute difference of two timestamps in whole seconds, truncated."""
-    return F.floor(F.abs(micros(a) - micros(b)) / MICROS_PER_SECOND).cast("long")
-
-
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds with microsecond precision, as a double."""
     return (micros(end) - micros(start)).cast("double") / MICROS_PER_SECOND
@@ -45,13 +40,6 @@ def format_time(ts) -> Column:
     return F.date_format(col_(ts), "yyyy-MM-dd HH:mm:ss")
 
 
-def in_padded_range(t, start, end, before: str = "5 minutes", after: str = "30 minutes") -> Column:
-    """``start - before <= t <= end + after``, both ends included."""
-    return col_(t).between(
-        col_(start) - F.expr(f"INTERVAL {before}"), col_(end) + F.expr(f"INTERVAL {after}")
-    )
-
-
 def percent_or_special(numerator, denominator, zero_over_zero: float) -> Column:
     """``numerator / denominator * 100`` with explicit results for a zero denominator.
 
@@ -84,7 +72,7 @@ def step_display_name(step_label, prefix: str) -> Column:
 
 def trim_white_space(s) -> Column:
     """Remove leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(col_(s), r"^\s+|\s+$", "")
+    return F.regexp_replace(col_(s), r"(?U)^\s+|\s+$", "")
 
 
 def normalised_path(name) -> Column:

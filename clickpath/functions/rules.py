@@ -71,7 +71,6 @@ CATEGORY_RULES = [
     Rule("access_checkout_page", names=("/access/%/checkout",)),
     Rule("access_page", names=("/access/%",)),
     Rule("password_page", names=("/set-password",)),
-    Rule("password_submit", names=("PASSWORD_SUBMIT",)),
     Rule("Purchase", names=("buy_ticket",)),
     Rule("Interaction", source="press"),
 ]
@@ -107,7 +106,6 @@ STAGE_RULES = [
     Rule(7, names=("/access/%/checkout",)),
     Rule(4, names=("/access/%",)),
     Rule(2, names=("/set-password",)),
-    Rule(3, names=("PASSWORD_SUBMIT",)),
     Rule(9, names=("buy_ticket",)),
 ]
 

@@ -32,6 +32,7 @@ def test_normalised_path(spark, name, expected):
 
 def test_normalised_email(spark):
     assert one(spark, C.normalised_email("e"), e=("  Élo@Mail.Test \t", "string")) == "élo@mail.test"
+    assert one(spark, C.normalised_email("e"), e=("\u00a0a@b.test\u2003", "string")) == "a@b.test"
 
 
 @pytest.mark.parametrize("n,d,expected", [(1, 16, 6.2), (0, 0, math.nan), (5, 0, math.inf), (3, 3, 100.0), (7, 3, 233.3)])
@@ -45,13 +46,6 @@ def test_drop_off_percent_zero_denominator(spark):
     assert one(spark, C.percent_or_special("n", "d", 0.0), n=(-4, "long"), d=(0, "long")) == -math.inf
 
 
-def test_whole_seconds_truncate(spark):
-    got = spark.sql(
-        "SELECT timestamp'2026-01-01 00:00:00' AS a, timestamp'2026-01-01 00:02:00.999999' AS b"
-    ).select(C.whole_seconds_apart("a", "b").alias("x")).first()["x"]
-    assert got == 120
-
-
 def test_step_display_name(spark):
     assert one(spark, C.step_display_name("s", "1.onboarding_"), s=("1.onboarding_pick_genres", "string")) == "Pick Genres"
 
