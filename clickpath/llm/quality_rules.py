@@ -4,7 +4,8 @@ A public vocabulary that was built from ordinary text splits ordinary text
 into few, varied pieces.  Markup debris, symbol noise and word salad break
 into short and monotonous ones.  Three measures show it: characters per
 token, the share of tokens that are single bytes the vocabulary had to fall
-back on, and the entropy of the tokens.  Each language has its own bands.
+back on, and the entropy of the tokens.  Each known language has its own
+band; a text in another or no stated language has that of its main script.
 """
 
 from __future__ import annotations
@@ -40,14 +41,43 @@ BANDS = {
     "es": Band(2.10, 0.06, 0.69),
     "fr": Band(2.00, 0.06, 0.69),
 }
-#: For other languages, including scripts that the vocabulary knows little of.
-OTHER_BAND = Band(0.30, 0.95, 0.45)
+
+
+class Script(NamedTuple):
+    """First bytes of a script's letters in UTF-8, and the band of its texts."""
+
+    first_bytes: bytes
+    band: Band
+
+
+#: For texts in other languages; set on program manuals and messages in some ninety languages, so that about one in a
+#: hundred falls outside.  Vietnamese and Turkish have the fewest characters per token in Latin letters.
+SCRIPTS = {
+    "latin": Script(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)]), Band(1.40, 0.15, 0.69)),
+    "cyrillic": Script(bytes(range(0xD0, 0xD4)), Band(1.45, 0.06, 0.67)),
+    "greek": Script(b"\xCD\xCE\xCF", Band(0.95, 0.06, 0.48)),
+    "arabic": Script(bytes(range(0xD8, 0xDC)), Band(0.90, 0.25, 0.485)),
+    "cjk": Script(bytes(range(0xE3, 0xEE)), Band(0.85, 0.33, 0.62)),
+    # Scripts that the vocabulary knows little of, such as those of India.
+    "other": Script(bytes([0xD4, 0xD5, 0xD6, 0xD7, *range(0xDC, 0xE2)]), Band(0.30, 0.96, 0.35)),
+}
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def main_script(text: bytes) -> str:
+    """The script of most letters in a UTF-8 text; Latin if it has no letters."""
+    return min(SCRIPTS, key=lambda name: len(text.translate(None, SCRIPTS[name].first_bytes)))
+
+
+def band_of(lang: str | None, text: bytes) -> Band:
+    """The band of ``lang``, written in any case and with or without a region (``en-US``), or else of the main script."""
+    language = (lang or "").strip().lower().replace("_", "-").split("-")[0]
+    return BANDS.get(language) or SCRIPTS[main_script(text)].band
+
+
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indices of entries equal to an earlier one, and of the entries just before them in equality order."""
     order = np.argsort(keys, kind="stable")
@@ -115,7 +145,8 @@ def quality(text: Column, lang: Column, vocabulary: bytes) -> Column:
 
     A NULL text counts as empty and fails, as any text of under
     ``LEAST_WORDS`` words does.  ``vocabulary`` holds a SentencePiece model
-    with byte fallback.  A NULL or unknown ``lang`` gets ``OTHER_BAND``.
+    with byte fallback.  A text whose ``lang`` is NULL or has no band of its
+    own is held to the band of its main script.
     """
 
     def run(texts: pa.Array, langs: pa.Array) -> pa.Array:
@@ -125,7 +156,7 @@ def quality(text: Column, lang: Column, vocabulary: bytes) -> Column:
             words = found["n_words"]
             failed = (words < LEAST_WORDS) | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * words)
             fertility = _fertility(block, vocabulary)
-            band = np.array([BANDS.get(name, OTHER_BAND) for name in names[begin:end]])
+            band = np.array([band_of(name, one) for name, one in zip(names[begin:end], block)])
             inside = (fertility[:, 0] >= band[:, 0]) & (fertility[:, 1] <= band[:, 1]) & (fertility[:, 2] >= band[:, 2])
             columns = [*(found[m].astype(np.int64) for m in _MEASURES), failed, ~failed & inside, *fertility.T]
             names_out = [*_MEASURES, "base_failed", "kept", "chars_per_token", "fallback_share", "token_entropy"]
