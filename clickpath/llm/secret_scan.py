@@ -4,14 +4,16 @@ Known forms are assignments to a secret's name, access key ids and long hex
 numbers.  Other long strings are tested by the Shannon entropy of each
 window of ``WINDOW`` characters, against a limit for the string's character
 class.  Moving the window by one character changes two counts, so a string
-is scanned in time linear in its length.  Strings on an allow-list are
-passed over.
+is scanned in time linear in its length.  Names, paths and values often
+stand in one string, so each value in it is also tested by its own class.
+Only the parts on an allow-list are passed over, not what stands beside them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import log2
 
 import pyarrow as pa
@@ -37,12 +39,26 @@ CLASSES = (
     (re.compile(r"(?=.*[0-9])(?=.*[a-z])[0-9a-z_-]+|(?=.*[0-9])(?=.*[A-Z])[0-9A-Z_-]+"), 3.5),
     (re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+"), 3.7),
 )
-#: Strings that look random and are no secrets.
+#: Parts of a string between these are values of their own, though base64 has them too.
+VALUE = re.compile(r"[^/=+]{%d,}" % WINDOW)
+UNBROKEN = re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW)
+#: Words of letters and digits, as random values have them and titles in addresses (``top-10-ways-to-rest``) hardly do.
+MIXED_WORD = re.compile(r"(?<![A-Za-z0-9])(?:[A-Za-z]+[0-9]|[0-9]+[A-Za-z])[A-Za-z0-9]*")
+
+
+def _value_with(marks: str) -> re.Pattern:
+    """A whole value that contains one of ``marks`` in any case."""
+    return re.compile(rf"(?i)(?<![^/=+])(?=[^/=+]*?(?:{marks}))[^/=+]+")
+
+
+#: Parts that look random and are no secrets.
 ALLOWED = (
-    re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),  # UUIDs
-    re.compile(r"sha(256|384|512)-.+"),  # integrity values of web resources
-    re.compile(r"(?i).*(example|placeholder|your[_-]?(key|token|secret)).*"),
-    re.compile(r"(?i).*(0123456789|abcdefghij).*"),  # alphabets and counting
+    re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])"),  # UUIDs
+    # Integrity values of web resources.
+    re.compile(r"(?<![0-9A-Za-z])(?:sha256-[A-Za-z0-9+/]{43}=|sha384-[A-Za-z0-9+/]{64}|sha512-[A-Za-z0-9+/]{86}==)(?![A-Za-z0-9+/=])"),
+    re.compile(r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"),  # the sample key of AWS's manuals
+    _value_with("example|placeholder|your[_-]?(?:key|token|secret)"),
+    _value_with("0123456789|abcdefghij"),  # alphabets and counting
 )
 
 _C_LOG_C = [0.0] + [c * log2(c) for c in range(1, WINDOW + 1)]
@@ -71,6 +87,45 @@ def random_stretches(text: str, least_bits: float) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Overlapping and touching spans as one, in order."""
+    begin = end = -1
+    for start, stop in sorted(spans):
+        if start > end:
+            if begin >= 0:
+                yield begin, end
+            begin = start
+        end = max(end, stop)
+    if begin >= 0:
+        yield begin, end
+
+
+def _parts(text: str) -> Iterator[tuple[int, str]]:
+    """``text``, the values in it and their unbroken stretches of letters and digits, each with its place."""
+    yield 0, text
+    for m in VALUE.finditer(text):
+        if len(m[0]) < len(text) and 2 * sum(len(w) for w in MIXED_WORD.findall(m[0])) >= len(m[0]):
+            yield m.start(), m[0]
+    for m in UNBROKEN.finditer(text):
+        if len(m[0]) < len(text):
+            yield m.start(), m[0]
+
+
+def random_spans(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> Iterator[tuple[int, int]]:
+    """Random-looking stretches of ``text``, outside the parts that ``allowed`` matches."""
+    for run in CANDIDATE.finditer(text):
+        harmless = _merged(m.span() for form in allowed for m in form.finditer(run[0]))
+        at, found = 0, []
+        for begin, end in chain(harmless, [(len(run[0]), len(run[0]))]):
+            for place, part in _parts(run[0][at:begin]) if begin - at >= WINDOW else ():
+                limit = next((bits for form, bits in CLASSES if form.fullmatch(part)), None)
+                if limit is not None:
+                    place += run.start() + at
+                    found += [(place + a, place + b) for a, b in random_stretches(part, limit)]
+            at = end
+        yield from _merged(found)
+
+
 def secret_spans(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each secret by start, then kind; random strings inside a known form count once."""
     found = []
@@ -80,17 +135,12 @@ def secret_spans(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[t
     found += [("hex", *m.span()) for m in HEX_NUMBER.finditer(text)]
     known = sorted(found, key=lambda s: s[1])
     place, covered = 0, 0
-    for m in CANDIDATE.finditer(text):
-        limit = next((bits for form, bits in CLASSES if form.fullmatch(m[0])), None)
-        if limit is None or any(form.fullmatch(m[0]) for form in allowed):
-            continue
-        for begin, end in random_stretches(m[0], limit):
-            begin, end = begin + m.start(), end + m.start()
-            while place < len(known) and known[place][1] <= begin:
-                covered = max(covered, known[place][2])
-                place += 1
-            if end > covered:
-                found.append(("entropy", begin, end))
+    for begin, end in random_spans(text, allowed):
+        while place < len(known) and known[place][1] <= begin:
+            covered = max(covered, known[place][2])
+            place += 1
+        if end > covered:
+            found.append(("entropy", begin, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -63,6 +63,20 @@ def test_entropy_finds_unknown_forms_and_passes_over_allowed_ones():
         assert secret_spans(harmless) == []
 
 
+def test_values_beside_names_paths_and_allowed_parts():
+    lower, upper = "k3j9x7q2m5v8b1n4z6c0", "K3J9X7Q2M5V8B1N4Z6C0"
+    uuid = "123e4567-e89b-12d3-a456-426614174000"
+    for before, value in (
+        ("sid=", lower), ("hooks/", lower), ("AUTH=", upper), ("Hooks/v1/", upper), ("docs/example/", lower), ("docs/example/", RANDOM_VALUE),
+        (f"users/{uuid}/", lower), ("a/b=", "k3j9x7-q2m5v8-b1n4z6c0"),
+    ):
+        text = f"see {before}{value} now"
+        spans = secret_spans(text)
+        assert spans and any(a <= 4 + len(before) and b == len(text) - 4 for _, a, b in spans), text
+    for harmless in (f"users/{uuid}", f"id={uuid}", "blog/2024/top-10-ways-to-improve-your-garden", f"docs/EXAMPLE{RANDOM_VALUE}", "a/sha384-" + "q7Zp/2Lx" * 8):
+        assert secret_spans(harmless) == [], harmless
+
+
 def test_redaction(spark):
     rows = [(1, "a token=abcdefgh b", 18, "x"), (2, None, None, "y"), (3, "plain", 5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, source string")
