@@ -1,9 +1,11 @@
 """License notices by ordered signature rules.
 
-Each license family has a keyword, a name pattern and a label.  Its name is
-set into phrases that grant, declare or mention a license, from the most to
-the least telling.  This gives several hundred regular expressions over the
-text's lower-cased words.  A rule runs only where its keyword occurs.  Of
+Each license family has a label, an SPDX identifier, a name pattern and
+keywords.  Its name is set into phrases that grant, declare or mention a
+license, from the most to the least telling; the identifier, often a common
+word, only into phrases that can mean nothing else.  This gives several
+hundred regular expressions over the text's lower-cased words.  A rule runs
+only where its phrase's cue and one of its keywords occur.  Of
 detections that lie inside one another the widest stays, and of others that
 overlap the one of the more telling phrase.
 
@@ -18,93 +20,108 @@ from pyspark.sql import functions as F
 #: Phrases whose bare occurrence names a license, and their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, keyword and name pattern; punctuation in names is a space here.
+#: Label, SPDX identifier, keywords and name pattern.  Punctuation is a space here.  Each form of a name has one of the
+#: keywords, at the start of a word.
 FAMILIES = (
-    ("0bsd", "bsd", "(0 clause bsd|0bsd|zero clause bsd)( license)?"),
-    ("afl-3.0", "academic", "academic free license( version)? v?3 0"),
-    ("agpl-3.0", "affero", "gnu affero general public license(,? version| v)? ?3( 0)?( or later)?"),
-    ("apache-1.1", "apache", "apache( software)? license( version)? v?1 1"),
-    ("apache-2.0", "apache", "apache( software)? license( version)? v?2( 0)?"),
-    ("artistic-1.0", "artistic", "artistic license( version)? v?1 0"),
-    ("artistic-2.0", "artistic", "artistic license( version)? v?2 0"),
-    ("bsd-2-clause", "bsd", "(2 clause|simplified|freebsd) bsd( license)?"),
-    ("bsd-3-clause", "bsd", "(3 clause|new|modified|revised) bsd( license)?"),
-    ("bsd-4-clause", "bsd", "(4 clause|original|old) bsd( license)?"),
-    ("bsd", "bsd", "bsd( style)? license"),
-    ("bsl-1.0", "boost", "boost software license( version)?( v?1 0)?"),
-    ("busl-1.1", "business", "business source license( version)?( v?1 1)?"),
-    ("bzip2", "bzip2", "bzip2 license"),
-    ("cc-by-3.0", "cc", "(cc by|creative commons attribution) 3 0"),
-    ("cc-by-4.0", "cc", "(cc by|creative commons attribution) 4 0( international)?"),
-    ("cc-by-nc-3.0", "cc", "cc by nc 3 0"),
-    ("cc-by-nc-4.0", "cc", "cc by nc 4 0( international)?"),
-    ("cc-by-nc-nd-4.0", "cc", "cc by nc nd 4 0( international)?"),
-    ("cc-by-nc-sa-4.0", "cc", "cc by nc sa 4 0( international)?"),
-    ("cc-by-nd-4.0", "cc", "cc by nd 4 0( international)?"),
-    ("cc-by-sa-3.0", "cc", "cc by sa 3 0"),
-    ("cc-by-sa-4.0", "cc", "cc by sa 4 0( international)?"),
-    ("cc0-1.0", "cc0", "cc0( 1 0)?( universal)?"),
-    ("cc", "creative", "creative commons( public)? license"),
-    ("cddl-1.0", "common", "common development and distribution license( version)?( v?1 [01])?"),
-    ("cecill-2.1", "cecill", "cecill( free software)? license( agreement)?( version)?( v?2 1)?"),
-    ("cpl-1.0", "common", "common public license( version)?( v?1 0)?"),
-    ("ecl-2.0", "educational", "educational community license( version)?( v?2 0)?"),
-    ("epl-1.0", "eclipse", "eclipse public license( version)? v?1 0"),
-    ("epl-2.0", "eclipse", "eclipse public license( version)?( v?2 0)?"),
-    ("eupl-1.2", "european", "european union public licen[cs]e( version)?( v?1 [12])?"),
-    ("fsl-1.1", "functional", "functional source license( version)?( v?1 1)?"),
-    ("gfdl-1.3", "documentation", "gnu free documentation license( version)?( v?1 [23])?"),
-    ("gpl-2.0", "general", "(gnu )?general public license( version| v)? ?2( 0)?( or later| only)?"),
-    ("gpl-3.0", "general", "(gnu )?general public license( version| v)? ?3( 0)?( or later| only)?"),
-    ("isc", "isc", "isc license"),
-    ("lgpl-2.1", "lesser", "(gnu )?lesser general public license( version| v)? ?2 1( or later| only)?"),
-    ("lgpl-3.0", "lesser", "(gnu )?lesser general public license( version| v)? ?3( 0)?( or later| only)?"),
-    ("lppl-1.3c", "latex", "latex project public license( version)?( v?1 3c?)?"),
-    ("mit-0", "attribution", "mit no attribution( license)?"),
-    ("mit", "mit", "(mit|expat|x11) license"),
-    ("mpl-1.1", "mozilla", "mozilla public license( version)? v?1 1"),
-    ("mpl-2.0", "mozilla", "mozilla public license( version)?( v?2 0)?"),
-    ("ms-pl", "microsoft", "microsoft public license"),
-    ("ncsa", "illinois", "university of illinois( ncsa)? open source license"),
-    ("odbl-1.0", "database", "open database license( version)?( v?1 0)?"),
-    ("ofl-1.1", "font", "(sil )?open font license( version)?( v?1 1)?"),
-    ("openssl", "openssl", "openssl license"),
-    ("osl-3.0", "open", "open software license( version)? v?3 0"),
-    ("php-3.01", "php", "php license( version)?( v?3 01)?"),
-    ("postgresql", "postgresql", "postgresql license"),
-    ("psf-2.0", "python", "python software foundation license( version)?( v?2)?"),
-    ("sspl-1.0", "server", "server side public license( version)?( v?1)?"),
-    ("unlicense", "unlicense", "(the )?unlicense"),
-    ("upl-1.0", "universal", "universal permissive license( version)?( v?1 0)?"),
-    ("w3c", "w3c", "w3c software( notice and)? license"),
-    ("wtfpl", "wtfpl", "wtfpl( version 2)?"),
-    ("zlib", "zlib", "zlib( libpng)? license"),
-    ("zpl-2.1", "zope", "zope public license( version)?( v?2 1)?"),
+    ("0bsd", "0bsd", "0bsd|bsd", "(0 clause bsd|0bsd|zero clause bsd|bsd (0|zero) clause)( license)?"),
+    ("afl-3.0", "afl 3 0", "academic free", "academic free license( version)? v?3 0"),
+    ("agpl-3.0", "agpl 3 0( only| or later)?", "affero|agpl", "(gnu )?(affero general public license|agpl)( version| v)? ?3( 0)?( only| or later)?"),
+    ("apache-1.1", "apache 1 1", "apache", "apache( software)? license( version)? v?1 1"),
+    ("apache-2.0", "apache 2 0", "apache", "(apache( software)? license( version)? v?2( 0)?|apache( version)? v?2( 0)? license)"),
+    ("artistic-1.0", "artistic 1 0", "artistic", "artistic license( version)? v?1 0"),
+    ("artistic-2.0", "artistic 2 0", "artistic", "artistic license( version)? v?2 0"),
+    ("bsd-2-clause", "bsd 2 clause", "bsd", "((2 clause|simplified|freebsd) bsd|bsd 2 clause)( license)?"),
+    ("bsd-3-clause", "bsd 3 clause", "bsd", "((3 clause|new|modified|revised) bsd|bsd 3 clause)( license)?"),
+    ("bsd-4-clause", "bsd 4 clause", "bsd", "((4 clause|original|old) bsd|bsd 4 clause)( license)?"),
+    ("bsd", "", "bsd", "bsd( style)? license"),
+    ("bsl-1.0", "bsl 1 0", "boost software", "boost software license( version)?( v?1 0)?"),
+    ("busl-1.1", "busl 1 1", "business source", "business source license( version)?( v?1 1)?"),
+    ("bzip2", "bzip2 1 0 [56]", "bzip2", "bzip2 license"),
+    ("cc-by-3.0", "cc by 3 0", "cc by|creative commons", "(cc by|creative commons attribution) 3 0"),
+    ("cc-by-4.0", "cc by 4 0", "cc by|creative commons", "(cc by|creative commons attribution) 4 0( international)?"),
+    ("cc-by-nc-3.0", "cc by nc 3 0", "cc by", "cc by nc 3 0"),
+    ("cc-by-nc-4.0", "cc by nc 4 0", "cc by", "cc by nc 4 0( international)?"),
+    ("cc-by-nc-nd-4.0", "cc by nc nd 4 0", "cc by", "cc by nc nd 4 0( international)?"),
+    ("cc-by-nc-sa-4.0", "cc by nc sa 4 0", "cc by", "cc by nc sa 4 0( international)?"),
+    ("cc-by-nd-4.0", "cc by nd 4 0", "cc by", "cc by nd 4 0( international)?"),
+    ("cc-by-sa-3.0", "cc by sa 3 0", "cc by", "cc by sa 3 0"),
+    ("cc-by-sa-4.0", "cc by sa 4 0", "cc by", "cc by sa 4 0( international)?"),
+    ("cc0-1.0", "cc0 1 0", "cc0", "cc0( 1 0)?( universal)?"),
+    ("cc", "", "creative commons", "creative commons( public)? license"),
+    ("cddl-1.0", "cddl 1 [01]", "common development", "common development and distribution license( version)?( v?1 [01])?"),
+    ("cecill-2.1", "cecill 2 1", "cecill", "cecill( free software)? license( agreement)?( version)?( v?2 1)?"),
+    ("cpl-1.0", "cpl 1 0", "common public", "common public license( version)?( v?1 0)?"),
+    ("ecl-2.0", "ecl 2 0", "educational community", "educational community license( version)?( v?2 0)?"),
+    ("epl-1.0", "epl 1 0", "eclipse public", "eclipse public license( version)? v?1 0"),
+    ("epl-2.0", "epl 2 0", "eclipse public", "eclipse public license( version)?( v?2 0)?"),
+    ("eupl-1.2", "eupl 1 [12]", "european union public", "european union public licen[cs]e( version)?( v?1 [12])?"),
+    ("fsl-1.1", "fsl 1 1( mit| alv2)?", "functional source", "functional source license( version)?( v?1 1)?"),
+    ("gfdl-1.3", "gfdl 1 [23]( only| or later)?", "gnu free documentation", "gnu free documentation license( version)?( v?1 [23])?"),
+    ("gpl-2.0", "gpl 2 0( only| or later)?", "general public|gpl", "(gnu )?(general public license|gpl)( version| v)? ?2( 0)?( or later| only)?"),
+    ("gpl-3.0", "gpl 3 0( only| or later)?", "general public|gpl", "(gnu )?(general public license|gpl)( version| v)? ?3( 0)?( or later| only)?"),
+    ("isc", "isc", "isc license", "isc license"),
+    ("lgpl-2.1", "lgpl 2 1( only| or later)?", "lesser general|lgpl", "(gnu )?(lesser general public license|lgpl)( version| v)? ?2 1( or later| only)?"),
+    ("lgpl-3.0", "lgpl 3 0( only| or later)?", "lesser general|lgpl", "(gnu )?(lesser general public license|lgpl)( version| v)? ?3( 0)?( or later| only)?"),
+    ("lppl-1.3c", "lppl 1 3c", "latex project", "latex project public license( version)?( v?1 3c?)?"),
+    ("mit-0", "mit 0", "mit no attribution", "mit no attribution( license)?"),
+    ("mit", "mit", "mit license|expat license|x11 license", "(mit|expat|x11) license"),
+    ("mpl-1.1", "mpl 1 1", "mozilla public", "mozilla public license( version)? v?1 1"),
+    ("mpl-2.0", "mpl 2 0", "mozilla public|mpl", "(mozilla public license( version)?( v?2 0)?|mpl( version)? v?2 0)"),
+    ("ms-pl", "ms pl", "microsoft public", "microsoft public license"),
+    ("ncsa", "ncsa", "university of illinois", "university of illinois( ncsa)? open source license"),
+    ("odbl-1.0", "odbl 1 0", "open database", "open database license( version)?( v?1 0)?"),
+    ("ofl-1.1", "ofl 1 1", "open font", "(sil )?open font license( version)?( v?1 1)?"),
+    ("openssl", "openssl", "openssl license", "openssl license"),
+    ("osl-3.0", "osl 3 0", "open software", "open software license( version)? v?3 0"),
+    ("php-3.01", "php 3 01", "php license", "php license( version)?( v?3 01)?"),
+    ("postgresql", "postgresql", "postgresql license", "postgresql license"),
+    ("psf-2.0", "psf 2 0", "python software", "python software foundation license( version)?( v?2)?"),
+    ("sspl-1.0", "sspl 1 0", "server side public", "server side public license( version)?( v?1)?"),
+    ("unlicense", "unlicense", "unlicense", "(the )?unlicense"),
+    ("upl-1.0", "upl 1 0", "universal permissive", "universal permissive license( version)?( v?1 0)?"),
+    ("w3c", "w3c", "w3c software", "w3c software( notice and)? license"),
+    ("wtfpl", "wtfpl", "wtfpl", "wtfpl( version 2)?"),
+    ("zlib", "zlib", "zlib", "zlib( libpng)? license"),
+    ("zpl-2.1", "zpl 2 1", "zope public", "zope public license( version)?( v?2 1)?"),
 )
 
-#: Phrases around a name, the most telling first, with the certainty they give.
+#: Phrases around a name, the most telling first, with a cue that each form of them has, and the certainty they give.
 PHRASES = (
-    (r"spdx license identifier {}", 0.99),
-    (r"(?:re)?licensed under (?:the )?(?:terms of (?:the )?)?{}", 0.97),
-    (r"(?:released|distributed|published|provided|available|made available) under (?:the )?(?:terms of (?:the )?)?{}", 0.95),
-    (r"(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?{}", 0.9),
-    (r"{} (?:applies|agreement|notice)", 0.8),
-    (r"{}", 0.6),
+    (r"spdx license identifier {}", "spdx license identifier ", 0.99),
+    (r"(?:re)?licensed under (?:the )?(?:terms of (?:the )?)?{}", "licensed under ", 0.97),
+    (r"(?:released|distributed|published|provided|available|made available) under (?:the )?(?:terms of (?:the )?)?{}", " under ", 0.95),
+    (r"(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?{}", " ", 0.9),
+    (r"{} (?:applies|agreement|notice)", " ", 0.8),
+    (r"{}", " ", 0.6),
 )
+#: So many of the phrases take identifiers too.
+IDENTIFIER_PHRASES = 2
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: A text without these has no notice.
-_GATE = r"(?i)licen[cs]e|wtfpl|cc0|cc.by|0bsd|bsd"
+#: A text without these has no notice: the names' keywords, and the cues of phrases that take identifiers.
+_HINTS = sorted({k for _, _, keywords, _ in FAMILIES for k in keywords.split("|")} | {"spdx", "licensed", "relicensed"})
+_GATE = f"(?i)(?<![^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F])(?:{'|'.join(_HINTS).replace(' ', _NOT_WORD)})"
 
+#: What stands before a later license of an SPDX expression, as in ``MIT OR Apache-2.0``; an exception may follow a
+#: license.  Written out for up to three licenses, since a look-behind takes no repeated groups.
+_ONE_MORE = f"(?:(?:{'|'.join(i for _, i, _, _ in FAMILIES if i)})(?: with .{{1,60}})? (?:or|and) )"
+_JOINED = f"{_ONE_MORE}?{_ONE_MORE}?{_ONE_MORE}"
 
-def signature_rules() -> list[tuple[int, str, str, str, float]]:
-    """``(priority, label, keyword, pattern, certainty)``, the most telling rules first."""
+
+def signature_rules() -> list[tuple[int, str, str, list[str], str, float]]:
+    """``(priority, label, cue, keywords, pattern, certainty)``, the most telling rules first."""
     rules = []
-    for place, (phrase, certainty) in enumerate(PHRASES):
-        for label, keyword, name in FAMILIES:
-            pattern = f"(?<= ){phrase.format(f'(?:{name})')}(?= )"
-            rules.append((place, label, keyword, pattern, certainty))
+    for place, (phrase, cue, certainty) in enumerate(PHRASES):
+        for label, identifier, keywords, name in FAMILIES:
+            starts = [f" {k}" for k in keywords.split("|")]
+            if identifier and place < IDENTIFIER_PHRASES:
+                name = f"{name}|{identifier}"
+                starts.append(f" {identifier.split()[0]}")
+            pattern = phrase.format(f"(?:{name})")
+            if identifier and place == 0:
+                pattern = f"(?:{pattern}|(?<= (?:or|and) )(?=(?:{identifier}) )(?<= spdx license identifier {_JOINED})(?:{identifier}))"
+            rules.append((place, label, cue, starts, f"(?<= ){pattern}(?= )", certainty))
     return rules
 
 
@@ -128,7 +145,7 @@ _PLACES = """
 #: Detections by start, the widest first; one that ends inside an earlier one goes, as does one that overlaps a more telling one.
 _RESOLVED = """
     aggregate(
-        array_sort(flatten(transform(filter(rules, rule -> contains(words, rule.keyword)), rule -> {places}))),
+        array_sort(flatten(transform(filter(rules, rule -> contains(words, rule.cue) AND exists(rule.keywords, keyword -> contains(words, keyword))), rule -> {places}))),
         named_struct('reach', 0, 'priority', 99, 'kept', CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, label: STRING, certainty: DOUBLE>>)),
         (so_far, next) -> IF(
             -next.back > so_far.reach AND (next.start >= so_far.reach OR next.priority < so_far.priority),
@@ -137,6 +154,7 @@ _RESOLVED = """
             so_far),
         so_far -> so_far.kept)
 """.format(places=_PLACES)
+_NONE = "CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, label: STRING, certainty: DOUBLE>>)"
 
 
 def with_licenses(docs: DataFrame) -> DataFrame:
@@ -149,12 +167,12 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     lower = F.translate(F.regexp_replace("text", _NOT_WORD, " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.when(F.regexp_like("text", F.lit(_GATE)), F.concat(F.lit(" "), F.trim(lower), F.lit(" ")))
     rules = F.array(*[
-        F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(f" {k} ").alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(c).alias("certainty"))
-        for p, label, k, pattern, c in signature_rules()
+        F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(cue).alias("cue"), F.array(*map(F.lit, k)).alias("keywords"), F.lit(pattern).alias("pattern"), F.lit(c).alias("certainty"))
+        for p, label, cue, k, pattern, c in signature_rules()
     ])
     found = docs.select("doc_id", "text", words.alias("words")).withColumn("rules", F.when(F.col("words").isNotNull(), rules))
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    return found.select("doc_id", n_words.alias("n_words"), "words", F.expr(f"CASE WHEN words IS NOT NULL THEN {_RESOLVED} END").alias("licenses"))
+    return found.select("doc_id", n_words.alias("n_words"), "words", F.expr(f"CASE WHEN words IS NOT NULL THEN {_RESOLVED} ELSE {_NONE} END").alias("licenses"))
 
 
 def _spaces(text: Column) -> Column:
@@ -173,7 +191,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
         lasts.append(F.when(held, F.col("n_words") - after - len(phrase.split())))
         labels.append(F.when(held, F.lit(label)))
     base = F.array_sort(F.array_compact(F.array(*labels)))
-    found = F.coalesce("licenses", F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, label: STRING, certainty: DOUBLE>>)"))
+    found = F.col("licenses")
     certainty = F.coalesce(F.array_max(F.transform(found, lambda d: d["certainty"])), F.lit(0.0))
     n_base = sum(counts).cast("long")
     return docs.select(

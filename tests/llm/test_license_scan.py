@@ -1,8 +1,9 @@
 """Bare phrases against a plain word search, and how overlapping detections are settled."""
 
 import re
+from itertools import product
 
-from clickpath.llm.license_scan import license_report, signature_rules, with_licenses
+from clickpath.llm.license_scan import FAMILIES, license_report, signature_rules, with_licenses
 
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 TEXTS = [
@@ -42,3 +43,54 @@ def test_the_widest_and_most_telling_detection_stays(spark):
         spans = [(d.start, d.end) for d in row.licenses]
         assert spans == sorted(spans) and all(row.words[b - 1] != " " for _, b in spans)
     assert with_licenses(docs.limit(0)).count() == 0 and len(signature_rules()) > 300
+
+
+def forms(pattern):
+    """All strings that a pattern of groups, ``|``, ``?`` and ``[..]`` matches."""
+    pattern, found, options, i = f"({pattern})", [], [[]], 1
+    while i < len(pattern) - 1:
+        if pattern[i] == "|":
+            options.append([])
+            i += 1
+            continue
+        end = i + 1
+        if pattern[i] == "[":
+            end = pattern.index("]", i) + 1
+            items = list(pattern[i + 1 : end - 1])
+        elif pattern[i] == "(":
+            while pattern[i:end].count("(") != pattern[i:end].count(")"):
+                end += 1
+            items = forms(pattern[i + 1 : end - 1])
+        else:
+            items = [pattern[i]]
+        if pattern[end] == "?":
+            items, end = [*items, ""], end + 1
+        options[-1].append(items)
+        i = end
+    for option in options:
+        found += map("".join, product(*option))
+    return found
+
+
+def test_every_form_of_every_name_and_identifier_is_found(spark):
+    texts = [(label, form.upper()) for label, _, _, name in FAMILIES for form in forms(name)]
+    texts += [(label, f"SPDX-License-Identifier: {form}") for label, identifier, _, _ in FAMILIES if identifier for form in forms(identifier)]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string").repartition(8)
+    got = {r.doc_id: [d.label for d in r.licenses] for r in with_licenses(docs).collect()}
+    assert [(t, got[i]) for i, (label, t) in enumerate(texts) if label not in got[i]] == []
+
+
+def test_identifiers_and_short_forms(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["mit", "apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR BSD-3-Clause": ["gpl-2.0", "bsd-3-clause"],
+        "BSD 3-Clause License": ["bsd-3-clause"],
+        "GNU GPL v3": ["gpl-3.0"],
+        "Licensed under MIT": ["mit"],
+        "Licensed under the Creative Commons Attribution 4.0 International License": ["cc-by-4.0"],
+        "Creative Commons Attribution 4.0": ["cc-by-4.0"],
+        "er kam mit isc und zlib": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text AS doc_id", "text")
+    assert {r.doc_id: [d.label for d in r.licenses] for r in with_licenses(docs).collect()} == texts
