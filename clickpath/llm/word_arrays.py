@@ -59,14 +59,15 @@ class WordBlock:
 
     ``starts``/``ends`` are byte positions in ``data``; words
     ``first[i]:first[i + 1]`` belong to text ``i``, which begins at byte
-    ``text_start[i]``.
+    ``text_start[i]``.  ``is_word`` tells for each byte whether it belongs to
+    a word; the line feed never does.
     """
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], is_word: np.ndarray = IS_WORD):
         self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
         self.text_start = np.concatenate(([0], np.cumsum(lengths)))
-        in_word = IS_WORD[self.data]
+        in_word = is_word[self.data]
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         if len(in_word) and in_word[0]:
             edges = np.concatenate(([0], edges))
