@@ -47,11 +47,11 @@ DENSE_PAIRS = TILE * TILE // 16
 #: Size of the bitmap of frequent phrases without such a number, as a power of two.
 BITMAP_POWER = 25
 #: Words or pairs that a task holds before it counts them.
-HELD = 1 << 22
+HELD = 1 << 20
 #: Places of the corpus in one stored row; the longest phrase from the last of them reaches into the overlap.
 ROW_PLACES = 512
 #: Rows looked at together.
-SLICE_ROWS = 2048
+SLICE_ROWS = 512
 BREAK = -1
 
 _ENDS_PIECE = np.zeros(256, bool)
@@ -156,7 +156,7 @@ def _count_words(batches: Batches) -> Batches:
     )
 
 
-_STORED = "places array<long>, seen array<struct<code: long, lang: string, word: string>>"
+_STORED = "places binary, seen array<struct<code: long, lang: string, word: string>>"
 _SEEN = pa.list_(pa.struct([("code", pa.int64()), ("lang", pa.string()), ("word", pa.string())]))
 
 
@@ -183,9 +183,8 @@ def _store_numbers(numbers: Numbers) -> Callable[[Batches], Batches]:
                 {"code": code, "lang": languages[text], "word": block.data[start:end].tobytes().lower().decode()}
                 for code, text, start, end in zip(new.tolist(), texts.tolist(), block.starts[at].tolist(), block.ends[at].tolist())
             ]
-            offsets = np.arange(rows + 1, dtype=np.int32) * places.shape[1]
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(offsets), pa.array(places.ravel())), pa.array([seen, *[None] * (rows - 1)], _SEEN)],
+                [pa.array([row.tobytes() for row in places], pa.binary()), pa.array([seen, *[None] * (rows - 1)], _SEEN)],
                 names=["places", "seen"],
             )
 
@@ -244,9 +243,10 @@ def _count_pairs(lengths: list[Numbers]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         held, size = [], 0
         for batch in batches:
-            places = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
-            for begin in range(0, len(places), SLICE_ROWS):
-                held.append(_neighbours(places[begin : begin + SLICE_ROWS], lengths))
+            for begin in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.column(0).slice(begin, SLICE_ROWS).to_pylist()
+                places = np.frombuffer(b"".join(rows), np.int64).reshape(len(rows), -1)
+                held.append(_neighbours(places, lengths))
                 size += len(held[-1][0])
                 if size >= HELD:
                     yield from counted(held)
