@@ -120,73 +120,73 @@ def number_phrases(frequent: DataFrame) -> Numbers:
     return Numbers(hashes[order], ranks[order], bitmap)
 
 
-def _language_blocks(batches: Batches) -> Iterator[tuple[list[str], WordBlock, np.ndarray]]:
+def _language_blocks(batches: Batches) -> Iterator[tuple[pa.Array, WordBlock, np.ndarray]]:
     """Blocks of texts with their languages and a hash of each word within its language."""
     for batch in batches:
-        languages = batch.column(0).to_pylist()
         for begin, end, texts in text_blocks(batch.column(1)):
+            languages = batch.column(0).slice(begin, end - begin)
             block = WordBlock(texts, _IS_WORD)
-            salts = np.array([xxh64_intdigest(x) for x in languages[begin:end]], np.uint64)
-            yield languages[begin:end], block, mix(block.word_hashes(lower=True) ^ np.repeat(salts, block.counts))
+            salts = np.array([xxh64_intdigest(x) for x in languages.to_pylist()], np.uint64)
+            yield languages, block, mix(block.word_hashes(lower=True) ^ np.repeat(salts, block.counts))
+
+
+_COUNTED = "lang string, hash long, word string, n long"
+
+
+def _as_counts(languages: pa.Array, hashes: pa.Array, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([languages, hashes, words, pa.array(counts, pa.int64())], names=["lang", "hash", "word", "n"])
+
+
+def _distinct_words(languages: pa.Array, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    found, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+    data = data.lower()  # bytes: only A-Z change
+    words = [data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    return _as_counts(languages.take(pa.array(first)), pa.array(found.view(np.int64)), pa.array(words, pa.binary()).view(pa.string()), counts)
 
 
 def _count_words(batches: Batches) -> Batches:
-    """Counts by word hash, and the number of all words by language."""
+    """Counts of words, and with neither hash nor word the number of all words of a language."""
     totals: Counter[str] = Counter()
-    held, size = [], 0
+    held, words, size = [], 0, 0
 
     def counted() -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate([*held, np.empty(0, np.uint64)]), return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.nulls(len(hashes), pa.string()), pa.array(hashes.view(np.int64)), pa.array(counts)], names=["lang", "hash", "n"]
+        languages, hashes, data, starts, ends = zip(*held)
+        return _distinct_words(
+            pa.concat_arrays(languages), np.concatenate(hashes), b"".join(data), np.concatenate(starts), np.concatenate(ends)
         )
 
     for languages, block, hashes in _language_blocks(batches):
-        for language, count in zip(languages, block.counts.tolist()):
+        for language, count in zip(languages.to_pylist(), block.counts.tolist()):
             totals[language] += count
-        held.append(hashes)
-        size += len(hashes)
-        if size >= HELD:
+        of_words = languages.take(pa.array(np.repeat(np.arange(len(languages)), block.counts)))
+        held.append((of_words, hashes, block.data.tobytes(), block.starts + size, block.ends + size))
+        words, size = words + len(hashes), size + len(block.data)
+        if words >= HELD:
             yield counted()
-            held, size = [], 0
-    yield counted()
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())],
-        names=["lang", "hash", "n"],
-    )
-
+            held, words, size = [], 0, 0
+    if held:
+        yield counted()
+    none = pa.nulls(len(totals))
+    yield _as_counts(pa.array(list(totals), pa.string()), none.cast(pa.int64()), none.cast(pa.string()), list(totals.values()))
 
-_STORED = "places binary, seen array<struct<code: long, lang: string, word: string>>"
-_SEEN = pa.list_(pa.struct([("code", pa.int64()), ("lang", pa.string()), ("word", pa.string())]))
 
-
-def _store_numbers(numbers: Numbers) -> Callable[[Batches], Batches]:
-    """The corpus as rows of word numbers with ``BREAK`` between pieces, and the words that a task meets first."""
+def _store_numbers(numbers: Numbers, longest: int) -> Callable[[Batches], Batches]:
+    """The corpus as rows of word numbers, with ``BREAK`` between pieces."""
 
     def run(batches: Batches) -> Batches:
-        known = np.empty(0, np.int64)
-        for languages, block, hashes in _language_blocks(batches):
-            codes = numbers.of(hashes)
+        for _, block, hashes in _language_blocks(batches):
+            if not len(hashes):
+                continue
             split = np.concatenate(([0], np.cumsum(_ENDS_PIECE[block.data], dtype=np.int64)))
-            after = np.concatenate(([0], np.cumsum(split[block.starts[1:]] > split[block.ends[:-1]])))[: len(codes)]
-            rows = 1 + (len(codes) + int(after[-1]) if len(codes) else 0) // ROW_PLACES
-            places = np.full(rows * ROW_PLACES + LONGEST - 1, BREAK, np.int64)
-            places[np.arange(len(codes)) + after] = codes
-            places = np.lib.stride_tricks.sliding_window_view(places, ROW_PLACES + LONGEST - 1)[::ROW_PLACES]
-
-            new, at = np.unique(codes, return_index=True)
-            fresh = (new != BREAK) & ~np.isin(new, known)
-            new, at = new[fresh], at[fresh]
-            known = np.concatenate((known if len(known) < RANKED else known[:0], new))
-            texts = np.searchsorted(block.first, at, "right") - 1
-            seen = [
-                {"code": code, "lang": languages[text], "word": block.data[start:end].tobytes().lower().decode()}
-                for code, text, start, end in zip(new.tolist(), texts.tolist(), block.starts[at].tolist(), block.ends[at].tolist())
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([row.tobytes() for row in places], pa.binary()), pa.array([seen, *[None] * (rows - 1)], _SEEN)],
-                names=["places", "seen"],
-            )
+            at = np.arange(len(hashes))
+            at[1:] += np.cumsum(split[block.starts[1:]] > split[block.ends[:-1]])
+            rows = 1 + at[-1] // ROW_PLACES
+            places = np.full(rows * ROW_PLACES + longest - 1, BREAK, np.int64)
+            places[at] = numbers.of(hashes)
+            width = (ROW_PLACES + longest - 1) * places.itemsize
+            data, step = places.tobytes(), ROW_PLACES * places.itemsize
+            parts = [data[begin : begin + width] for begin in range(0, rows * step, step)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["places"])
 
     return run
 
@@ -275,20 +275,19 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least_count: int =
     the phrase without its last and its first word.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)), "text")
-    counted = texts.mapInArrow(_count_words, "lang string, hash long, n long").groupBy("lang", "hash").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(_count_words, _COUNTED).groupBy("lang", "hash", "word").agg(F.sum("n").alias("n"))
     counted = materialize(counted.filter((F.col("n") >= least_count) | F.col("hash").isNull()), "collocation_words")
-    totals, words = counted.filter("hash IS NULL").select("lang", "n"), counted.filter("hash IS NOT NULL").select("hash", "n")
+    totals, words = counted.filter("hash IS NULL").select("lang", "n"), counted.filter("hash IS NOT NULL")
     numbers = number_phrases(words)
-    corpus = materialize(texts.mapInArrow(_store_numbers(numbers), _STORED), "collocation_corpus")
-    seen = corpus.filter("seen IS NOT NULL").select(F.inline("seen")).distinct()
+    corpus = materialize(texts.mapInArrow(_store_numbers(numbers, longest), "places binary"), "collocation_corpus")
     none = F.array().cast("array<long>")
-    phrases = words.withColumn("code", _code(numbers)).join(seen, "code").select(
-        "code", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("n").alias("a"),
+    phrases = words.select(
+        _code(numbers).alias("code"), "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("n").alias("a"),
         none.alias("firsts"), none.alias("rests"),
     )
     found, lengths = [materialize(phrases, "collocation_phrases")], []
     for _ in range(longest - 1):
-        pairs = corpus.select("places").mapInArrow(_count_pairs(lengths), "left long, right long, n long")
+        pairs = corpus.mapInArrow(_count_pairs(lengths), "left long, right long, n long")
         pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
         pairs = materialize(pairs.withColumn("hash", F.arrow_udf(_pair_hashes, "long")("left", "right")), "collocation_pairs")
         numbers = number_phrases(pairs)
