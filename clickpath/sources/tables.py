@@ -81,6 +81,11 @@ def _file_schema(spark: SparkSession, path: str) -> StructType:
     return _FILE_SCHEMAS[key]
 
 
+def read_whole(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table or a catalog table with all its columns."""
+    return spark.table(path) if is_table_name(path) else spark.read.schema(_file_schema(spark, path)).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table or a catalog table and project it onto ``schema``.
 
@@ -90,7 +95,7 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     Only the declared columns are selected, which lets Spark prune the rest
     of the file at the scan.
     """
-    raw = spark.table(path) if is_table_name(path) else spark.read.schema(_file_schema(spark, path)).parquet(path)
+    raw = read_whole(spark, path)
     present = {f.name.lower() for f in raw.schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
