@@ -19,7 +19,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from clickpath.plans import (
-    accounts, activity, core, graphs, incremental, journey_jobs, models, paths, pipeline, purchases, quality,
+    accounts, activity, buyers, catalog, core, dwell, graphs, incremental, journey_jobs, models, outages, paths, pipeline,
+    purchases, quality,
 )
 from clickpath.streaming import jobs as streaming
 
@@ -108,6 +109,11 @@ JOBS = {
     "conversion_propensity": models.conversion_propensity,
     "device_behavior_clusters": models.device_behavior_clusters,
     "automated_device_detection": models.automated_device_detection,
+    "journey_catalog_table": catalog.journey_catalog_table,
+    "first_purchase_curve": buyers.first_purchase_curve,
+    "purchase_link_credit": buyers.purchase_link_credit,
+    "tracking_outages": outages.tracking_outages,
+    "step_dwell_by_platform": dwell.step_dwell_by_platform,
 }
 
 
