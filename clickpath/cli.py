@@ -4,7 +4,7 @@
     python -m clickpath run dashboard_funnel /data/tracking --show 20
     python -m clickpath run user_journey /data/tracking --write /data/out/journey
     python -m clickpath store journey /data/tracking /data/store/journey --until "2026-11-01 00:00:00"
-    python -m clickpath refresh journey /data/tracking /data/store/journey --since "2026-11-01 00:00:00"
+    python -m clickpath refresh journey /data/tracking /data/store/journey /data/store/journey-new --since "2026-11-01 00:00:00"
 
 On a cluster, submit it with ``spark-submit -m clickpath ...`` or call the
 job functions from your own application; the session of the environment is
@@ -126,14 +126,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding <table>.parquet for the six raw tables")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--write", help="write the result as Parquet to this path instead of printing")
-    for command, text in (("store", "build a keyed table from scratch"), ("refresh", "merge rows received after --since")):
+    for command, text in (("store", "build a table from scratch"), ("refresh", "bring a stored table up to date with rows received after --since")):
         p = sub.add_parser(command, help=text)
         p.add_argument("table", choices=["journey", "sessions"])
         p.add_argument("folder")
-        p.add_argument("store", help="path of the keyed table")
-        p.add_argument("--until", help="only rows received by this UTC time")
         if command == "refresh":
+            p.add_argument("stored", help="path of the table as it is")
             p.add_argument("--since", required=True, help="rows received after this UTC time are new")
+        p.add_argument("output", help="path to write to; nothing may exist there yet")
+        p.add_argument("--until", help="only rows received by this UTC time")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
@@ -142,12 +143,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("store", "refresh"):
         tables = pipeline.tables_in(spark, args.folder).as_of(args.until)
         if args.command == "store":
-            build = incremental.build_journey_table if args.table == "journey" else incremental.build_session_table
-            result = build(spark, tables, args.store)
+            result = (pipeline.user_journey if args.table == "journey" else pipeline.sessions)(spark, tables)
         else:
-            merge = incremental.refresh_journey if args.table == "journey" else incremental.merge_sessions
-            result = merge(spark, tables, args.store, args.since)
-        print(f"{args.store}: {result.count()} rows")
+            refresh = incremental.refresh_journey if args.table == "journey" else incremental.merge_sessions
+            result = refresh(spark, tables, spark.read.parquet(args.stored), args.since)
+        result.write.option("compression", "zstd").parquet(args.output)
+        print(f"{args.output}: {spark.read.parquet(args.output).count()} rows")
         return 0
     result = JOBS[args.job](spark, args.folder)
     if args.write:

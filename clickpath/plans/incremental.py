@@ -13,23 +13,25 @@ the *affected* sessions are
 
 Affected sessions are rebuilt from full history, but only from the devices
 that can hold their views (devices with a row carrying one of the ids, plus
-view rows without a device that carry one), and replaced whole in a keyed
-table; every other stored row stays.  The result equals a full rebuild,
-and merging the same rows again changes nothing.
+view rows without a device that carry one), and replace the stored rows of
+these sessions; every other stored row stays.  The result equals a full
+rebuild, and merging the same rows again changes nothing.  It is written
+whole to a place of its own, so readers of the old table aren't disturbed.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators import events as ev
-from clickpath.operators import journey as jn
 from clickpath.operators.repair import repair_sessions
 from clickpath.operators.sessions import build_sessions
 from clickpath.plans import pipeline as pl
 from clickpath.plans.core import output_path
-from clickpath.sources.stored import materialize, read_keyed, upsert_by_key, write_keyed
+from clickpath.sources.stored import materialize, merged, write_and_read
 from clickpath.sources.tables import TableLocations, read_raw
 
 SESSION_KEY = ["session_id"]
@@ -73,31 +75,16 @@ def sessions_for(spark: SparkSession, tables: TableLocations, ids: DataFrame) ->
     return materialize(found, "rebuilt_sessions")
 
 
-def build_session_table(spark: SparkSession, tables: TableLocations, store: str) -> DataFrame:
-    """Write the full session table to ``store`` as a keyed table."""
-    write_keyed(pl.sessions(spark, tables), store)
-    return read_keyed(spark, store, SESSION_KEY)
-
-
-def merge_sessions(spark: SparkSession, tables: TableLocations, store: str, since: str) -> DataFrame:
-    """Merge rows received after ``since`` (up to ``tables.received_until``) into the session table."""
+def merge_sessions(spark: SparkSession, tables: TableLocations, stored: DataFrame, since: str) -> DataFrame:
+    """The session table ``stored``, brought up to date with rows received after ``since`` (up to ``tables.received_until``)."""
     ids = materialize(affected_sessions(spark, tables, since), "affected_sessions")
-    upsert_by_key(sessions_for(spark, tables, ids), store, SESSION_KEY, replace=ids)
-    return read_keyed(spark, store, SESSION_KEY)
-
-
-def build_journey_table(spark: SparkSession, tables: TableLocations, store: str) -> DataFrame:
-    """Write the full journey to ``store`` as a table keyed by session."""
-    write_keyed(pl.user_journey(spark, tables), store)
-    return read_keyed(spark, store, SESSION_KEY).select(*jn.JOURNEY_COLUMNS)
+    return merged(stored, sessions_for(spark, tables, ids), SESSION_KEY, replace=ids)
 
 
-def refresh_journey(spark: SparkSession, tables: TableLocations, store: str, since: str) -> DataFrame:
-    """Replace the stored journey rows of sessions affected by rows received after ``since``."""
+def refresh_journey(spark: SparkSession, tables: TableLocations, stored: DataFrame, since: str) -> DataFrame:
+    """The journey ``stored``, with the sessions that rows received after ``since`` affect built anew."""
     ids = materialize(affected_sessions(spark, tables, since), "affected_sessions")
-    rows = pl.user_journey(spark, tables, session_table=sessions_for(spark, tables, ids))
-    upsert_by_key(rows, store, SESSION_KEY, replace=ids)
-    return read_keyed(spark, store, SESSION_KEY).select(*jn.JOURNEY_COLUMNS)
+    return merged(stored, pl.user_journey(spark, tables, session_table=sessions_for(spark, tables, ids)), SESSION_KEY, replace=ids)
 
 
 JOURNEY_CUTOFF = "2026-11-01 00:00:00"
@@ -110,9 +97,9 @@ def journey_incremental_refresh(
 ) -> DataFrame:
     """Store the journey as of ``cutoff``, then refresh it with every row received later."""
     tables = pl.tables_in(spark, folder)
-    store = output_path(spark, output, "journey_keyed", folder)
-    build_journey_table(spark, tables.as_of(cutoff), store)
-    return refresh_journey(spark, tables, store, cutoff)
+    store = output_path(spark, output, "journey_refresh", folder)
+    stored = write_and_read(pl.user_journey(spark, tables.as_of(cutoff)), os.path.join(store, "before"))
+    return write_and_read(refresh_journey(spark, tables, stored, cutoff), os.path.join(store, "after"))
 
 
 def session_table_merge(
@@ -120,8 +107,8 @@ def session_table_merge(
 ) -> DataFrame:
     """Build the session table from rows received by the first of ``batch_ends``, then merge each later range in turn."""
     tables = pl.tables_in(spark, folder)
-    store = output_path(spark, output, "sessions_keyed", folder)
-    build_session_table(spark, tables.as_of(batch_ends[0]), store)
-    for since, until in zip(batch_ends, (*batch_ends[1:], None)):
-        merge_sessions(spark, tables.as_of(until), store, since)
-    return read_keyed(spark, store, SESSION_KEY)
+    store = output_path(spark, output, "session_merges", folder)
+    stored = write_and_read(pl.sessions(spark, tables.as_of(batch_ends[0])), os.path.join(store, "0"))
+    for number, (since, until) in enumerate(zip(batch_ends, (*batch_ends[1:], None)), 1):
+        stored = write_and_read(merge_sessions(spark, tables.as_of(until), stored, since), os.path.join(store, str(number)))
+    return stored

@@ -35,6 +35,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` if it is missing, so that a table can be read before its first row is written."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+    return path
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df``."""
     spark = df.sparkSession
@@ -69,91 +76,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-#: A table with more batches than this is written anew as one.
-FOLD_BATCHES = 50
-
-
-def _batch_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Number and folder of each committed batch that still counts, oldest first.
-
-    A batch is a folder ``<number>-<kind>-<random>`` with a commit marker.
-    A ``full`` batch holds the whole table as of its number, so it replaces
-    every batch up to that number.
-    """
-    fs, hpath, jvm = _fs_and_path(spark, path)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, "*-*-*/_SUCCESS")) or []
-    batches = []
-    for status in found:
-        folder = status.getPath().getParent()
-        number, kind, _ = folder.getName().split("-")
-        batches.append((int(number), kind == "full", folder.toString()))
-    batches.sort()
-    fulls = [i for i, (_, full, _) in enumerate(batches) if full]
-    return [(number, folder) for number, _, folder in batches[fulls[-1] if fulls else 0:]]
-
-
-def last_batch(spark: SparkSession, path: str) -> int:
-    """The number of the newest committed batch; -1 when there is none."""
-    return max((number for number, _ in _batch_folders(spark, path)), default=-1)
-
+def merged(stored: DataFrame, updates: DataFrame, keys: list[str], replace: DataFrame | None = None) -> DataFrame:
+    """``stored`` with the rows of every key in ``replace`` exchanged for ``updates``.
 
-def batch_count(spark: SparkSession, path: str) -> int:
-    """How many batches a reader of the table opens."""
-    return len(_batch_folders(spark, path))
-
-
-def write_batch(df: DataFrame, path: str, number: int, full: bool = False) -> None:
-    """Add ``df`` to the table at ``path`` as one batch, all or nothing.
-
-    Each attempt writes a folder of its own, which counts only once Spark
-    has committed it.  A stopped attempt therefore changes nothing, and no
-    stored file is ever overwritten.  Folders of replaced batches stay; they
-    can be removed when no reader uses them any more.
+    A key in ``replace`` without updates is deleted, and a key may have
+    several rows.  ``replace`` must hold every key of ``updates``; by default
+    it is just those keys.  Keys are never NULL.  Write the result to another
+    place than ``stored`` was read from.
     """
-    kind = "full" if full else "part"
-    folder = os.path.join(path, f"{number}-{kind}-{uuid.uuid4().hex}")
-    df.write.option("compression", "zstd").parquet(folder)
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of the batches that count."""
-    return spark.read.parquet(*[folder for _, folder in _batch_folders(spark, path)])
+    gone = (updates if replace is None else replace).select(*keys)
+    return stored.join(gone, keys, "left_anti").select(*stored.columns).unionByName(updates)
 
 
-def write_keyed(df: DataFrame, path: str) -> None:
-    """Make ``df`` the whole content of the keyed table at ``path``."""
-    number = last_batch(df.sparkSession, path) + 1
-    write_batch(df.withColumns({"_batch": F.lit(number), "_is_key": F.lit(False)}), path, number, full=True)
-
-
-def upsert_by_key(updates: DataFrame, path: str, keys: list[str], replace: DataFrame | None = None) -> None:
-    """Insert or replace rows of the keyed table at ``path``.
-
-    Every stored row whose key is in ``replace`` is dropped and ``updates``
-    is inserted, so a key in ``replace`` without new rows is deleted, and a
-    key may carry several rows.  ``replace`` must hold every key of
-    ``updates``; by default it is just those keys.  Keys are never NULL.
-
-    The change is stored as one batch: its rows, and a row per replaced key.
-    Only the change is written, by as many tasks as it has partitions.
-    Re-running the same change gives the same table.  After ``FOLD_BATCHES``
-    changes the table is written in full, which keeps reads cheap.
-    """
-    spark = updates.sparkSession
-    number = last_batch(spark, path) + 1
-    gone = (updates if replace is None else replace).select(*keys).distinct().withColumn("_is_key", F.lit(True))
-    rows = updates.withColumn("_is_key", F.lit(False)).unionByName(gone, allowMissingColumns=True)
-    write_batch(rows.withColumn("_batch", F.lit(number)), path, number)
-    if batch_count(spark, path) > FOLD_BATCHES:
-        write_keyed(read_keyed(spark, path, keys), path)
-
-
-def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current rows of a table kept by :func:`upsert_by_key`."""
-    stored = read_batches(spark, path)
-    rows = stored.filter(~F.col("_is_key"))
-    if batch_count(spark, path) > 1:
-        newest = stored.filter("_is_key").groupBy(*keys).agg(F.max("_batch").alias("_newest"))
-        rows = rows.join(newest, keys, "left").filter(F.col("_newest").isNull() | (F.col("_batch") >= F.col("_newest")))
-        rows = rows.drop("_newest")
-    return rows.drop("_batch", "_is_key")
+def write_batch(rows: DataFrame, path: str, number: int) -> None:
+    """Store ``rows`` as partition ``batch=<number>`` of the table at ``path``; a batch that runs again replaces itself."""
+    writer = rows.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("compression", "zstd").partitionBy("batch").parquet(path)

@@ -1,14 +1,13 @@
 """Streaming jobs: ingest, live step users, live session bounds, purchase attribution, hourly counts.
 
 ``ingest_event_log`` reads the three event tables as file streams and appends
-each message once to an event log table.  A message counts as known when the
-log holds its id on the same received date, so rows may arrive at any time, in
-any order and with any device clock; no row is dropped for being late, and
-Spark keeps no growing state.
+each message once to an event log table.  Spark keeps the ids of all messages
+as state on the executors' disks, so a repeated delivery is known however late
+it comes, and no row is dropped for being late.
 
 The live reports follow that log as a stream of its own.  Each micro-batch
-adds partial sums to a stored table, as a batch numbered by the stream, so a
-batch that runs again after a stop counts once.
+stores partial sums in a partition with the batch's number, so a batch that
+runs again after a stop counts once.
 
 ``trigger`` defaults to ``availableNow`` (process everything present, then
 stop); pass for example ``{"processingTime": "1 minute"}`` to keep running.
@@ -31,60 +30,30 @@ from clickpath.operators.sessions import SESSIONS_CTE
 from clickpath.plans import pipeline as pl
 from clickpath.plans.core import output_path, with_ctes
 from clickpath.plans.incremental import sessions_for
-from clickpath.sources.stored import (
-    FOLD_BATCHES, batch_count, is_folder, last_batch, materialize, read_batches, read_keyed, upsert_by_key, write_batch,
-)
+from clickpath.sources.stored import ensure_folder, materialize, write_and_read, write_batch
 from clickpath.streaming.sources import stream_deliveries, stream_raw
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Keeps state on disk instead of in memory, since it grows with the number of messages.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(stream: DataFrame, name: str, base: str, trigger: dict | None, sink) -> None:
+def _start(stream: DataFrame, name: str, base: str, trigger: dict | None):
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = stream.writeStream.option("checkpointLocation", os.path.join(base, "_checkpoints", name))
-    writer.trigger(**(trigger or AVAILABLE_NOW)).foreachBatch(sink).start().awaitTermination()
+    return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
 def _stops(trigger: dict | None) -> bool:
     return trigger is None or "availableNow" in trigger
 
 
-def _start_log(spark: SparkSession, path: str, schema) -> None:
-    """An empty log, so that readers find a table before the first batch."""
-    if not is_folder(spark, path):
-        spark.createDataFrame([], schema).withColumn("received_date", F.to_date("received_at")).write.mode("append").partitionBy(
-            "received_date"
-        ).parquet(path)
-
-
-def append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows of ``batch`` whose ``keys`` the table at ``path`` lacks, one per key.
-
-    Deliveries of one message share ``received_at``, and the table is
-    partitioned by its date, so only the dates of the batch are read.  A
-    stopped append can be run again: what it had stored is found and skipped.
-    The driver sees one value per received date.
-    """
-    spark = batch.sparkSession
-    dated = batch.withColumn("received_date", F.to_date("received_at"))
-    dates = [r[0] for r in dated.select("received_date").distinct().collect()]
-    if not dates:
-        return
-    on_dates = F.col("received_date").isin([d for d in dates if d is not None])
-    if None in dates:
-        on_dates = on_dates | F.col("received_date").isNull()
-    known = spark.read.schema(dated.schema).parquet(path).filter(on_dates).select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    fresh = dated.dropDuplicates(keys).join(known, same, "left_anti")
-    fresh.write.mode("append").option("compression", "zstd").partitionBy("received_date").parquet(path)
-
-
 def ingest_event_log(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Stream the three event tables into one event log table that holds every message once."""
     base = output_path(spark, output, "streaming", folder)
-    path = os.path.join(base, "event_log")
+    path = ensure_folder(spark, os.path.join(base, "event_log"))
     stream = stream_deliveries(spark, pl.tables_in(spark, folder))
-    _start_log(spark, path, stream.schema)
-    _run(stream, "event_log", base, trigger, lambda batch, _: append_new(batch, path, ["table_name", "id"]))
+    _start(stream.dropDuplicates(["table_name", "id"]), "event_log", base, trigger).format("parquet").start(path).awaitTermination()
     return spark.read.schema(stream.schema).parquet(path)
 
 
@@ -95,34 +64,21 @@ def _rollup(
     """Follow the event log and keep ``measures`` up to date per ``grain``.
 
     ``shape`` turns log rows into the rows to count.  Each measure has an
-    aggregate over those rows and one that merges partial values.  Partial
-    rows of many batches are folded into one now and then.
+    aggregate over those rows and one that merges partial values.
     """
     base = output_path(spark, output, "streaming", folder)
     if _stops(trigger):
         ingest_event_log(spark, folder, output)
     schema = stream_deliveries(spark, pl.tables_in(spark, folder)).schema
-    _start_log(spark, os.path.join(base, "event_log"), schema)
-    stream = spark.readStream.schema(schema).parquet(os.path.join(base, "event_log"))
-    path = os.path.join(base, name)
-
-    def merged() -> DataFrame:
-        return read_batches(spark, path).groupBy(*grain).agg(*[merge.alias(m) for m, (_, merge) in measures.items()])
+    stream = spark.readStream.schema(schema).parquet(ensure_folder(spark, os.path.join(base, "event_log")))
+    path = ensure_folder(spark, os.path.join(base, name))
 
     def partial(rows: DataFrame) -> DataFrame:
         return shape(rows).groupBy(*grain).agg(*[first.alias(m) for m, (first, _) in measures.items()])
 
-    def sink(batch: DataFrame, number: int) -> None:
-        if number <= last_batch(spark, path):
-            return
-        write_batch(partial(batch), path, number)
-        if batch_count(spark, path) > FOLD_BATCHES:
-            write_batch(merged(), path, number, full=True)
-
-    _run(stream, name, base, trigger, sink)
-    if last_batch(spark, path) < 0:
-        return partial(spark.createDataFrame([], schema))
-    return merged()
+    _start(stream, name, base, trigger).foreachBatch(lambda rows, number: write_batch(partial(rows), path, number)).start().awaitTermination()
+    stored = spark.read.schema(partial(spark.createDataFrame([], schema)).schema).parquet(path)
+    return stored.groupBy(*grain).agg(*[merge.alias(m) for m, (_, merge) in measures.items()])
 
 
 def live_step_users(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
@@ -170,41 +126,35 @@ def live_purchase_attribution(spark: SparkSession, folder: str, output: str | No
     """Attribute streamed access purchases to repaired sessions by session id.
 
     Purchases are stored once each and stay candidates: a purchase that came
-    before its session is matched once the session exists, and a session
-    whose start moves gives its purchases a new distance.  Only sessions
-    that purchases name are built.  Matching follows the stream when it
-    stops, or every micro-batch when it keeps running; only rows that
-    changed are written.
+    before its session is matched once the session exists, a session whose
+    start moves gives its purchases a new distance, and one that vanishes
+    takes its matches along.  Only sessions that purchases name are built.
+    Matching follows the stream when it stops, or every micro-batch when it
+    keeps running.
     """
     base = output_path(spark, output, "streaming", folder)
     tables = pl.tables_in(spark, folder)
-    stored, matched = os.path.join(base, "purchases"), os.path.join(base, "purchase_attribution")
+    path = ensure_folder(spark, os.path.join(base, "purchases"))
     stream = stream_raw(spark, tables, "ticket_purchases").filter(
         (F.col("resource_type") == "access") & F.col("context_session_id").isNotNull()
     )
-    _start_log(spark, stored, stream.schema)
 
-    def attribute() -> None:
-        purchases = spark.read.schema(stream.schema).parquet(stored)
+    def attribute() -> DataFrame:
+        purchases = spark.read.schema(stream.schema).parquet(path)
         ids = materialize(purchases.select(F.col("context_session_id").alias("session_id")).distinct(), "purchase_sessions")
         rows = purchases.join(sessions_for(spark, tables, ids), F.col("context_session_id") == F.col("session_id")).select(
             F.col("id").alias("buy_ticket_id"), "session_id", purchases["timestamp"].alias("buy_timestamp"),
             seconds_between("session_start", "timestamp").alias("seconds_after_start"),
         )
-        if last_batch(spark, matched) >= 0:
-            rows = materialize(rows.exceptAll(read_keyed(spark, matched, ["buy_ticket_id"])), "purchase_changes")
-            if rows.isEmpty():
-                return
-        upsert_by_key(rows, matched, ["buy_ticket_id"])
-
-    def sink(batch: DataFrame, _: int) -> None:
-        append_new(batch, stored, ["id"])
+        return write_and_read(rows, os.path.join(base, "purchase_attribution"))
+
+    def sink(batch: DataFrame, number: int) -> None:
+        write_batch(batch, path, number)
         if not _stops(trigger):
             attribute()
 
-    _run(stream, "purchases", base, trigger, sink)
-    attribute()
-    return read_keyed(spark, matched, ["buy_ticket_id"])
+    _start(stream.dropDuplicates(["id"]), "purchases", base, trigger).foreachBatch(sink).start().awaitTermination()
+    return attribute()
 
 
 STREAMING_SESSION_BOUNDS_SQL = with_ctes(DELIVERIES_CTE) + """SELECT context_session_id, min("timestamp") AS first_at,

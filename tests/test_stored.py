@@ -1,4 +1,4 @@
-"""Keyed upserts, atomic stored tables and declared-schema reads."""
+"""Merges, batches and declared-schema reads."""
 
 import os
 import tempfile
@@ -6,40 +6,27 @@ import tempfile
 import pytest
 
 from clickpath.plans import core
-from clickpath.sources import stored
 from clickpath.sources.schemas import IDENTITY_EXPORT, RAW_TABLES
-from clickpath.sources.stored import read_keyed, upsert_by_key, write_keyed
+from clickpath.sources.stored import merged, write_batch
 from clickpath.sources.tables import MissingColumnError, TableLocations, read_table
 
 
-def _table(spark, path):
-    return sorted(map(tuple, read_keyed(spark, path, ["k"]).select("k", "v").collect()))
-
-
-def test_upsert_insert_replace_delete_and_rerun(spark, tmp_path):
-    path = str(tmp_path / "t")
-    upsert_by_key(spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c")], "k long, v string"), path, ["k"])
-    change = spark.createDataFrame([(2, "B"), (4, "d")], "k long, v string")
-    gone = spark.createDataFrame([(2,), (3,), (4,)], "k long")
+def test_merge_inserts_replaces_deletes_and_can_run_again(spark):
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c")], "k long, v string")
+    change = spark.createDataFrame([(2, "B"), (4, "d"), (4, "d")], "k long, v string")
+    gone = spark.createDataFrame([(2,), (3,), (4,), (4,)], "k long")
     for _ in range(2):
-        upsert_by_key(change, path, ["k"], replace=gone)
-        assert _table(spark, path) == [(1, "a"), (2, "B"), (4, "d")]
-    upsert_by_key(change.limit(0), path, ["k"], replace=spark.createDataFrame([(1,), (2,), (4,)], "k long"))
-    assert _table(spark, path) == []
+        stored = merged(stored, change, ["k"], replace=gone)
+        assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "B"), (4, "d"), (4, "d")]
+    assert sorted(r.v for r in merged(stored, change.filter("k = 2"), ["k"]).collect()) == ["B", "a", "d", "d"]
+    assert merged(stored, change.limit(0), ["k"], replace=stored).count() == 0
 
 
-def test_stopped_write_changes_nothing_and_folding_keeps_rows(spark, tmp_path, monkeypatch):
+def test_a_batch_that_runs_again_counts_once(spark, tmp_path):
     path = str(tmp_path / "t")
-    write_keyed(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), path)
-    stopped = tmp_path / "t" / "1-part-stopped"
-    spark.createDataFrame([(1, "x", 1, False)], "k long, v string, _batch int, _is_key boolean").write.parquet(str(stopped))
-    (stopped / "_SUCCESS").unlink()  # as a write leaves it that ends before its commit
-    assert _table(spark, path) == [(1, "a"), (2, "b")]
-    monkeypatch.setattr(stored, "FOLD_BATCHES", 2)
-    for value in "xyz":
-        upsert_by_key(spark.createDataFrame([(2, value)], "k long, v string"), path, ["k"])
-        assert _table(spark, path) == [(1, "a"), (2, value)]
-    assert stored.batch_count(spark, path) <= 2
+    for number, value in ((0, "a"), (1, "stopped"), (1, "b"), (0, "a")):
+        write_batch(spark.createDataFrame([(value,)], "v string"), path, number)
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == ["a", "b"]
 
 
 def test_catalog_tables_and_locations_feed_jobs_that_write(spark, small, tmp_path):

@@ -41,10 +41,9 @@ def test_late_files_fast_clocks_and_repeats(spark, feed, tmp_path):
         assert hours == {NOON + timedelta(days=d): (1, 1) for d in (0, 900, -5)}
 
 
-def test_reports_add_up_over_batches(spark, feed, tmp_path, monkeypatch):
+def test_reports_add_up_over_batches(spark, feed, tmp_path):
     folder, deliver = feed
     out = str(tmp_path / "out")
-    monkeypatch.setattr(streaming, "FOLD_BATCHES", 1)
     for i in range(3):
         deliver("page_views", view(f"v{i}", NOON + timedelta(hours=i), context_session_id=7, anonymous_id=f"d{i % 2}", user_id="u"))
         session = streaming.live_session_bounds(spark, folder, out).first()
@@ -54,16 +53,28 @@ def test_reports_add_up_over_batches(spark, feed, tmp_path, monkeypatch):
         assert [(r.users, r.events) for r in steps] == [(1, i + 1)]
 
 
-def test_batch_stopped_after_its_rows_were_stored_runs_again(spark, feed, tmp_path):
+def test_a_copy_received_days_later_adds_no_row(spark, feed, tmp_path):
     folder, deliver = feed
-    path = str(tmp_path / "log")
-    deliver("page_views", view("a"), view("b"), view(None, received=None))
-    rows = spark.read.schema(RAW_TABLES["page_views"]).parquet(f"{folder}/page_views.parquet")
-    streaming._start_log(spark, path, rows.schema)
-    streaming.append_new(rows.filter("id = 'a'"), path, ["id"])
-    for _ in range(2):
-        streaming.append_new(rows, path, ["id"])
-        assert spark.read.parquet(path).count() == 3
+    out = str(tmp_path / "out")
+    deliver("page_views", view("a"), view(None))
+    deliver("presses", {**view("a"), "event": "press"})
+    assert streaming.ingest_event_log(spark, folder, out).count() == 3
+    deliver("page_views", view("a", received=NOON + timedelta(days=9)), view("b"))
+    assert streaming.ingest_event_log(spark, folder, out).count() == 4
+    assert sum(r.events for r in streaming.live_step_users(spark, folder, out).collect()) == 3
+
+
+def test_a_vanished_session_takes_its_purchase_match_along(spark, feed, tmp_path):
+    """A view without a session id moves to a nearer press of another session, which leaves its first one empty."""
+    folder, deliver = feed
+    out = str(tmp_path / "out")
+    press = lambda id, seconds, session: {**view(id, NOON + timedelta(seconds=seconds)), "event": "press", "context_session_id": session}
+    deliver("ticket_purchases", view("buy", resource_type="access", context_session_id=5))
+    deliver("presses", press("p", 60, 5))
+    deliver("page_views", view("v"))
+    assert [r.session_id for r in streaming.live_purchase_attribution(spark, folder, out).collect()] == [5]
+    deliver("presses", press("late", 10, 6))
+    assert streaming.live_purchase_attribution(spark, folder, out).count() == 0
 
 
 def test_purchase_before_its_session_is_matched_later(spark, feed, tmp_path):
