@@ -4,12 +4,15 @@ Each license family has a label, an SPDX identifier, a name pattern and
 keywords.  Its name is set into phrases that grant, declare or mention a
 license, from the most to the least telling; the identifier, often a common
 word, only into phrases that can mean nothing else.  This gives several
-hundred regular expressions over the text's lower-cased words.  A rule runs
-only where its phrase's cue and one of its keywords occur.  Of
-detections that lie inside one another the widest stays, and of others that
-overlap the one of the more telling phrase.
-
-All of it is one expression of Spark's own functions.
+hundred regular expressions over the text's lower-cased words.  Texts of
+licenses are known by a sentence of their own, and every license of an SPDX
+expression counts.  A rule runs only where its phrase's cue and one of its
+keywords occur.  Of detections that lie inside one another the widest stays,
+and of others that overlap the one of the more telling phrase.
+
+All of it is one expression of Spark's own functions.  It looks at a text in
+overlapping stretches, so work grows with the length, however many notices
+there are.
 """
 
 from __future__ import annotations
@@ -85,6 +88,19 @@ FAMILIES = (
     ("zpl-2.1", "zpl 2 1", "zope public", "zope public license( version)?( v?2 1)?"),
 )
 
+#: Sentences that tell a license by its own text: label, keyword and pattern.
+BODIES = (
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "permission to use copy", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "neither the name of", "neither the name of (?:[^ ]+ ){1,20}?may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsl-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("postgresql", "permission to use copy", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "in no event will the authors", "in no event will the authors be held liable for any damages arising from the use of this software"),
+)
+BODY_CERTAINTY = 0.95
+
 #: Phrases around a name, the most telling first, with a cue that each form of them has, and the certainty they give.
 PHRASES = (
     (r"spdx license identifier {}", "spdx license identifier ", 0.99),
@@ -100,13 +116,16 @@ IDENTIFIER_PHRASES = 2
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A text without these has no notice: the names' keywords, and the cues of phrases that take identifiers.
-_HINTS = sorted({k for _, _, keywords, _ in FAMILIES for k in keywords.split("|")} | {"spdx", "licensed", "relicensed"})
+_HINTS = sorted({k for _, _, keywords, _ in FAMILIES for k in keywords.split("|")} | {k for _, k, _ in BODIES} | {"spdx", "licensed", "relicensed"})
 _GATE = f"(?i)(?<![^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F])(?:{'|'.join(_HINTS).replace(' ', _NOT_WORD)})"
 
-#: What stands before a later license of an SPDX expression, as in ``MIT OR Apache-2.0``; an exception may follow a
-#: license.  Written out for up to three licenses, since a look-behind takes no repeated groups.
-_ONE_MORE = f"(?:(?:{'|'.join(i for _, i, _, _ in FAMILIES if i)})(?: with .{{1,60}})? (?:or|and) )"
-_JOINED = f"{_ONE_MORE}?{_ONE_MORE}?{_ONE_MORE}"
+#: Replaces the blank after every license of an SPDX expression such as ``MIT OR Apache-2.0``, where exceptions may follow a license.
+_IN_EXPRESSION = "\x01"
+_IDENTIFIERS = "|".join(i for _, i, _, _ in FAMILIES if i)
+_EXPRESSION = f"((?:(?<= )spdx license identifier |(?!^)\\G(?:with (?:(?!or |and )[^ ]+ )+)?(?:or|and) )(?:{_IDENTIFIERS})) "
+
+#: Length of the stretches that a text is searched in, and of what each shares with the next one.  No detection is as long.
+STRETCH, SHARED = 8192, 512
 
 
 def signature_rules() -> list[tuple[int, str, str, list[str], str, float]]:
@@ -119,9 +138,11 @@ def signature_rules() -> list[tuple[int, str, str, list[str], str, float]]:
                 name = f"{name}|{identifier}"
                 starts.append(f" {identifier.split()[0]}")
             pattern = phrase.format(f"(?:{name})")
-            if identifier and place == 0:
-                pattern = f"(?:{pattern}|(?<= (?:or|and) )(?=(?:{identifier}) )(?<= spdx license identifier {_JOINED})(?:{identifier}))"
-            rules.append((place, label, cue, starts, f"(?<= ){pattern}(?= )", certainty))
+            rules.append((place, label, cue, starts, f"(?<= ){pattern}(?=[ {_IN_EXPRESSION}])", certainty))
+    for label, identifier, _, _ in FAMILIES:
+        if identifier:
+            rules.append((0, label, _IN_EXPRESSION, [_IN_EXPRESSION], f"(?<=[ {_IN_EXPRESSION}])(?:{identifier})(?={_IN_EXPRESSION})", PHRASES[0][-1]))
+    rules += [(0, label, f" {keyword} ", [f" {keyword} "], f"(?<= ){pattern}(?= )", BODY_CERTAINTY) for label, keyword, pattern in BODIES]
     return rules
 
 
@@ -129,8 +150,8 @@ def signature_rules() -> list[tuple[int, str, str, list[str], str, float]]:
 _PLACES = """
     aggregate(
         zip_with(
-            slice(split(words, rule.pattern, -1), 1, size(regexp_extract_all(words, rule.pattern, 0))),
-            regexp_extract_all(words, rule.pattern, 0),
+            slice(split(part, rule.pattern, -1), 1, size(regexp_extract_all(part, rule.pattern, 0))),
+            regexp_extract_all(part, rule.pattern, 0),
             (gap, hit) -> named_struct('gap', gap, 'hit', hit)),
         named_struct('at', 0, 'found', CAST(array() AS ARRAY<STRUCT<start: INT, back: INT, priority: INT, label: STRING, certainty: DOUBLE>>)),
         (so_far, next) -> named_struct(
@@ -145,7 +166,7 @@ _PLACES = """
 #: Detections by start, the widest first; one that ends inside an earlier one goes, as does one that overlaps a more telling one.
 _RESOLVED = """
     aggregate(
-        array_sort(flatten(transform(filter(rules, rule -> contains(words, rule.cue) AND exists(rule.keywords, keyword -> contains(words, keyword))), rule -> {places}))),
+        array_sort(flatten(transform(filter(rules, rule -> contains(part, rule.cue) AND exists(rule.keywords, keyword -> contains(part, keyword))), rule -> {places}))),
         named_struct('reach', 0, 'priority', 99, 'kept', CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, label: STRING, certainty: DOUBLE>>)),
         (so_far, next) -> IF(
             -next.back > so_far.reach AND (next.start >= so_far.reach OR next.priority < so_far.priority),
@@ -154,6 +175,15 @@ _RESOLVED = """
             so_far),
         so_far -> so_far.kept)
 """.format(places=_PLACES)
+
+#: The detections of all stretches.  Each begins in the middle part of one stretch, where all that overlaps it is in sight too.
+_FOUND = f"""
+    flatten(transform(
+        regexp_extract_all(marked, '(?s)(?=(.{{{{1,{STRETCH + 2 * SHARED}}}}})).{{{{1,{STRETCH}}}}}', 1),
+        (part, place) -> transform(
+            filter({{resolved}}, d -> d.start < {STRETCH + SHARED} AND (d.start >= {SHARED} OR place = 0)),
+            d -> named_struct('start', d.start + place * {STRETCH}, 'end', d.end + place * {STRETCH}, 'label', d.label, 'certainty', d.certainty))))
+""".format(resolved=_RESOLVED)
 _NONE = "CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, label: STRING, certainty: DOUBLE>>)"
 
 
@@ -171,8 +201,10 @@ def with_licenses(docs: DataFrame) -> DataFrame:
         for p, label, cue, k, pattern, c in signature_rules()
     ])
     found = docs.select("doc_id", "text", words.alias("words")).withColumn("rules", F.when(F.col("words").isNotNull(), rules))
+    marked = F.regexp_replace("words", F.lit(_EXPRESSION), F.lit(f"$1{_IN_EXPRESSION}"))
+    found = found.withColumn("marked", F.when(F.contains("words", F.lit(" spdx license identifier ")), marked).otherwise(F.col("words")))
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    return found.select("doc_id", n_words.alias("n_words"), "words", F.expr(f"CASE WHEN words IS NOT NULL THEN {_RESOLVED} ELSE {_NONE} END").alias("licenses"))
+    return found.select("doc_id", n_words.alias("n_words"), "words", F.expr(f"CASE WHEN words IS NOT NULL THEN {_FOUND} ELSE {_NONE} END").alias("licenses"))
 
 
 def _spaces(text: Column) -> Column:

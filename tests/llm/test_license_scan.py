@@ -94,3 +94,31 @@ def test_identifiers_and_short_forms(spark):
     }
     docs = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text AS doc_id", "text")
     assert {r.doc_id: [d.label for d in r.licenses] for r in with_licenses(docs).collect()} == texts
+
+
+def labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [[d.label for d in r.licenses] for r in with_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_expressions_of_any_length_and_license_texts(spark):
+    six = ["MIT", "ISC", "Zlib", "Apache-2.0", "GPL-2.0-only WITH Classpath-exception-2.0", "BSD-3-Clause"]
+    known = ["mit", "isc", "zlib", "apache-2.0", "gpl-2.0", "bsd-3-clause"]
+    bodies = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\")",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ]
+    got = labels(spark, ["SPDX-License-Identifier: " + " OR ".join(six * n) for n in (1, 60)] + bodies + ["Permission is granted or mit isc"])
+    assert got == [known, known * 60, ["mit"], ["isc"], ["bsd"], []]
+
+
+def test_long_texts_find_every_notice_once_at_its_place(spark):
+    """Notices at every distance from the ends of the stretches that a text is searched in."""
+    notice = "Licensed under the GNU General Public License version 3 or later. x"
+    text = " ".join(notice + "y" * (i % 7) for i in range(3000))
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    row = with_licenses(docs).first()
+    found = [row.words[d.start : d.end] for d in row.licenses]
+    assert found == ["licensed under the gnu general public license version 3 or later"] * 3000
+    assert [d.start for d in row.licenses] == [m.start() for m in re.finditer("licensed", row.words)]
