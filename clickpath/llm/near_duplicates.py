@@ -245,11 +245,18 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without ``doc_id`` stay.
+    Different texts that share a ``doc_id``, as after joining corpora, are
+    documents of their own.  Of rows that repeat both one stays; rows without
+    ``doc_id`` stay.
     """
-    verdicts = near_duplicate_components(docs)
-    repeated = verdicts.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id").checkpoint()
-    dropped = verdicts.filter("NOT kept").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti")
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    marked = docs.withColumn("_document", document)
+    verdicts = near_duplicate_components(marked.select(F.col("_document").alias("doc_id"), "text"))
+    verdicts = verdicts.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_document")).agg(
+        F.count("*").alias("copies"), F.every("kept").alias("kept")
+    )
+    judged = materialize(verdicts.filter("copies > 1 OR NOT kept"), "near_duplicate_verdicts")
+    left = marked.join(judged.filter("NOT kept"), "_document", "left_anti")
+    repeated = judged.filter("kept")
+    once = left.join(repeated, "_document", "left_semi").dropDuplicates(["_document"])
+    return left.join(repeated, "_document", "left_anti").unionByName(once).select(*docs.columns)

@@ -2,13 +2,16 @@
 
 A chosen and a rejected conversation with the same id usually begin alike.
 The turns up to their first difference are rendered once, as the prompt; the
-rest follows for each side.  The result has a row for every rendered turn.
-A conversation is never gathered in one place, so its length is no limit.
+rest follows for each side, with the spans that the loss counts on.
+
+:func:`format_preferences` gives one record per conversation, and
+:func:`rendered_turns` the turns it consists of, for conversations too long
+to hold as one value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: What stands before the role, between role and text, and after the text.
@@ -27,7 +30,7 @@ def _plain(text: Column) -> Column:
     return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
 
 
-def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+def rendered_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """``conv_id``, ``part``, ``turn``, ``role``, ``rendered``, ``loss_start`` and ``loss_end``.
 
     Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``; other
@@ -60,3 +63,27 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         F.when(trained, F.length(header)).alias("loss_start"),
         F.when(trained, F.length(rendered)).alias("loss_end"),
     )
+
+
+def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``conv_id``, ``prompt``, ``chosen``, ``rejected``, ``chosen_loss`` and ``rejected_loss``: a record per conversation.
+
+    ``prompt`` and either completion make that side's whole conversation.  A
+    completion's ``_loss`` lists the spans (``start``, ``end`` in characters
+    of the completion) that are trained on; all else is masked.  Turns are
+    taken as :func:`rendered_turns` does, so equal conversations have empty
+    completions.
+    """
+    before = Window.partitionBy("conv_id", "part").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum(F.length("rendered")).over(before), F.lit(0))
+    spans = F.when(F.col("loss_start").isNotNull(), F.struct((offset + F.col("loss_start")).alias("start"), (offset + F.col("loss_end")).alias("end")))
+    turns = rendered_turns(chosen, rejected).select("conv_id", "part", "turn", "rendered", spans.alias("span"))
+
+    def of(part: str, value: str) -> Column:
+        rows = F.array_sort(F.collect_list(F.when(F.col("part") == part, F.struct("turn", value))))
+        return F.transform(rows, lambda row: row[value])
+
+    return turns.groupBy("conv_id").agg(
+        *[F.array_join(of(part, "rendered"), "").alias(part) for part in ("prompt", "chosen", "rejected")],
+        *[F.array_compact(of(part, "span")).alias(f"{part}_loss") for part in ("chosen", "rejected")],
+    )

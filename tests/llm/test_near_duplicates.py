@@ -78,6 +78,13 @@ def test_odd_rows(spark):
     assert near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    text = "the same few words stand in each of these rows"
+    rows = [(1, text), (1, "quite another text that nobody else has here"), (2, text), (1, text), (3, "a third text with its own id and words")]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == sorted([rows[0], rows[1], rows[4]])
+
+
 def test_report_reads_documents(spark, small):
     report = near_duplicate_report(spark, small)
     assert report.columns == ["doc_id", "n_shingles", "component_id", "kept"]
