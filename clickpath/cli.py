@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from clickpath.plans import (
     accounts, activity, buyers, catalog, core, dwell, graphs, incremental, journey_jobs, models, outages, paths, pipeline,
-    purchases, quality,
+    purchases, quality, routes,
 )
 from clickpath.streaming import jobs as streaming
 
@@ -114,6 +114,9 @@ JOBS = {
     "purchase_link_credit": buyers.purchase_link_credit,
     "tracking_outages": outages.tracking_outages,
     "step_dwell_by_platform": dwell.step_dwell_by_platform,
+    "returning_device_funnel": journey_jobs.returning_device_funnel,
+    "frequent_step_sequences": routes.frequent_step_sequences,
+    "step_removal_effect": routes.step_removal_effect,
 }
 
 

@@ -315,6 +315,19 @@ def funnel_by_cohort_week(spark: SparkSession, folder: str) -> DataFrame:
     return fn.onboarding_funnel(rows, group_by=["cohort_week"])
 
 
+def returning_device_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The onboarding funnel of devices first seen in an earlier week against that of devices in their first week.
+
+    A device counts as ``first_week`` or ``returning`` by the week of each
+    event, so over time it can be in both groups.
+    """
+    tables = pl.tables_in(spark, folder)
+    rows = pl.journey_steps(spark, tables).filter(F.col("timestamp").isNotNull())
+    rows = rows.join(device_cohorts(pl.event_log(spark, tables)), "anonymous_id")
+    group = F.when(monday_week("timestamp") > F.col("cohort_week"), "returning").otherwise("first_week")
+    return fn.onboarding_funnel(rows.withColumn("device_group", group), group_by=["device_group"])
+
+
 def approx_step_users(spark: SparkSession, folder: str, rsd: float = APPROX_RELATIVE_SD) -> DataFrame:
     """Estimated distinct users per present funnel step (HyperLogLog++, ``rsd`` relative error)."""
     labels = step_labels()

@@ -159,6 +159,12 @@ EXPECTED = {
         (date(2024, 1, 8), 1, "Main", 1, 100.0, 0, 0.0),
         (date(2024, 1, 8), 2, "Loading", 1, 100.0, 0, 0.0),
     ],
+    journey_jobs.returning_device_funnel: [
+        ("first_week", 1, "Main", 4, 100.0, 0, 0.0),
+        ("first_week", 2, "Loading", 2, 50.0, 2, 50.0),
+        ("first_week", 3, "Pick Genres", 0, 0.0, 2, 100.0),
+        ("first_week", 7, "Pick Artists", 1, 25.0, -1, -INF),
+    ],
     journey_jobs.signed_out_share: [
         ("1.onboarding_loading", 3, 0, 0.0, 2, 0),
         ("1.onboarding_main", 6, 0, 0.0, 4, 0),
@@ -277,3 +283,14 @@ def test_purchases_export_rows_and_links_multiply_the_journey(spark, tmp_path):
     rows = journey_jobs.build_user_journey(spark, str(tmp_path)).collect()
     assert sorted(r.event_sequence for r in rows) == list(range(1, 9))
     assert sorted(r.session_user_id for r in rows) == ["x1"] * 4 + ["y1"] * 4
+
+
+def test_a_device_returns_in_a_later_week(spark, tmp_path):
+    """Device a5 is seen a week before its onboarding."""
+    early = {**ROWS["page_views"][4], "id": "e0", "name": "/", "context_session_id": 9, "timestamp": at("09:00:00", 2)}
+    data = {**ROWS, "page_views": [*ROWS["page_views"], early]}
+    for name, schema in RAW_TABLES.items():
+        rows = [tuple(r.get(f.name) for f in schema.fields) for r in data[name]]
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    funnel = journey_jobs.returning_device_funnel(spark, str(tmp_path)).filter("device_group = 'returning'")
+    assert same(funnel.collect(), [("returning", 1, "Main", 1, 100.0, 0, 0.0), ("returning", 2, "Loading", 1, 100.0, 0, 0.0)])
