@@ -17,7 +17,7 @@ from clickpath.operators import funnel as fn
 from clickpath.operators import journey as jn
 from clickpath.plans import pipeline as pl
 from clickpath.plans.core import access_sessions, output_path
-from clickpath.sources.stored import is_complete, write_and_read
+from clickpath.sources.stored import is_complete, materialize, write_and_read
 
 APPROX_RELATIVE_SD = 0.01
 
@@ -55,8 +55,17 @@ def journey_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def journey_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """The first ``n`` journey rows by session and sequence."""
-    return _journey(spark, folder).orderBy("session_id", "event_sequence").limit(n)
+    """The first ``n`` journey rows by session and sequence.
+
+    Only the journey of the ``n`` first sessions is built, as each session
+    with an onboarding event has a row.
+    """
+    tables = pl.tables_in(spark, folder)
+    sessions = pl.materialized_sessions(spark, tables)
+    events = jn.lowered_log(pl.event_log(spark, tables), jn.ONBOARDING_LIKE).select(F.col("context_session_id").alias("session_id"), "anonymous_id")
+    first = events.join(sessions, ["session_id", "anonymous_id"], "left_semi").select("session_id").distinct().orderBy("session_id").limit(n)
+    few = materialize(sessions.join(F.broadcast(first), "session_id", "left_semi"), "first_sessions")
+    return pl.user_journey(spark, tables, session_table=few).orderBy("session_id", "event_sequence").limit(n)
 
 
 def stage_events(spark: SparkSession, folder: str, stage: int = 1) -> DataFrame:

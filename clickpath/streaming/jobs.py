@@ -50,7 +50,7 @@ def _stops(trigger: dict | None) -> bool:
 
 def ingest_event_log(spark: SparkSession, folder: str, output: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Stream the three event tables into one event log table that holds every message once."""
-    base = output_path(spark, output, "streaming", folder)
+    base = output_path(spark, output, "streams", folder)
     path = ensure_folder(spark, os.path.join(base, "event_log"))
     stream = stream_deliveries(spark, pl.tables_in(spark, folder))
     _start(stream.dropDuplicates(["table_name", "id"]), "event_log", base, trigger).format("parquet").start(path).awaitTermination()
@@ -66,7 +66,7 @@ def _rollup(
     ``shape`` turns log rows into the rows to count.  Each measure has an
     aggregate over those rows and one that merges partial values.
     """
-    base = output_path(spark, output, "streaming", folder)
+    base = output_path(spark, output, "streams", folder)
     if _stops(trigger):
         ingest_event_log(spark, folder, output)
     schema = stream_deliveries(spark, pl.tables_in(spark, folder)).schema
@@ -132,7 +132,7 @@ def live_purchase_attribution(spark: SparkSession, folder: str, output: str | No
     Matching follows the stream when it stops, or every micro-batch when it
     keeps running.
     """
-    base = output_path(spark, output, "streaming", folder)
+    base = output_path(spark, output, "streams", folder)
     tables = pl.tables_in(spark, folder)
     path = ensure_folder(spark, os.path.join(base, "purchases"))
     stream = stream_raw(spark, tables, "ticket_purchases").filter(

@@ -262,6 +262,7 @@ def test_journey_and_its_parts(spark, folder):
     assert journey.columns == JOURNEY_COLUMNS
     assert same(journey.collect(), JOURNEY)
     assert [tuple(r) for r in journey_jobs.journey_preview(spark, folder).collect()] == JOURNEY[:5]
+    assert [tuple(r) for r in journey_jobs.journey_preview(spark, folder, n=9).collect()] == JOURNEY[:9]
     assert same(journey_jobs.stage_events(spark, folder).collect(), JOURNEY)
     assert journey_jobs.stage_events(spark, folder, stage=7).count() == 0
     assert journey_jobs.journey_row_count(spark, folder).first()["rows"] == len(JOURNEY)
