@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+import marshal
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -51,7 +52,7 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self.states: dict[tuple, dict] = {}
+        self.states: dict[bytes, dict] = {}
         self.steps = 0
         self.start = self._state(((b"", b"", b""),))
 
@@ -59,11 +60,13 @@ class Transducer:
         """The state with these open ends; maps a byte to (next state, packed ids emitted).
 
         An open end is the bytes read since, the token that ends there, and
-        the packed ids up to there that are not emitted yet.
+        the packed ids up to there that are not emitted yet.  A state keeps
+        them as one string of bytes, a fraction of the size of the tuples.
         """
-        state = self.states.get(ends)
+        key = marshal.dumps(ends, 2)
+        state = self.states.get(key)
         if state is None:
-            state = self.states[ends] = {"ends": ends}
+            state = self.states[key] = {"ends": key}
         return state
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
@@ -101,7 +104,7 @@ class Transducer:
 
     def _step(self, state: dict, byte: int) -> tuple[dict, bytes]:
         ends, closed = [], None
-        for since, last, ids in state["ends"]:
+        for since, last, ids in marshal.loads(state["ends"]):
             since += _BYTES[byte]
             if closed is None and since in self.packed and self._stay_apart(last, since):
                 closed = b"", since, ids + self.packed[since]
@@ -133,7 +136,7 @@ class Transducer:
             state, ids = state.get(byte) or self._step(state, byte)
             if ids:
                 out.append(ids)
-        out.append(state["ends"][-1][2])
+        out.append(marshal.loads(state["ends"])[-1][2])
         return b"".join(out)
 
     def encode(self, text: str) -> bytes:
@@ -196,9 +199,12 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         transducer, _ = loaded(_codec, ranks)
-        packed = [transducer.encode(t or "") for t in texts.to_pylist()]
-        offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed], dtype=np.int64))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        packed, offsets = bytearray(), np.zeros(len(texts) + 1, np.int32)
+        for i, text in enumerate(texts, 1):
+            packed += transducer.encode(text.as_py() or "")
+            offsets[i] = len(packed) // 4
+        ids = pa.Array.from_buffers(pa.int32(), len(packed) // 4, [None, pa.py_buffer(packed)])
+        return pa.ListArray.from_arrays(pa.array(offsets), ids)
 
     return F.arrow_udf(run, "array<int>")(text)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -38,6 +39,15 @@ def test_ids_equal_the_library(ranks, library):
             assert np.frombuffer(transducer.encode(text), "<u4").tolist() == library.encode_ordinary(text), text[:80]
 
 
+def test_remembered_steps_take_little_memory(ranks):
+    rng, transducer = random.Random(3), byte_pairs.Transducer(byte_pairs.parse_ranks(ranks), most_pieces=1)
+    tracemalloc.start()
+    transducer.encode(" ".join("".join(rng.choices("aeioustrn", k=9)) for _ in range(5000)))
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 540 * transducer.steps
+
+
 def test_columns_round_trip(spark, ranks, library):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "n int, text string").repartition(3)
     encoded = docs.withColumn("ids", byte_pairs.encode(F.col("text"), ranks))
