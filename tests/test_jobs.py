@@ -101,6 +101,14 @@ def test_plans_avoid_pairwise_joins_and_python(spark, small, job):
         assert bad not in plan
 
 
+def test_ordered_funnel_sorts_its_rows_once(spark, small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _plan(paths.ordered_funnel(spark, small)).count("Sort [anonymous_id") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_funnel_from_the_journey_reads_the_log_once(spark, small):
     plan = _plan(journey_jobs.onboarding_funnel(spark, small)).split("Initial Plan")[0]
     assert plan.count("/page_views.parquet]") == 1
