@@ -11,7 +11,7 @@ the *affected* sessions are among
 * session ids carried by new events or new purchases,
 * session ids carried by events within twice the tolerance of a new event of
   the same device, and
-* for new purchases, all that their devices carry.
+* for new purchases without a session id, all that their devices carry.
 
 Affected sessions are built anew from the events that can matter to them:
 those within twice the tolerance of one that carries the id.  Both searches
@@ -79,7 +79,7 @@ def affected_sessions(spark: SparkSession, tables: TableLocations, since: str, w
     ids = _carried(fresh_events).unionByName(_carried(_in_hours(log, _hours_near(fresh_events))))
     if with_purchases:
         fresh_buys = read_raw(spark, tables, "ticket_purchases").filter(after)
-        devices = fresh_buys.select("anonymous_id").distinct()
+        devices = fresh_buys.filter(F.col("context_session_id").isNull()).select("anonymous_id").distinct()
         ids = ids.unionByName(_carried(fresh_buys)).unionByName(_carried(log.join(devices, "anonymous_id", "left_semi")))
     return ids.filter(F.col("session_id").isNotNull()).distinct()
 

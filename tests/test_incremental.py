@@ -41,3 +41,11 @@ def test_a_late_row_affects_only_sessions_near_it(spark, tables_with):
     merged = incremental.merge_sessions(spark, tables, before, SINCE).collect()
     assert sorted(merged) == sorted(pl.sessions(spark, tables).collect())
     assert {r.session_id for r in merged} == {1, 3}
+
+
+def test_a_purchase_with_a_session_id_affects_only_that_session(spark, tables_with):
+    tables = tables_with(
+        page_views=[row("a", NOON - timedelta(days=5), 1), row("b", NOON, 2)],
+        ticket_purchases=[row("buy", NOON, 2, LATE, resource_type="access")],
+    )
+    assert [r.session_id for r in incremental.affected_sessions(spark, tables, SINCE).collect()] == [2]
