@@ -53,7 +53,8 @@ def ingest_event_log(spark: SparkSession, folder: str, output: str | None = None
     base = output_path(spark, output, "streams", folder)
     path = ensure_folder(spark, os.path.join(base, "event_log"))
     stream = stream_deliveries(spark, pl.tables_in(spark, folder))
-    _start(stream.dropDuplicates(["table_name", "id"]), "event_log", base, trigger).format("parquet").start(path).awaitTermination()
+    log = _start(stream.dropDuplicates(["table_name", "id"]), "event_log", base, trigger).option("compression", "zstd")
+    log.format("parquet").start(path).awaitTermination()
     return spark.read.schema(stream.schema).parquet(path)
 
 

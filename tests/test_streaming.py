@@ -87,3 +87,11 @@ def test_purchase_before_its_session_is_matched_later(spark, feed, tmp_path):
         for _ in range(2):
             got = streaming.live_purchase_attribution(spark, folder, out).collect()
             assert [(r.buy_ticket_id, r.session_id, r.seconds_after_start) for r in got] == [("buy", 7, minutes * 60.0)]
+
+
+def test_the_log_is_stored_as_compactly_as_other_tables(spark, feed, tmp_path):
+    folder, deliver = feed
+    deliver("page_views", view("a"))
+    streaming.ingest_event_log(spark, folder, str(tmp_path / "out"))
+    files = [f.name for f in (tmp_path / "out/streams/event_log").glob("part-*")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
